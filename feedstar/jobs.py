@@ -26,8 +26,6 @@ from feedstar.sources.database import export_star
 from feedstar.sources.raw import field_presence
 from feedstar.sources.raw import scan_raw_documents as scan_documents
 from feedstar.sources.storage import read_table
-from feedstar.streaming.loads import stream_incremental_load as run_star_stream
-from feedstar.streaming.pages import stream_ingest_pages as run_page_stream
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -321,7 +319,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_refresh(read_star(spark, folder))
 
 
-# Database and streams ----------------------------------------------------------
+# Database ----------------------------------------------------------------------
 
 
 def export_star_to_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,20 +327,6 @@ def export_star_to_database(spark: SparkSession, folder: str) -> DataFrame:
     return export_star(spark, read_star(spark, folder))
 
 
-def stream_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest landed pages as a checkpointed stream; returns the appended raw rows."""
-    wh = _warehouse(spark, folder, "stream-pages", snapshot_tables=("post_captures",))
-    run_page_stream(spark, f"{folder.rstrip('/')}/landed_pages.parquet", wh, f"{wh.root}/_stream_checkpoint")
-    return _written(wh, "post_captures")
-
-
-def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star from raw captures read as a checkpointed stream; returns new facts with values."""
-    wh = _warehouse(spark, folder, "stream-load", snapshot_tables=tables.STAR_TABLES)
-    run_star_stream(spark, f"{folder.rstrip('/')}/post_captures.parquet", wh, f"{wh.root}/_stream_checkpoint")
-    return facts_with_values(wh)
-
-
 def facts_with_values(wh: Warehouse) -> DataFrame:
     """The facts this warehouse folder appended, with dimension values in place of keys."""
     return reports.facts_with_values(_written(wh, "star_post"), wh.star())

@@ -1,8 +1,10 @@
 """Landed API pages: split JSON-array bodies into items, and quarantine what is not an item.
 
-A body is parsed once into a VARIANT, which keeps each element's JSON type, so
-an object element, a string element that happens to hold JSON text, and a
-broken body are told apart without any Python code.
+A body is parsed into a VARIANT, which keeps each element's JSON type, so an
+object element, a string element that happens to hold JSON text, and a broken
+body are told apart without any Python code. The item text stored in the raw
+store comes from a second, plain parse of the body as an array of JSON texts,
+which keeps each object's fields in their original order.
 """
 
 from __future__ import annotations
@@ -24,22 +26,25 @@ def distinct_pages(landed: DataFrame) -> DataFrame:
 def page_elements(pages: DataFrame) -> DataFrame:
     """Each page with ``_elements``: its body's array elements as variants, or null when the body is no JSON array."""
     elements = F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')")
-    return pages.select("page_name", "fetched_at", elements.alias("_elements"))
+    texts = F.from_json("body", "array<string>")
+    return pages.select("page_name", "fetched_at", elements.alias("_elements"), texts.alias("_texts"))
 
 
 def _element_rows(parsed: DataFrame) -> DataFrame:
+    """One row per array element: page, fetch time, index, whether it is an object, and its JSON text."""
     exploded = parsed.select(
         F.col("page_name").alias("_page"),
         F.col("fetched_at").alias("_ingested_at"),
-        F.posexplode("_elements").alias("_pos", "_element"),
+        F.posexplode(F.arrays_zip(F.col("_elements").alias("v"), F.col("_texts").alias("t"))).alias("_pos", "_e"),
     )
-    return exploded.select("_page", "_ingested_at", "_pos", F.to_json("_element").alias("doc"))
+    is_object = F.expr("schema_of_variant(_e.v)").startswith("OBJECT")
+    return exploded.select("_page", "_ingested_at", "_pos", is_object.alias("_is_object"), F.col("_e.t").alias("doc"))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per object element of a JSON-array body: _page, _pos (index among all elements), _ingested_at, doc."""
     rows = _element_rows(page_elements(pages))
-    return rows.filter(F.col("doc").startswith("{")).select("_page", "_pos", "_ingested_at", "doc")
+    return rows.filter(F.col("_is_object")).select("_page", "_pos", "_ingested_at", "doc")
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     )
     not_object = (
         _element_rows(parsed)
-        .filter(~F.col("doc").startswith("{"))
+        .filter(~F.col("_is_object"))
         .select(
             F.lit(None).cast("string").alias("capture_id"),
             "_ingested_at",
