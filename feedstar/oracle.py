@@ -18,17 +18,20 @@ def _files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_PACKAGE.rglob("*.sql"))}
 
 
+def expand_includes(text: str, _seen: tuple[str, ...] = ()) -> str:
+    """``text`` with every ``{name}`` replaced by the parenthesised SQL of ``name``."""
+
+    def expand(m: re.Match) -> str:
+        return "(" + sql_text(m.group(1), _seen) + ")"
+
+    return _INCLUDE.sub(expand, text.strip().rstrip(";"))
+
+
 def sql_text(name: str, _seen: tuple[str, ...] = ()) -> str:
     """The complete SQL of ``name``, with ``{other}`` includes expanded."""
-    files = _files()
     if name in _seen:
         raise ValueError(f"SQL include cycle: {' -> '.join((*_seen, name))}")
-    text = files[name].read_text().strip().rstrip(";")
-
-    def expand(m: re.Match) -> str:
-        return "(" + sql_text(m.group(1), (*_seen, name)) + ")"
-
-    return _INCLUDE.sub(expand, text)
+    return expand_includes(_files()[name].read_text(), (*_seen, name))
 
 
 def oracle_queries() -> dict[str, str]:

@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 
 JSON_COLUMNS = ("doc",)
 # Columns whose value a job chooses freely (new ids, the run date).
-FREE_COLUMNS = {"ingest_pages": ("capture_id", "ingest_date")}
+FREE_COLUMNS = {name: ("capture_id", "ingest_date") for name in ("ingest_pages", "stream_ingest_pages")}
 
 SQL = oracle_queries()
 
