@@ -205,8 +205,7 @@ def load_fact_post(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "load-facts")
     wh.stage()
     wh.quarantine_captures()
-    for dim in dimensions.DIMENSIONS:
-        wh.load_dimension(dim)
+    wh.load_dimensions()
     appended, _ = wh.load_facts()
     return appended
 

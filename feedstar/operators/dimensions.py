@@ -2,19 +2,21 @@
 
 Members come from every valid capture, not just the first capture of each
 post. A member's first appearance is the least arrival among the captures that
-carry it (for dates, the least (role, arrival)); new members get keys after
-the largest existing key, in order of first appearance. Existing rows never
-change. First appearances are found with a grouped ``min`` over a struct, which
-Spark aggregates partially before the shuffle, so a hot owner or a hot status
-value costs one row per map task, not one row per capture.
+carry it (for dates, the least (role, arrival), roles ordered created, updated,
+published); new members get keys after the largest existing key, in order of
+first appearance, and existing rows never change.
+
+All four dimensions are found in one pass: each capture emits one row per
+member it carries, and a single grouped ``min`` over (dimension, member) finds
+first appearances. Spark aggregates partially before the shuffle, so a hot
+owner or status costs one row per map task, not one row per capture.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar import tables
@@ -23,81 +25,106 @@ from feedstar.operators.sequence import number_rows
 from feedstar.tables import ARRIVAL, DATE_ROLES
 
 
-def date_occurrences(captures: DataFrame) -> DataFrame:
-    """One row per capture and non-null date role: the UTC date, the role's rank and the arrival."""
-    roles = F.array(
-        *[
-            F.struct(F.lit(rank).alias("role"), utc_date(f"{role}_at").alias("date"))
-            for rank, role in enumerate(DATE_ROLES)
-        ]
-    )
-    return captures.select(F.inline(roles), *ARRIVAL).filter(F.col("date").isNotNull())
-
-
-def calendar_attributes(captures: DataFrame) -> DataFrame:
-    """Calendar fields of every distinct UTC date that captures carry in any date role."""
-    dates = date_occurrences(captures).select("date").distinct()
-    return dates.select("date", *calendar_columns("date")).select(
-        "date", "year", "month", "month_name", "day", "weekday_name"
-    )
-
-
-def _first(order: list[str], *extra: str) -> F.Column:
-    return F.min(F.struct(*order, *extra)).alias("_first")
-
-
-def date_first_appearances(valid: DataFrame) -> DataFrame:
-    """(date, _first): each date's least (role, arrival)."""
-    return date_occurrences(valid).groupBy("date").agg(_first(["role", *ARRIVAL]))
-
-
-def author_first_appearances(valid: DataFrame) -> DataFrame:
-    """(owner_id, owner_username, _first): each named owner with the name of its first naming capture."""
-    named = valid.filter(F.col("owner_id").isNotNull() & F.col("owner_username").isNotNull())
-    firsts = named.groupBy("owner_id").agg(_first(list(ARRIVAL), "owner_username"))
-    return firsts.select("owner_id", F.col("_first.owner_username").alias("owner_username"), "_first")
-
-
-def value_first_appearances(valid: DataFrame, column: str) -> DataFrame:
-    """(column, _first): each non-null value of ``column`` with its first capture's arrival."""
-    return valid.filter(F.col(column).isNotNull()).groupBy(column).agg(_first(list(ARRIVAL)))
-
-
 @dataclass(frozen=True)
 class Dimension:
-    """How one dimension is keyed and which members captures contribute to it."""
+    """A dimension's name, table, surrogate key and natural key."""
 
     name: str
     table: str
     key: str
     member: str
-    first_appearances: Callable[[DataFrame], DataFrame]
-    existing_member: Callable[[DataFrame], F.Column]
-
-    def new_members(self, valid: DataFrame, existing: DataFrame) -> DataFrame:
-        """Members absent from ``existing``, with their first appearance in ``_first``."""
-        known = existing.select(self.existing_member(existing).alias(self.member))
-        return self.first_appearances(valid).join(known, self.member, "left_anti")
 
-    def keyed_new_rows(self, valid: DataFrame, existing: DataFrame, start: int) -> DataFrame:
-        """New dimension rows with keys ``start + 1, start + 2, ...``, in the table's columns."""
-        numbered = number_rows(self.new_members(valid, existing), ["_first", self.member], start, self.key)
+    def existing_members(self, existing: DataFrame) -> DataFrame:
+        """(dimension, member) text of every stored row, in the form new members are compared in."""
+        if self.name == "date":
+            member = F.date_format("date", "yyyy-MM-dd")
+        elif self.name == "author":
+            member = normalized_id("owner_id")
+        else:
+            member = F.col(self.member)
+        return existing.select(F.lit(self.name).alias("dimension"), member.alias("member"))
+
+    def rows(self, ranked: DataFrame, start: int) -> DataFrame:
+        """This dimension's new rows from :func:`ranked_new_members`, keyed ``start + rank``."""
+        mine = ranked.filter(F.col("dimension") == self.name)
+        key = (F.lit(start).cast("bigint") + F.col("rank")).alias(self.key)
         if self.name == "date":
-            numbered = numbered.select("*", *calendar_columns("date"))
-        return numbered.select(*tables.columns(self.table))
+            date = F.to_date("member").alias("date")
+            out = mine.select(key, date).select("*", *calendar_columns("date"))
+        elif self.name == "author":
+            out = mine.select(key, F.col("member").alias("owner_id"), F.col("name").alias("owner_username"))
+        else:
+            out = mine.select(key, F.col("member").alias(self.member))
+        return out.select(*tables.columns(self.table))
 
 
-DATE = Dimension("date", "star_date", "date_key", "date", date_first_appearances, lambda d: F.col("date"))
-AUTHOR = Dimension(
-    "author", "star_author", "author_key", "owner_id", author_first_appearances, lambda d: normalized_id("owner_id")
-)
-STATUS = Dimension(
-    "status", "star_status", "status_key", "status", lambda v: value_first_appearances(v, "status"), lambda d: F.col("status")
-)
-TYPE = Dimension("type", "star_type", "type_key", "type", lambda v: value_first_appearances(v, "type"), lambda d: F.col("type"))
+DATE = Dimension("date", "star_date", "date_key", "date")
+AUTHOR = Dimension("author", "star_author", "author_key", "owner_id")
+STATUS = Dimension("status", "star_status", "status_key", "status")
+TYPE = Dimension("type", "star_type", "type_key", "type")
 
 # Load order of the dimensions.
 DIMENSIONS = (DATE, AUTHOR, STATUS, TYPE)
+BY_NAME = {d.name: d for d in DIMENSIONS}
+
+
+def _occurrence(dimension: str, member: Column, role: int = 0, name: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(dimension).alias("dimension"),
+        member.alias("member"),
+        F.lit(role).alias("role"),
+        (name if name is not None else F.lit(None).cast("string")).alias("name"),
+    )
+
+
+def member_occurrences(valid: DataFrame, names: tuple[str, ...] = tuple(BY_NAME)) -> DataFrame:
+    """One row per (capture, dimension member it carries): dimension, member, role, name, arrival.
+
+    Dates carry their role rank; an author carries the name its capture gives
+    (an owner counts as named only when both owner_id and owner_username are set).
+    """
+    items = []
+    if "date" in names:
+        items += [
+            _occurrence("date", F.date_format(utc_date(f"{role}_at"), "yyyy-MM-dd"), rank)
+            for rank, role in enumerate(DATE_ROLES)
+        ]
+    if "author" in names:
+        named = F.col("owner_id").isNotNull() & F.col("owner_username").isNotNull()
+        items.append(F.when(named, _occurrence("author", F.col("owner_id"), 0, F.col("owner_username"))))
+    for value in ("status", "type"):
+        if value in names:
+            items.append(_occurrence(value, F.col(value)))
+    kept = F.filter(F.array(*items), lambda x: x.isNotNull() & x["member"].isNotNull())
+    return valid.select(F.inline(kept), *ARRIVAL)
+
+
+def first_appearances(valid: DataFrame, names: tuple[str, ...] = tuple(BY_NAME)) -> DataFrame:
+    """(dimension, member, _first): each member's least (role, arrival), with the name seen there."""
+    occurrences = member_occurrences(valid, names)
+    return occurrences.groupBy("dimension", "member").agg(F.min(F.struct("role", *ARRIVAL, "name")).alias("_first"))
+
+
+def ranked_new_members(
+    valid: DataFrame, existing: dict[str, DataFrame], names: tuple[str, ...] = tuple(BY_NAME)
+) -> DataFrame:
+    """(dimension, member, name, rank) for every member absent from its dimension.
+
+    ``existing`` maps dimension table names to their rows. ``rank`` numbers a
+    dimension's new members 1, 2, ... in order of first appearance. The result
+    is checkpointed, so it stays the same after the dimensions are appended to.
+    """
+    known = None
+    for name in names:
+        dim = BY_NAME[name]
+        part = dim.existing_members(existing[dim.table])
+        known = part if known is None else known.unionByName(part)
+    fresh = first_appearances(valid, names).join(known, ["dimension", "member"], "left_anti")
+    numbered = number_rows(fresh, ["dimension", "_first", "member"], 0, "_seq")
+    # At most one row per dimension: the sequence number just before its first new member.
+    starts = numbered.groupBy("dimension").agg((F.min("_seq") - 1).alias("_before"))
+    ranked = numbered.join(F.broadcast(starts), "dimension")
+    return ranked.select("dimension", "member", F.col("_first.name").alias("name"), (F.col("_seq") - F.col("_before")).alias("rank"))
 
 
 def max_key(existing: DataFrame, key: str) -> int:
@@ -107,19 +134,15 @@ def max_key(existing: DataFrame, key: str) -> int:
 
 
 def new_dimension_members(valid: DataFrame, existing: dict[str, DataFrame]) -> DataFrame:
-    """Members each dimension would gain, with their rank among that dimension's new keys.
+    """Members each dimension would gain, with their rank among that dimension's new keys."""
+    return ranked_new_members(valid, existing).select("dimension", "member", "rank")
 
-    ``existing`` maps a dimension's table name to its current rows.
-    """
-    parts = []
-    for dim in DIMENSIONS:
-        numbered = number_rows(dim.new_members(valid, existing[dim.table]), ["_first", dim.member], 0, "rank")
-        member = F.date_format(dim.member, "yyyy-MM-dd") if dim.name == "date" else F.col(dim.member)
-        parts.append(numbered.select(F.lit(dim.name).alias("dimension"), member.alias("member"), "rank"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+
+def calendar_attributes(captures: DataFrame) -> DataFrame:
+    """Calendar fields of every distinct UTC date that captures carry in any date role."""
+    roles = F.array(*[utc_date(f"{role}_at") for role in DATE_ROLES])
+    dates = captures.select(F.explode(roles).alias("date")).filter(F.col("date").isNotNull()).distinct()
+    return dates.select("date", *calendar_columns("date"))
 
 
 def distinct_members(valid: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from feedstar.functions.coerce import (
     lenient_counter,
     normalized_id,
 )
+from feedstar.session import spread
 from feedstar.sources.raw import distinct_captures, doc_fields, raw_fields
 from feedstar.tables import ARRIVAL, COUNTER_FIELDS, DOC_FIELDS, TIMESTAMP_FIELDS
 
@@ -49,7 +50,7 @@ def stage_posts(raw: DataFrame) -> DataFrame:
     return distinct_captures(typed_fields(raw_fields(raw))).select(*tables.columns("staged_posts"))
 
 
-def invalid_reason(staged: DataFrame | None = None) -> Column:
+def invalid_reason() -> Column:
     """The first reason that makes a staged capture invalid, or null for a valid capture."""
     out_of_range = F.lit(False)
     for name in COUNTER_FIELDS:
@@ -112,7 +113,7 @@ def coerced_timestamps(raw: DataFrame) -> DataFrame:
     keys = F.json_object_keys("doc")
     doc = doc_fields()
     per_capture = distinct_captures(
-        raw.select(
+        spread(raw).select(
             "capture_id",
             *[doc[f].alias(f) for f in TIMESTAMP_FIELDS],
             *[F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f"_has_{f}") for f in TIMESTAMP_FIELDS],

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,13 +92,19 @@ class Warehouse:
         return {name: self.read(name) for name in tables.STAR_TABLES}
 
     def create(self) -> list[str]:
-        """Create every missing table empty with its schema; existing tables are left alone."""
-        created = []
-        for name in tables.WAREHOUSE_TABLES:
-            if not path_exists(self.spark, self.path(name)):
-                write_table(empty_table(self.spark, name), name, self.path(name), "overwrite")
-                created.append(name)
-        return created
+        """Create every missing table empty with its schema; existing tables are left alone.
+
+        The small writes are submitted together, so creating a warehouse costs
+        about one job's latency rather than one per table.
+        """
+        missing = [name for name in tables.WAREHOUSE_TABLES if not path_exists(self.spark, self.path(name))]
+
+        def create_one(name: str) -> None:
+            write_table(empty_table(self.spark, name), name, self.path(name), "overwrite")
+
+        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+            list(pool.map(create_one, missing))
+        return missing
 
     def append(self, name: str, df: DataFrame) -> int:
         return write_table(df, name, self.path(name), "append")
@@ -145,12 +152,26 @@ class Warehouse:
     def valid_captures(self) -> DataFrame:
         return valid_captures(self.read("staged_posts"))
 
-    def load_dimension(self, dim: dims.Dimension, valid: DataFrame | None = None) -> int:
-        """Append the dimension's new members with keys after the largest stored key."""
+    def load_dimensions(self, valid: DataFrame | None = None, names: tuple[str, ...] = tuple(dims.BY_NAME)) -> dict[str, int]:
+        """Append new members to the named dimensions, keys after each one's largest stored key.
+
+        New members of all the dimensions are found and ranked in one pass over
+        the captures; the ranked members are checkpointed, then each dimension
+        appends its own rows.
+        """
         valid = self.valid_captures() if valid is None else valid
-        existing = self.read(dim.table)
-        start = dims.max_key(existing, dim.key)
-        return self.append(dim.table, dim.keyed_new_rows(valid, existing, start))
+        existing = {dims.BY_NAME[n].table: self.read(dims.BY_NAME[n].table) for n in names}
+        ranked = dims.ranked_new_members(valid, existing, names)
+        added = {}
+        for name in names:
+            dim = dims.BY_NAME[name]
+            start = dims.max_key(existing[dim.table], dim.key)
+            added[name] = self.append(dim.table, dim.rows(ranked, start))
+        return added
+
+    def load_dimension(self, dim: dims.Dimension, valid: DataFrame | None = None) -> int:
+        """Append one dimension's new members with keys after its largest stored key."""
+        return self.load_dimensions(valid, (dim.name,))[dim.name]
 
     def load_facts(self, valid: DataFrame | None = None) -> tuple[DataFrame, int]:
         """Append the fact rows of new posts; return them and how many were written.
@@ -172,8 +193,8 @@ class Warehouse:
         """
         counts = {"captures_rejected": self.quarantine_captures(staged)}
         valid = valid_captures(staged)
-        for dim in dims.DIMENSIONS:
-            counts[ADDED_STEP[dim.name]] = self.load_dimension(dim, valid)
+        for name, added in self.load_dimensions(valid).items():
+            counts[ADDED_STEP[name]] = added
         facts, counts["facts_added"] = self.load_facts(valid)
         return facts, counts
 

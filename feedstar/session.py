@@ -56,3 +56,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     Meant for dimension tables whose row count Parquet metadata answers cheaply.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one partition per core.
+
+    A scan of a few large row groups yields fewer partitions than there are
+    cores; parsing JSON there would run on one or two cores. Such a scan is
+    spread round-robin first. A scan that already has enough partitions (any
+    large input) is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

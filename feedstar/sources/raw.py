@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.session import spread
 from feedstar.tables import ARRIVAL, DOC_FIELDS
 
 # Every needed field is read as text: a JSON string gives its decoded value, any
@@ -26,18 +27,20 @@ def doc_fields(doc: Column | str = "doc") -> Column:
 
 def raw_fields(raw: DataFrame) -> DataFrame:
     """One row per raw row: capture_id, the fifteen fields as text, and the arrival columns."""
-    parsed = raw.select("capture_id", doc_fields().alias("_doc"), *ARRIVAL)
+    parsed = spread(raw).select("capture_id", doc_fields().alias("_doc"), *ARRIVAL)
     return parsed.select("capture_id", *[F.col("_doc")[f].alias(f) for f in DOC_FIELDS], *ARRIVAL)
 
 
 def distinct_captures(df: DataFrame) -> DataFrame:
     """One row per capture_id.
 
-    Rows that share a capture_id are copies of one stored document, so any
-    of them stands for the capture. Dropping copies by the key alone shuffles
-    only the columns the caller kept, with a partial aggregation before the shuffle.
+    Rows that share a capture_id are copies of one stored document, so the
+    rows derived from them are equal too and a plain ``distinct`` over the
+    columns the caller kept leaves one row per capture. It runs as a hash
+    aggregation with a partial step before the shuffle; dropping by the key
+    alone would need a sort-based aggregation over text columns.
     """
-    return df.dropDuplicates(["capture_id"])
+    return df.distinct()
 
 
 def scan_raw_documents(raw: DataFrame) -> DataFrame:
@@ -52,4 +55,4 @@ def field_presence(raw: DataFrame) -> DataFrame:
     """
     keys = F.json_object_keys("doc")
     flags = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f) for f in DOC_FIELDS]
-    return distinct_captures(raw.select("capture_id", *flags))
+    return distinct_captures(spread(raw).select("capture_id", *flags))
