@@ -14,12 +14,13 @@ UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0
 
 # ISO 8601 calendar date, optionally followed by a time, a fraction and a Z or +hh:mm offset.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
-_DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
-_HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
+_DATE_ONLY_LENGTH = len("2024-02-29")
+_OFFSET_LENGTH = len("+03:00")
 
 # A finite decimal number, optionally signed, with an optional fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_EDGE_SPACE_PATTERN = r"^\s+|\s+\z"
+# White space trimmed from counter text: space, tab, line feed, carriage return, form feed, vertical tab.
+_WHITE_SPACE = " \t\n\r\f\x0b"
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 _MICROS_PER_DAY = 86_400_000_000
@@ -37,9 +38,11 @@ def iso_instant(text: Column | str) -> Column:
     as 2023-02-29 fail the cast and give null.
     """
     t = _col(text)
+    # Once the pattern matched, length and the last characters tell the shape apart.
+    has_offset = t.endswith("Z") | F.substring(t, -_OFFSET_LENGTH, 1).isin("+", "-")
     explicit = (
-        F.when(t.rlike(_DATE_ONLY_PATTERN), F.concat(t, F.lit("T00:00:00Z")))
-        .when(t.rlike(_HAS_OFFSET_PATTERN), t)
+        F.when(F.length(t) == _DATE_ONLY_LENGTH, F.concat(t, F.lit("T00:00:00Z")))
+        .when(has_offset, t)
         .otherwise(F.concat(t, F.lit("Z")))
     )
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), explicit.try_cast("timestamp"))
@@ -51,10 +54,10 @@ def lenient_counter(text: Column | str) -> Column:
     Plain numbers drop their fraction as text and are read exactly; numbers with
     an exponent go through a wide decimal. Anything beyond 64 bits gives 0.
     """
-    t = F.regexp_replace(_col(text), _EDGE_SPACE_PATTERN, "")
-    integral = F.regexp_replace(t, r"\.\d*\z", "").try_cast("decimal(38,0)")
+    t = F.trim(_col(text), F.lit(_WHITE_SPACE))
+    integral = F.substring_index(t, ".", 1).try_cast("decimal(38,0)")
     scientific = t.try_cast("decimal(38,18)")
-    number = F.when(t.rlike("[eE]"), scientific).otherwise(integral)
+    number = F.when(t.contains("e") | t.contains("E"), scientific).otherwise(integral)
     return F.coalesce(F.when(t.rlike(DECIMAL_PATTERN), number.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 

@@ -133,6 +133,16 @@ def max_key(existing: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
+def max_keys(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """:func:`max_key` of several dimensions in one job; one number per dimension reaches the driver."""
+    parts = [df.select(F.lit(name).alias("_dim"), F.col(key).cast("bigint").alias("_key")) for name, (df, key) in dims.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    found = {r["_dim"]: r["_max"] for r in stacked.groupBy("_dim").agg(F.max("_key").alias("_max")).collect()}
+    return {name: int(found.get(name) or 0) for name in dims}
+
+
 def new_dimension_members(valid: DataFrame, existing: dict[str, DataFrame]) -> DataFrame:
     """Members each dimension would gain, with their rank among that dimension's new keys."""
     return ranked_new_members(valid, existing).select("dimension", "member", "rank")

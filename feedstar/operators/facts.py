@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.functions.coerce import normalized_id, utc_date
-from feedstar.session import broadcast_if_small
+from feedstar.operators.reports import sized
 from feedstar.tables import ARRIVAL
 
 
@@ -50,15 +50,16 @@ def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     counted; the author dimension grows with the data, so the planner (with
     adaptive execution) chooses that join.
     """
-    dates = broadcast_if_small(star["star_date"].select("date", "date_key"))
+    star = sized(star)
+    dates = star["star_date"].select("date", "date_key")
     out = posts
     for role in ("created", "published", "updated"):
         role_dates = dates.select(F.col("date").alias(f"_{role}_date"), F.col("date_key").alias(f"{role}_date_key"))
         out = out.withColumn(f"_{role}_date", utc_date(f"{role}_at")).join(role_dates, f"_{role}_date", "left")
     authors = star["star_author"].select(normalized_id("owner_id").alias("owner_id"), "author_key")
     out = out.join(authors, "owner_id", "left")
-    out = out.join(broadcast_if_small(star["star_status"].select("status", "status_key")), "status", "left")
-    out = out.join(broadcast_if_small(star["star_type"].select("type", "type_key")), "type", "left")
+    out = out.join(star["star_status"].select("status", "status_key"), "status", "left")
+    out = out.join(star["star_type"].select("type", "type_key"), "type", "left")
     return out.select(
         "id",
         "author_key",

@@ -17,10 +17,29 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.session import broadcast_if_small
+from feedstar.session import broadcast_small
 
 Star = dict  # table name -> DataFrame: star_post, star_date, star_author, star_status, star_type
 
+# Dimensions whose size is bounded by their domain (calendar days, status and
+# type values); they are broadcast when a count confirms they are small.
+SMALL_DIMENSIONS = ("star_date", "star_status", "star_type")
+_SIZED = "_small_dimensions_sized"
+
+
+def sized(star: Star) -> Star:
+    """The star with its small dimensions hinted for broadcast, after one job counts them.
+
+    Calling it on an already sized star does nothing, so composite reports pay
+    for the count once.
+    """
+    if star.get(_SIZED):
+        return star
+    out = dict(star)
+    out.update(broadcast_small({name: star[name] for name in SMALL_DIMENSIONS}))
+    out[_SIZED] = True
+    return out
+
 DATE_ATTRIBUTES = ("date", "year", "month", "month_name", "day", "weekday_name")
 FACT_COLUMNS = (
     "id",
@@ -80,13 +99,14 @@ def enriched_posts(star: Star, selection: Selection = Selection()) -> DataFrame:
     the joins; Catalyst turns those left joins into inner joins and pushes the
     value lists into the dimension scans.
     """
+    star = sized(star)
     out = distinct_posts(star["star_post"])
-    dates = broadcast_if_small(star["star_date"])
+    dates = star["star_date"]
     for role in ROLES:
         out = out.join(role_dates(dates, role), f"{role}_date_key", "left")
     out = out.join(star["star_author"].select("author_key", "owner_id", "owner_username"), "author_key", "left")
-    out = out.join(broadcast_if_small(star["star_status"].select("status_key", "status")), "status_key", "left")
-    out = out.join(broadcast_if_small(star["star_type"].select("type_key", "type")), "type_key", "left")
+    out = out.join(star["star_status"].select("status_key", "status"), "status_key", "left")
+    out = out.join(star["star_type"].select("type_key", "type"), "type_key", "left")
     kept = out.filter(
         _chosen("status", selection.statuses) & _chosen("type", selection.types) & _chosen("owner_username", selection.authors)
     )
@@ -101,7 +121,7 @@ def _selected_posts(star: Star, selection: Selection) -> DataFrame:
     )
     statuses = star["star_status"].filter(_chosen("status", selection.statuses)).select("status_key", "status")
     types = star["star_type"].filter(_chosen("type", selection.types)).select("type_key", "type")
-    return posts.join(broadcast_if_small(statuses), "status_key").join(broadcast_if_small(types), "type_key")
+    return posts.join(statuses, "status_key").join(types, "type_key")
 
 
 def _selected_authors(star: Star, selection: Selection) -> DataFrame:
@@ -120,14 +140,16 @@ def posts_per_day(star: Star, role: str, selection: Selection = Selection()) ->
 
     Null keys and keys with no date row are not counted; days without posts are absent.
     """
+    star = sized(star)
     per_key = _count_by(star, selection, f"{role}_date_key")
-    dates = broadcast_if_small(star["star_date"].select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias(f"{role}_date")))
+    dates = star["star_date"].select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias(f"{role}_date"))
     per_date = per_key.join(dates, f"{role}_date_key").groupBy(f"{role}_date").agg(F.sum("post_count").alias("post_count"))
     return per_date.select(f"{role}_date", F.col("post_count").cast("bigint").alias("post_count")).orderBy(f"{role}_date")
 
 
 def posts_per_author(star: Star, selection: Selection = Selection()) -> DataFrame:
     """Posts per author name, ascending by name; owners sharing a name are counted together."""
+    star = sized(star)
     per_key = _selected_posts(star, selection).groupBy("author_key").agg(F.count(F.lit(1)).alias("_n"))
     named = per_key.join(_selected_authors(star, selection), "author_key")
     per_name = named.groupBy("owner_username").agg(F.sum("_n").cast("bigint").alias("post_count"))
@@ -136,11 +158,13 @@ def posts_per_author(star: Star, selection: Selection = Selection()) -> DataFram
 
 def posts_per_status(star: Star, selection: Selection = Selection()) -> DataFrame:
     """Posts per status, ascending by status."""
+    star = sized(star)
     return _count_by(star, selection, "status").select("status", F.col("post_count").cast("bigint")).orderBy("status")
 
 
 def posts_per_type(star: Star, selection: Selection = Selection()) -> DataFrame:
     """Posts per type, ascending by type."""
+    star = sized(star)
     return _count_by(star, selection, "type").select("type", F.col("post_count").cast("bigint")).orderBy("type")
 
 
@@ -182,6 +206,7 @@ def dashboard_refresh(star: Star, selection: Selection = Selection()) -> DataFra
     All five reports start from the same distinct, selected posts, so Spark
     shuffles the fact once and reuses that exchange in every branch.
     """
+    star = sized(star)
     created = posts_per_day(star, "created", selection).select(
         F.lit("created_day").alias("report"), F.date_format("created_date", "yyyy-MM-dd").alias("label"), "post_count"
     )
@@ -203,15 +228,16 @@ def dashboard_refresh(star: Star, selection: Selection = Selection()) -> DataFra
 
 def facts_with_values(fact: DataFrame, star: Star) -> DataFrame:
     """Fact rows with dimension values in place of keys: owner_id, role dates, status and type."""
+    star = sized(star)
     out = fact
-    dates = broadcast_if_small(star["star_date"].select("date_key", "date"))
+    dates = star["star_date"].select("date_key", "date")
     for role in ROLES:
         out = out.join(
             dates.select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias(f"{role}_date")), f"{role}_date_key", "left"
         )
     out = out.join(star["star_author"].select("author_key", F.lower("owner_id").alias("owner_id")), "author_key", "left")
-    out = out.join(broadcast_if_small(star["star_status"].select("status_key", "status")), "status_key", "left")
-    out = out.join(broadcast_if_small(star["star_type"].select("type_key", "type")), "type_key", "left")
+    out = out.join(star["star_status"].select("status_key", "status"), "status_key", "left")
+    out = out.join(star["star_type"].select("type_key", "type"), "type_key", "left")
     return out.select(
         "id",
         "owner_id",

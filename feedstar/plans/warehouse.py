@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from feedstar.operators.staging import reject_invalid_captures, stage_posts, tim
 from feedstar.session import materialize, use_utc
 from feedstar.sources import pages as page_ops
 from feedstar.sources.raw import field_presence, scan_raw_documents
-from feedstar.sources.storage import empty_table, path_exists, read_table, write_table
+from feedstar.sources.storage import append_table, make_folder, path_exists, read_table, replace_table
 
 # Tables a snapshot folder may provide.
 SNAPSHOT_TABLES = ("post_captures", *tables.STAR_TABLES)
@@ -92,48 +91,55 @@ class Warehouse:
         return {name: self.read(name) for name in tables.STAR_TABLES}
 
     def create(self) -> list[str]:
-        """Create every missing table empty with its schema; existing tables are left alone.
+        """Create the folder of every missing table; existing tables are left alone.
 
-        The small writes are submitted together, so creating a warehouse costs
-        about one job's latency rather than one per table.
+        A table's schema lives in :mod:`feedstar.tables` and every read applies
+        it, so an empty folder is an empty table and creating one runs no job.
         """
         missing = [name for name in tables.WAREHOUSE_TABLES if not path_exists(self.spark, self.path(name))]
-
-        def create_one(name: str) -> None:
-            write_table(empty_table(self.spark, name), name, self.path(name), "overwrite")
-
-        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
-            list(pool.map(create_one, missing))
+        for name in missing:
+            make_folder(self.spark, self.path(name))
         return missing
 
     def append(self, name: str, df: DataFrame) -> int:
-        return write_table(df, name, self.path(name), "append")
+        return append_table(df, name, self.path(name))[0]
+
+    def append_and_read_back(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Append ``df`` and return exactly the rows written, read from the append's own files."""
+        rows, part = append_table(df, name, self.path(name))
+        written = read_table(self.spark, name, [part]) if part else self.spark.createDataFrame([], tables.schema(name))
+        return written, rows
 
     def replace(self, name: str, df: DataFrame) -> int:
-        return write_table(df, name, self.path(name), "overwrite")
+        return replace_table(df, name, self.path(name))
 
     # Steps -------------------------------------------------------------------
 
     def ingest_pages(self, landed: DataFrame, ingest_date: dt.date | None = None) -> dict[str, int]:
         """Append the items of pages not yet in the raw store; quarantine bad pages and elements.
 
-        Capture ids derive from page name and position, so a retried ingest
-        writes the same rows, and the page skip makes a rerun append nothing.
+        Each distinct landed page is parsed once; its elements are kept in
+        Parquet for the rest of the step. Capture ids derive from page name and
+        position, so a retried ingest writes the same rows, and skipping pages
+        already in the raw store makes a rerun append nothing. Rejects already
+        quarantined are not written again.
         """
         run_date = ingest_date or dt.datetime.now(dt.timezone.utc).date()
-        fresh = materialize(page_ops.new_pages(landed, self.read("post_captures")))
-        counts = {"pages_read": fresh.count()}
-        rejects = page_ops.page_rejects(page_ops.distinct_pages(landed))
+        elements = materialize(page_ops.parsed_elements(page_ops.distinct_pages(landed)))
+        ingested = self.read("post_captures").select(F.col("_page").alias("page_name"))
+        fresh = landed.select("page_name").distinct().join(ingested, "page_name", "left_anti")
         known = self.read("rejects").select("_page", "_pos", "reason")
-        keys = ["_page", "_pos", "reason"]
-        cond = [rejects[k].eqNullSafe(known[k]) for k in keys]
+        rejects = page_ops.rejects_of(elements)
+        cond = [rejects[k].eqNullSafe(known[k]) for k in ("_page", "_pos", "reason")]
         new_rejects = materialize(rejects.join(known, cond, "left_anti"))
+        counts = {"pages_read": fresh.count()}
         self.append("rejects", new_rejects)
         per_kind = new_rejects.agg(
             F.count_if(F.col("_pos").isNull()).alias("pages"), F.count_if(F.col("_pos").isNotNull()).alias("items")
         ).first()
         counts["pages_rejected"], counts["items_rejected"] = int(per_kind["pages"]), int(per_kind["items"])
-        counts["items_ingested"] = self.append("post_captures", page_ops.raw_rows(page_ops.page_items(fresh), run_date))
+        items = page_ops.items_of(elements).join(fresh.withColumnRenamed("page_name", "_page"), "_page", "left_semi")
+        counts["items_ingested"] = self.append("post_captures", page_ops.raw_rows(items, run_date))
         return counts
 
     def stage(self) -> int:
@@ -160,14 +166,11 @@ class Warehouse:
         appends its own rows.
         """
         valid = self.valid_captures() if valid is None else valid
-        existing = {dims.BY_NAME[n].table: self.read(dims.BY_NAME[n].table) for n in names}
+        chosen = [dims.BY_NAME[n] for n in names]
+        existing = {d.table: self.read(d.table) for d in chosen}
         ranked = dims.ranked_new_members(valid, existing, names)
-        added = {}
-        for name in names:
-            dim = dims.BY_NAME[name]
-            start = dims.max_key(existing[dim.table], dim.key)
-            added[name] = self.append(dim.table, dim.rows(ranked, start))
-        return added
+        starts = dims.max_keys({d.name: (existing[d.table], d.key) for d in chosen})
+        return {d.name: self.append(d.table, d.rows(ranked, starts[d.name])) for d in chosen}
 
     def load_dimension(self, dim: dims.Dimension, valid: DataFrame | None = None) -> int:
         """Append one dimension's new members with keys after its largest stored key."""
@@ -177,13 +180,11 @@ class Warehouse:
         """Append the fact rows of new posts; return them and how many were written.
 
         The dimensions are read again here, after their appends, so every key
-        the facts need exists. The new rows are checkpointed before the append,
-        so the returned rows are the appended ones and not a re-evaluation over
-        the changed fact.
+        the facts need exists. The returned rows are read from the append's own
+        files, not recomputed over the fact that now holds them.
         """
         valid = self.valid_captures() if valid is None else valid
-        fresh = materialize(new_fact_rows(valid, self.star()))
-        return fresh, self.append("star_post", fresh)
+        return self.append_and_read_back("star_post", new_fact_rows(valid, self.star()))
 
     def load_star(self, staged: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Quarantine, then add dimension members and facts from staged captures.

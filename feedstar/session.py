@@ -41,21 +41,46 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+    """Compute a DataFrame once into Parquet under the shared checkpoint folder and read it back.
 
-    Used where later steps must see exactly the same rows even if part of the
-    plan is recomputed, or after the tables it was read from have changed.
+    This cuts the lineage like ``checkpoint()``, but stores the rows columnar
+    and compressed. Used where later steps must see exactly the same rows even
+    if part of a plan runs again after a lost executor, or after the tables the
+    rows came from have changed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond ``max_rows`` the planner chooses.
+# Largest dimension, in rows, that is broadcast to every task of a join.
+BROADCAST_MAX_ROWS = 1_000_000
 
-    Meant for dimension tables whose row count Parquet metadata answers cheaply.
+
+def small_enough_to_broadcast(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+    """Count each DataFrame (all in one job) and tell which are at most ``max_rows`` rows.
+
+    Meant for dimension tables, whose row counts Parquet metadata answers cheaply.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    tagged = [df.select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    stacked = tagged[0]
+    for t in tagged[1:]:
+        stacked = stacked.unionByName(t)
+    counts = {r["_side"]: r["n"] for r in stacked.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the side; beyond ``max_rows`` the planner chooses."""
+    return F.broadcast(df) if small_enough_to_broadcast(df, max_rows=max_rows)[0] else df
+
+
+def broadcast_small(dfs: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_small` for several sides at once, with one counting job."""
+    names = list(dfs)
+    small = small_enough_to_broadcast(*[dfs[n] for n in names], max_rows=max_rows)
+    return {n: F.broadcast(dfs[n]) if ok else dfs[n] for n, ok in zip(names, small)}
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -42,6 +42,39 @@ def _element_rows(parsed: DataFrame) -> DataFrame:
     return exploded.select("_page", "_ingested_at", "_pos", is_object.alias("_is_object"), F.col("_e.t").alias("doc"))
 
 
+def parsed_elements(pages: DataFrame) -> DataFrame:
+    """One row per array element (_is_object, doc set), plus one row per non-array page (_pos null).
+
+    Columns: _page, _ingested_at, _pos, _is_object, doc. Both rejects and
+    items are read from this one parse of each body.
+    """
+    parsed = page_elements(pages)
+    not_array = parsed.filter(F.col("_elements").isNull()).select(
+        F.col("page_name").alias("_page"),
+        F.col("fetched_at").alias("_ingested_at"),
+        F.lit(None).cast("int").alias("_pos"),
+        F.lit(False).alias("_is_object"),
+        F.lit(None).cast("string").alias("doc"),
+    )
+    return _element_rows(parsed).unionByName(not_array)
+
+
+def items_of(elements: DataFrame) -> DataFrame:
+    """Object elements of :func:`parsed_elements` as page items."""
+    return elements.filter(F.col("_is_object")).select("_page", "_pos", "_ingested_at", "doc")
+
+
+def rejects_of(elements: DataFrame) -> DataFrame:
+    """Non-array pages and non-object elements of :func:`parsed_elements` as rejects."""
+    return elements.filter(~F.col("_is_object")).select(
+        F.lit(None).cast("string").alias("capture_id"),
+        "_ingested_at",
+        "_page",
+        "_pos",
+        F.when(F.col("_pos").isNull(), F.lit(NOT_ARRAY)).otherwise(F.lit(NOT_OBJECT)).alias("reason"),
+    )
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per object element of a JSON-array body: _page, _pos (index among all elements), _ingested_at, doc."""
     rows = _element_rows(page_elements(pages))

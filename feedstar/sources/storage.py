@@ -1,20 +1,45 @@
-"""Reading and writing Parquet tables by path, with the schemas in :mod:`feedstar.tables`."""
+"""Reading and writing Parquet tables by path, with the schemas in :mod:`feedstar.tables`.
+
+A table is a folder. An append never touches existing files: it writes one new
+sub-folder of Parquet files, so the rows of one append can be read back on
+their own and a failed append leaves no partial rows (Spark commits a job's
+files together). Tables are read with recursive file lookup, so the stacked
+sub-folders form one table. A table partitioned by a column keeps Spark's
+``column=value`` folders instead, and appends into them.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import tables
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    jvm_path, fs = _fs_path(spark, path)
     return bool(fs.exists(jvm_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    jvm_path, fs = _fs_path(spark, path)
+    fs.mkdirs(jvm_path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process has just written and found empty of rows."""
+    jvm_path, fs = _fs_path(spark, path)
+    fs.delete(jvm_path, True)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], tables.schema(name))
 
@@ -23,14 +48,18 @@ def read_table(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """Read the existing ones of ``paths`` as one table with the schema of ``name``.
 
     Each path is read on its own and the parts are stacked by column name, so
-    a single Parquet file and a folder partitioned by a column can form one table.
+    a single Parquet file and a folder of appended file sets form one table.
     """
     schema = tables.schema(name)
-    parts = [
-        spark.read.schema(schema).parquet(p).select(*tables.columns(name))
-        for p in paths
-        if path_exists(spark, p)
-    ]
+    partitioned = name in tables.PARTITIONING
+    parts = []
+    for p in paths:
+        if not path_exists(spark, p):
+            continue
+        reader = spark.read.schema(schema)
+        if not partitioned:
+            reader = reader.option("recursiveFileLookup", "true")
+        parts.append(reader.parquet(p).select(*tables.columns(name)))
     if not parts:
         return empty_table(spark, name)
     out = parts[0]
@@ -39,13 +68,8 @@ def read_table(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     return out
 
 
-def write_table(df: DataFrame, name: str, path: str, mode: str) -> int:
-    """Write ``df`` in the column order of ``name`` and return the number of rows written.
-
-    Rows are counted by an observation on the write itself, so the count needs
-    no second pass over the data.
-    """
-    observed = Observation(f"written_{name}")
+def _observed_write(df: DataFrame, name: str, path: str, mode: str) -> int:
+    observed = Observation(f"written_{name}_{uuid.uuid4().hex}")
     out = df.select(*tables.columns(name)).observe(observed, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode(mode)
     partitioning = tables.PARTITIONING.get(name)
@@ -53,3 +77,27 @@ def write_table(df: DataFrame, name: str, path: str, mode: str) -> int:
         writer = writer.partitionBy(*partitioning)
     writer.parquet(path)
     return int(observed.get.get("rows", 0) or 0)
+
+
+def append_table(df: DataFrame, name: str, path: str) -> tuple[int, str | None]:
+    """Append ``df`` to the table at ``path``; return the rows written and the folder holding just them.
+
+    Rows are counted by an observation on the write itself, with no second
+    pass. An append that writes no rows leaves the table as it was and gives
+    no folder. Partitioned tables append into their partition folders and give
+    no folder either.
+    """
+    spark = df.sparkSession
+    if name in tables.PARTITIONING:
+        return _observed_write(df, name, path, "append"), None
+    part = f"{path}/append-{uuid.uuid4().hex}"
+    rows = _observed_write(df, name, part, "errorifexists")
+    if rows == 0:
+        remove_own_folder(spark, part)
+        return 0, None
+    return rows, part
+
+
+def replace_table(df: DataFrame, name: str, path: str) -> int:
+    """Replace the whole table at ``path`` with ``df``; return the rows written."""
+    return _observed_write(df, name, path, "overwrite")
