@@ -113,7 +113,7 @@ def coerced_timestamps(raw: DataFrame) -> DataFrame:
     keys = F.json_object_keys("doc")
     doc = doc_fields()
     per_capture = distinct_captures(
-        spread(raw).select(
+        spread(raw, "capture_id").select(
             "capture_id",
             *[doc[f].alias(f) for f in TIMESTAMP_FIELDS],
             *[F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f"_has_{f}") for f in TIMESTAMP_FIELDS],

@@ -83,15 +83,17 @@ def broadcast_small(dfs: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROW
     return {n: F.broadcast(dfs[n]) if ok else dfs[n] for n, ok in zip(names, small)}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Give per-row work at least one partition per core.
 
     A scan of a few large row groups yields fewer partitions than there are
     cores; parsing JSON there would run on one or two cores. Such a scan is
-    spread round-robin first. A scan that already has enough partitions (any
-    large input) is returned as it is, with no shuffle.
+    hash-partitioned on ``key`` first (round-robin would sort whole rows to
+    stay deterministic on retry). Rows with equal keys land together, so a
+    later grouping on the key can reuse the partitioning. A scan that already
+    has enough partitions (any large input) is returned as it is, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, key)

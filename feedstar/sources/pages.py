@@ -28,7 +28,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     """Each page with ``_elements``: its body's array elements as variants, or null when the body is no JSON array."""
     elements = F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')")
     texts = F.from_json("body", "array<string>")
-    return spread(pages).select("page_name", "fetched_at", elements.alias("_elements"), texts.alias("_texts"))
+    return spread(pages, "page_name").select("page_name", "fetched_at", elements.alias("_elements"), texts.alias("_texts"))
 
 
 def _element_rows(parsed: DataFrame) -> DataFrame:

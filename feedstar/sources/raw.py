@@ -27,20 +27,21 @@ def doc_fields(doc: Column | str = "doc") -> Column:
 
 def raw_fields(raw: DataFrame) -> DataFrame:
     """One row per raw row: capture_id, the fifteen fields as text, and the arrival columns."""
-    parsed = spread(raw).select("capture_id", doc_fields().alias("_doc"), *ARRIVAL)
+    parsed = spread(raw, "capture_id").select("capture_id", doc_fields().alias("_doc"), *ARRIVAL)
     return parsed.select("capture_id", *[F.col("_doc")[f].alias(f) for f in DOC_FIELDS], *ARRIVAL)
 
 
 def distinct_captures(df: DataFrame) -> DataFrame:
     """One row per capture_id.
 
-    Rows that share a capture_id are copies of one stored document, so the
-    rows derived from them are equal too and a plain ``distinct`` over the
-    columns the caller kept leaves one row per capture. It runs as a hash
-    aggregation with a partial step before the shuffle; dropping by the key
-    alone would need a sort-based aggregation over text columns.
+    Rows that share a capture_id are copies of one stored document, so any of
+    them stands for the capture. Grouping by the key alone, rather than by all
+    columns, also keeps filters on the parsed fields above this step: Catalyst
+    may push a filter below an aggregation only when it reads grouping columns
+    alone, and pushed below the parse it would repeat the JSON parse for every
+    field the filter reads.
     """
-    return df.distinct()
+    return df.dropDuplicates(["capture_id"])
 
 
 def scan_raw_documents(raw: DataFrame) -> DataFrame:
@@ -55,4 +56,4 @@ def field_presence(raw: DataFrame) -> DataFrame:
     """
     keys = F.json_object_keys("doc")
     flags = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f) for f in DOC_FIELDS]
-    return distinct_captures(spread(raw).select("capture_id", *flags))
+    return distinct_captures(spread(raw, "capture_id").select("capture_id", *flags))
