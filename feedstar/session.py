@@ -84,16 +84,17 @@ def broadcast_small(dfs: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROW
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give per-row work at least one partition per core.
-
-    A scan of a few large row groups yields fewer partitions than there are
-    cores; parsing JSON there would run on one or two cores. Such a scan is
-    hash-partitioned on ``key`` first (round-robin would sort whole rows to
-    stay deterministic on retry). Rows with equal keys land together, so a
-    later grouping on the key can reuse the partitioning. A scan that already
-    has enough partitions (any large input) is returned as it is, with no shuffle.
+    """Give per-row work enough partitions to keep every core busy.
+
+    A scan of a few large row groups yields few partitions, and when it is
+    stacked with a handful of small appended files the count looks fine while
+    one task still holds most rows. A scan with fewer than two partitions per
+    core is therefore hash-partitioned on ``key`` first (round-robin would sort
+    whole rows to stay deterministic on retry); rows with equal keys land
+    together. A large input, read in many partitions, is returned as it is,
+    with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= 2 * cores:
         return df
     return df.repartition(cores, key)
