@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import tables
-from feedstar.operators import checks, dimensions, facts, reports, staging
+from feedstar.operators import checks, dimensions, facts, monitoring, reports, staging
 from feedstar.plans.warehouse import (
     Warehouse,
     row_counts_frame,
@@ -329,3 +329,21 @@ def export_star_to_database(spark: SparkSession, folder: str) -> DataFrame:
 def facts_with_values(wh: Warehouse) -> DataFrame:
     """The facts this warehouse folder appended, with dimension values in place of keys."""
     return reports.facts_with_values(_written(wh, "star_post"), wh.star())
+
+
+# Changes after loading, and the landing process --------------------------------
+
+
+def author_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored authors whose latest capture names them differently than the author dimension does."""
+    return monitoring.author_renames(_valid(spark, folder), read_input(spark, folder, "star_author"))
+
+
+def latest_post_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's status and counters as last captured, next to the insert-only fact's first capture."""
+    return monitoring.latest_post_counters(_valid(spark, folder))
+
+
+def late_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw pages that reached the raw store days after they were captured."""
+    return monitoring.late_landed_pages(read_input(spark, folder, "post_captures"))
