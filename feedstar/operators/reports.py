@@ -200,30 +200,55 @@ def facet_options(star: Star) -> DataFrame:
     )
 
 
+def _selected_counts(star: Star, selection: Selection) -> DataFrame:
+    """Selected posts counted per (created, published and updated date key, status, type, author name).
+
+    Every dashboard report is a roll-up of these counts, so all of them read
+    one identical plan, and Spark shuffles the fact once and reuses that work.
+    """
+    keys = ["created_date_key", "published_date_key", "updated_date_key", "status", "type", "author_key"]
+    partial = _selected_posts(star, selection).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return partial.join(_selected_authors(star, selection), "author_key")
+
+
+def _roll_up(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(F.sum("_n").cast("bigint").alias("post_count"))
+
+
 def dashboard_refresh(star: Star, selection: Selection = Selection()) -> DataFrame:
     """Every dashboard report for one selection, as (report, label, post_count, share).
 
-    All five reports start from the same distinct, selected posts, so Spark
-    shuffles the fact once and reuses that exchange in every branch.
+    The lines equal posts_per_day (created and published), top_authors,
+    status_share and posts_per_type. All five roll up the same per-key counts,
+    so the fact is deduplicated and counted once for the whole refresh.
     """
     star = sized(star)
-    created = posts_per_day(star, "created", selection).select(
-        F.lit("created_day").alias("report"), F.date_format("created_date", "yyyy-MM-dd").alias("label"), "post_count"
-    )
-    published = posts_per_day(star, "published", selection).select(
-        F.lit("published_day").alias("report"), F.date_format("published_date", "yyyy-MM-dd").alias("label"), "post_count"
-    )
-    authors = top_authors(star, selection).select(F.lit("top_authors").alias("report"), F.col("owner_username").alias("label"), "post_count")
-    types = posts_per_type(star, selection).select(F.lit("type").alias("report"), F.col("type").alias("label"), "post_count")
+    counts = _selected_counts(star, selection)
     no_share = F.lit(None).cast("double").alias("share")
-    shares = status_share(star, selection).select(F.lit("status").alias("report"), F.col("status").alias("label"), "post_count", "share")
-    return (
-        created.select("*", no_share)
-        .unionByName(published.select("*", no_share))
-        .unionByName(authors.select("*", no_share))
-        .unionByName(shares)
-        .unionByName(types.select("*", no_share))
+
+    def per_day(role: str) -> DataFrame:
+        dates = star["star_date"].select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias("_date"))
+        per_key = _roll_up(counts, f"{role}_date_key").join(dates, f"{role}_date_key")
+        per_date = per_key.groupBy("_date").agg(F.sum("post_count").cast("bigint").alias("post_count"))
+        return per_date.select(
+            F.lit(f"{role}_day").alias("report"), F.date_format("_date", "yyyy-MM-dd").alias("label"), "post_count", no_share
+        )
+
+    authors = (
+        _roll_up(counts, "owner_username")
+        .orderBy(F.col("post_count").desc(), F.col("owner_username").asc())
+        .limit(10)
+        .select(F.lit("top_authors").alias("report"), F.col("owner_username").alias("label"), "post_count", no_share)
+    )
+    statuses = _roll_up(counts, "status")
+    shares = statuses.select(
+        F.lit("status").alias("report"),
+        F.col("status").alias("label"),
+        "post_count",
+        (F.col("post_count") / F.sum("post_count").over(Window.partitionBy())).cast("double").alias("share"),
     )
+    types = _roll_up(counts, "type").select(F.lit("type").alias("report"), F.col("type").alias("label"), "post_count", no_share)
+    return per_day("created").unionByName(per_day("published")).unionByName(authors).unionByName(shares).unionByName(types)
 
 
 def facts_with_values(fact: DataFrame, star: Star) -> DataFrame:
