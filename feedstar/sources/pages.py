@@ -126,3 +126,26 @@ def raw_rows(items: DataFrame, ingest_date) -> DataFrame:
         "_pos",
         F.lit(ingest_date).cast("date").alias("ingest_date"),
     ).select(*tables.columns("post_captures"))
+
+
+def read_page_files(spark, path: str) -> DataFrame:
+    """Landed API responses stored one body per file, shaped as landed pages.
+
+    Each file is one page: its name is the page name and its modification time
+    the fetch time; the HTTP status is not kept in the file. Whole files are
+    read as single values, so a pretty-printed body spanning lines stays one page.
+    Spark's file reader skips zero-byte files, so an empty response file gives
+    no page at all (a landed-pages table row with an empty body is rejected).
+    """
+    files = spark.read.text(path, wholetext=True)
+    return as_landed_pages(files)
+
+
+def as_landed_pages(files: DataFrame) -> DataFrame:
+    """Text rows of whole files (``value`` plus file metadata) as landed pages."""
+    return files.select(
+        F.col("_metadata.file_name").alias("page_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.col("value").alias("body"),
+    )

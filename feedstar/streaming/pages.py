@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstar import tables
 from feedstar.plans.warehouse import Warehouse
+from feedstar.sources.pages import as_landed_pages
 
 
 def stream_ingest_pages(
@@ -22,24 +23,31 @@ def stream_ingest_pages(
     warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    page_files: bool = False,
 ) -> None:
     """Ingest every landed page file under ``landing`` not yet processed, then stop.
 
     ``landing`` holds Parquet files of landed pages (page_name, fetched_at,
-    http_status, body). Each micro-batch's rows are stamped with the date the
-    batch ran. Runs until the stream has caught up (``availableNow``).
+    http_status, body), or, with ``page_files``, raw API responses stored one
+    body per file. Each micro-batch's rows are stamped with the date the batch
+    ran. Runs until the stream has caught up (``availableNow``).
     """
     warehouse.create()
-    reader = spark.readStream.schema(tables.schema("landed_pages"))
+    if page_files:
+        reader = spark.readStream.format("text").option("wholetext", "true")
+    else:
+        reader = spark.readStream.schema(tables.schema("landed_pages")).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    source = reader.load(landing)
+    if page_files:
+        source = as_landed_pages(source)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         warehouse.ingest_pages(batch, dt.datetime.now(dt.timezone.utc).date())
 
     query = (
-        reader.parquet(landing)
-        .writeStream.foreachBatch(ingest)
+        source.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -152,3 +152,31 @@ def test_plans_stay_in_the_jvm(spark, name):
 def test_post_sized_steps_never_use_one_partition(spark, name):
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def _write_page_files(folder, pages):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    for name, _, _, body in pages:
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+
+
+def test_page_files_read_as_landed_pages_and_stream(spark):
+    root = tempfile.mkdtemp()
+    unique = {p[0]: p for p in PAGES}.values()
+    _write_page_files(f"{root}/landing", unique)
+    read = page_ops.read_page_files(spark, f"{root}/landing")
+    # Spark's file reader skips the zero-byte file.
+    assert {r.page_name: r.body for r in read.collect()} == {p[0]: p[3] for p in unique if p[3]}
+    batch = Warehouse(spark, f"{root}/batch")
+    batch.create()
+    batch.ingest_pages(read)
+    streamed = Warehouse(spark, f"{root}/streamed")
+    stream_ingest_pages(spark, f"{root}/landing", streamed, f"{root}/checkpoint", max_files_per_trigger=2, page_files=True)
+
+    def rows(wh):
+        return sorted((r._page, r._pos, r.doc) for r in wh.read("post_captures").collect())
+
+    assert rows(streamed) == rows(batch) and len(rows(batch)) == 4
