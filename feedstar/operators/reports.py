@@ -92,12 +92,12 @@ def role_dates(dates: DataFrame, role: str) -> DataFrame:
     )
 
 
-def enriched_posts(star: Star, selection: Selection = Selection()) -> DataFrame:
-    """Each distinct fact row with its three date roles, author, status and type, filtered by the selection.
+def join_star(star: Star) -> DataFrame:
+    """Each distinct fact row with its three date roles, author, status and type; no row is dropped.
 
-    Each date role is its own join with the date dimension. The filter follows
-    the joins; Catalyst turns those left joins into inner joins and pushes the
-    value lists into the dimension scans.
+    Each date role is its own join with the date dimension; a missing or
+    unmatched key gives nulls. Every dimension key is unique, so the result has
+    exactly one row per distinct fact row.
     """
     star = sized(star)
     out = distinct_posts(star["star_post"])
@@ -107,11 +107,19 @@ def enriched_posts(star: Star, selection: Selection = Selection()) -> DataFrame:
     out = out.join(star["star_author"].select("author_key", "owner_id", "owner_username"), "author_key", "left")
     out = out.join(star["star_status"].select("status_key", "status"), "status_key", "left")
     out = out.join(star["star_type"].select("type_key", "type"), "type_key", "left")
-    kept = out.filter(
+    role_columns = [f"{role}_{a}" for role in ROLES for a in DATE_ATTRIBUTES]
+    return out.select(*FACT_COLUMNS, *role_columns, "owner_id", "owner_username", "status", "type")
+
+
+def enriched_posts(star: Star, selection: Selection = Selection()) -> DataFrame:
+    """The joined star, keeping rows whose status, type and author name are all set and selected.
+
+    The filter follows the joins; Catalyst turns those left joins into inner
+    joins and pushes the value lists into the dimension scans.
+    """
+    return join_star(star).filter(
         _chosen("status", selection.statuses) & _chosen("type", selection.types) & _chosen("owner_username", selection.authors)
     )
-    role_columns = [f"{role}_{a}" for role in ROLES for a in DATE_ATTRIBUTES]
-    return kept.select(*FACT_COLUMNS, *role_columns, "owner_id", "owner_username", "status", "type")
 
 
 def _selected_posts(star: Star, selection: Selection) -> DataFrame:
