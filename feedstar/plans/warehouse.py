@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import tables
@@ -131,13 +131,14 @@ class Warehouse:
         known = self.read("rejects").select("_page", "_pos", "reason")
         rejects = page_ops.rejects_of(elements)
         cond = [rejects[k].eqNullSafe(known[k]) for k in ("_page", "_pos", "reason")]
-        new_rejects = materialize(rejects.join(known, cond, "left_anti"))
+        per_kind = Observation(f"rejects_{uuid.uuid4().hex}")
+        new_rejects = rejects.join(known, cond, "left_anti").observe(
+            per_kind, F.count_if(F.col("_pos").isNull()).alias("pages"), F.count_if(F.col("_pos").isNotNull()).alias("items")
+        )
         counts = {"pages_read": fresh.count()}
         self.append("rejects", new_rejects)
-        per_kind = new_rejects.agg(
-            F.count_if(F.col("_pos").isNull()).alias("pages"), F.count_if(F.col("_pos").isNotNull()).alias("items")
-        ).first()
-        counts["pages_rejected"], counts["items_rejected"] = int(per_kind["pages"]), int(per_kind["items"])
+        counts["pages_rejected"] = int(per_kind.get.get("pages") or 0)
+        counts["items_rejected"] = int(per_kind.get.get("items") or 0)
         items = page_ops.items_of(elements).join(fresh.withColumnRenamed("page_name", "_page"), "_page", "left_semi")
         counts["items_ingested"] = self.append("post_captures", page_ops.raw_rows(items, run_date))
         return counts
