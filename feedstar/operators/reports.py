@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.session import broadcast_small
@@ -182,14 +182,21 @@ def top_authors(star: Star, selection: Selection = Selection(), n: int = 10) ->
     return ranked.limit(n)
 
 
-def status_share(star: Star, selection: Selection = Selection()) -> DataFrame:
-    """Each status's post count and fraction of all selected posts.
+def with_share(counts: DataFrame) -> DataFrame:
+    """Add ``share``: each row's post_count over the total of all rows.
 
-    The window spans the per-status rows only, one per distinct status value.
+    The total is one aggregated row, joined back by broadcast, so no step
+    gathers the per-value rows into one task, however many values there are.
     """
+    total = counts.agg(F.sum("post_count").alias("_total")).withColumn("_one", F.lit(1))
+    shared = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return shared.withColumn("share", (F.col("post_count") / F.col("_total")).cast("double")).drop("_one", "_total")
+
+
+def status_share(star: Star, selection: Selection = Selection()) -> DataFrame:
+    """Each status's post count and fraction of all selected posts."""
     counts = posts_per_status(star, selection)
-    total = F.sum("post_count").over(Window.partitionBy())
-    return counts.select("status", "post_count", (F.col("post_count") / total).cast("double").alias("share")).orderBy("status")
+    return with_share(counts).select("status", "post_count", "share").orderBy("status")
 
 
 def facet_options(star: Star) -> DataFrame:
@@ -248,12 +255,8 @@ def dashboard_refresh(star: Star, selection: Selection = Selection()) -> DataFra
         .limit(10)
         .select(F.lit("top_authors").alias("report"), F.col("owner_username").alias("label"), "post_count", no_share)
     )
-    statuses = _roll_up(counts, "status")
-    shares = statuses.select(
-        F.lit("status").alias("report"),
-        F.col("status").alias("label"),
-        "post_count",
-        (F.col("post_count") / F.sum("post_count").over(Window.partitionBy())).cast("double").alias("share"),
+    shares = with_share(_roll_up(counts, "status")).select(
+        F.lit("status").alias("report"), F.col("status").alias("label"), "post_count", "share"
     )
     types = _roll_up(counts, "type").select(F.lit("type").alias("report"), F.col("type").alias("label"), "post_count", no_share)
     return per_day("created").unionByName(per_day("published")).unionByName(authors).unionByName(shares).unionByName(types)
