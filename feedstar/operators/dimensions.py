@@ -128,13 +128,13 @@ def ranked_new_members(
 
 
 def max_key(existing: DataFrame, key: str) -> int:
-    """The largest existing surrogate key, 0 for an empty dimension; one number reaches the driver."""
+    """The largest existing surrogate key, 0 for an empty dimension; one number reaches the Spark driver."""
     value = existing.agg(F.max(key)).first()[0]
     return int(value) if value is not None else 0
 
 
 def max_keys(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
-    """:func:`max_key` of several dimensions in one job; one number per dimension reaches the driver."""
+    """:func:`max_key` of several dimensions in one job; one number per dimension reaches the Spark driver."""
     parts = [df.select(F.lit(name).alias("_dim"), F.col(key).cast("bigint").alias("_key")) for name, (df, key) in dims.items()]
     stacked = parts[0]
     for part in parts[1:]:
