@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.operators.joins import absent_from
 from feedstar.tables import DOC_FIELDS
 
 # (table, key column, whether it is the primary key) for every declared key of the star.
@@ -79,7 +80,7 @@ def foreign_key_violations(star: dict[str, DataFrame]) -> DataFrame:
         counts = fact.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
         known = star[table].select(F.col(key).alias(column))
         parts.append(
-            counts.join(known, column, "left_anti").select(
+            absent_from(counts, known, [column]).select(
                 F.lit(column).alias("fk_column"), F.col(column).cast("bigint").alias("key_value"), "row_count"
             )
         )

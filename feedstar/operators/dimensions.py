@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.functions.coerce import calendar_columns, normalized_id, utc_date
+from feedstar.operators.joins import absent_from
 from feedstar.operators.sequence import number_rows
 from feedstar.tables import ARRIVAL, DATE_ROLES
 
@@ -119,7 +120,7 @@ def ranked_new_members(
         dim = BY_NAME[name]
         part = dim.existing_members(existing[dim.table])
         known = part if known is None else known.unionByName(part)
-    fresh = first_appearances(valid, names).join(known, ["dimension", "member"], "left_anti")
+    fresh = absent_from(first_appearances(valid, names), known, ["dimension", "member"])
     numbered = number_rows(fresh, ["dimension", "_first", "member"], 0, "_seq")
     # At most one row per dimension: the sequence number just before its first new member.
     starts = numbered.groupBy("dimension").agg((F.min("_seq") - 1).alias("_before"))
@@ -176,8 +177,6 @@ def new_owner_name_conflicts(valid: DataFrame, existing_authors: DataFrame) -> D
         F.min(F.struct("_first", "owner_username")).alias("_earliest"),
     )
     known = existing_authors.select(normalized_id("owner_id").alias("owner_id"))
-    return (
-        per_owner.filter(F.col("name_count") >= 2)
-        .join(known, "owner_id", "left_anti")
-        .select("owner_id", F.col("_earliest.owner_username").alias("first_name"), "name_count")
+    return absent_from(per_owner.filter(F.col("name_count") >= 2), known, ["owner_id"]).select(
+        "owner_id", F.col("_earliest.owner_username").alias("first_name"), "name_count"
     )

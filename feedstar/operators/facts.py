@@ -1,9 +1,8 @@
 """The fact rows of new posts, and the per-post views built from a post's first capture.
 
 A post is represented by its first capture in arrival order; later captures
-never change it. New posts are found with an anti-join against the fact's ids
-before any deduplication or key lookup, so an incremental load shuffles and
-joins only what is new.
+never change it. New posts are found by checking each post's first capture against the fact's
+ids before any key lookup, so an incremental load joins only what is new.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.functions.coerce import normalized_id, utc_date
+from feedstar.operators.joins import absent_from
 from feedstar.operators.reports import sized
 from feedstar.tables import ARRIVAL
 
@@ -37,10 +37,10 @@ def first_capture_per_post(valid: DataFrame) -> DataFrame:
     )
 
 
-def unseen_posts(valid: DataFrame, existing_fact: DataFrame) -> DataFrame:
-    """Valid captures of posts whose lower-case id is not yet in the fact."""
+def unseen_posts(captures: DataFrame, existing_fact: DataFrame) -> DataFrame:
+    """Captures of posts whose lower-case id is not yet in the fact."""
     known = existing_fact.select(normalized_id("id").alias("id"))
-    return valid.join(known, "id", "left_anti")
+    return absent_from(captures, known, ["id"])
 
 
 def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
@@ -82,9 +82,12 @@ def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
 def new_fact_rows(valid: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows for posts not yet in ``star['star_post']``, from each post's first capture.
 
-    ``star`` must hold the dimensions after their new members were added.
+    The first capture per post is taken before the fact's ids are consulted,
+    so a post captured many times is reduced map-side to one row per task
+    before anything is shuffled; the id check then reuses the partitioning by
+    id. ``star`` must hold the dimensions after their new members were added.
     """
-    return resolve_keys(first_captures(unseen_posts(valid, star["star_post"])), star)
+    return resolve_keys(unseen_posts(first_captures(valid), star["star_post"]), star)
 
 
 def post_summary(valid: DataFrame) -> DataFrame:

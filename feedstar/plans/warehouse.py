@@ -126,8 +126,7 @@ class Warehouse:
         """
         run_date = ingest_date or dt.datetime.now(dt.timezone.utc).date()
         elements = materialize(page_ops.parsed_elements(page_ops.distinct_pages(landed)))
-        ingested = self.read("post_captures").select(F.col("_page").alias("page_name"))
-        fresh = landed.select("page_name").distinct().join(ingested, "page_name", "left_anti")
+        fresh = page_ops.pages_not_in(landed.select("page_name").distinct(), self.read("post_captures"))
         known = self.read("rejects").select("_page", "_pos", "reason")
         rejects = page_ops.rejects_of(elements)
         cond = [rejects[k].eqNullSafe(known[k]) for k in ("_page", "_pos", "reason")]

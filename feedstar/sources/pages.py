@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstar import tables
-from feedstar.session import spread
+from feedstar.operators.joins import absent_from
+from feedstar.session import small_enough_to_broadcast, spread
 
 NOT_ARRAY = "not_array"
 NOT_OBJECT = "not_object"
@@ -110,10 +111,26 @@ def capture_id(page: str = "_page", pos: str = "_pos") -> F.Column:
     return F.substring(F.sha2(F.concat_ws("/", F.col(page), F.col(pos).cast("string")), 256), 1, 24)
 
 
+def pages_not_in(names: DataFrame, raw: DataFrame) -> DataFrame:
+    """The page names (one column, ``page_name``, distinct) that no raw capture came from.
+
+    A day's landed pages are few next to the raw store. When a count confirms
+    that, the raw store is probed with the landed names broadcast, so it is
+    scanned but never shuffled; otherwise its page names are reduced map-side
+    before they meet the landed names.
+    """
+    raw_pages = raw.select(F.col("_page").alias("page_name"))
+    if small_enough_to_broadcast(names)[0]:
+        seen = raw_pages.join(F.broadcast(names), "page_name", "left_semi").distinct()
+    else:
+        seen = raw_pages.distinct()
+    return absent_from(names, seen, ["page_name"])
+
+
 def new_pages(landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Distinct landed pages whose name is not yet a page of the raw store."""
-    ingested = raw.select(F.col("_page").alias("page_name"))
-    return distinct_pages(landed).join(ingested, "page_name", "left_anti")
+    fresh = pages_not_in(landed.select("page_name").distinct(), raw)
+    return distinct_pages(landed).join(fresh, "page_name", "left_semi")
 
 
 def raw_rows(items: DataFrame, ingest_date) -> DataFrame:
