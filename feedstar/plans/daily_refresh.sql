@@ -1,7 +1,7 @@
 -- Posts per creation day over the warehouse after a daily load.
 WITH new_items AS {ingest_pages},
      post_captures AS (
-         SELECT capture_id, doc, _ingested_at, _page, _pos, ingest_date FROM main.post_captures
+         SELECT capture_id, doc, _ingested_at, _page, _pos, ingest_date FROM post_captures
          UNION ALL
          SELECT capture_id, doc, _ingested_at, _page, _pos, ingest_date FROM new_items
      ),
@@ -14,5 +14,5 @@ WITH new_items AS {ingest_pages},
      star_author AS (SELECT * FROM loaded_authors),
      star_status AS (SELECT * FROM loaded_statuses),
      star_type AS (SELECT * FROM loaded_types),
-     star_post AS (SELECT * FROM main.star_post UNION ALL SELECT * FROM new_facts)
+     star_post AS (SELECT * FROM star_post UNION ALL SELECT * FROM new_facts)
 SELECT * FROM {posts_per_created_day}

@@ -2,11 +2,11 @@
 WITH new_items AS {ingest_pages},
      pages_read AS (
          SELECT count(DISTINCT page_name) AS n FROM landed_pages l
-         WHERE NOT EXISTS (SELECT 1 FROM main.post_captures r WHERE r._page = l.page_name)
+         WHERE NOT EXISTS (SELECT 1 FROM post_captures r WHERE r._page = l.page_name)
      ),
      page_rejects AS {reject_invalid_pages},
      post_captures AS (
-         SELECT capture_id, doc, _ingested_at, _page, _pos, ingest_date FROM main.post_captures
+         SELECT capture_id, doc, _ingested_at, _page, _pos, ingest_date FROM post_captures
          UNION ALL
          SELECT capture_id, doc, _ingested_at, _page, _pos, ingest_date FROM new_items
      )

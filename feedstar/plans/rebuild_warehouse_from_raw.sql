@@ -1,7 +1,7 @@
 -- The whole fact after one load over all raw captures into empty star tables.
-WITH star_date AS (SELECT * FROM main.star_date WHERE false),
-     star_author AS (SELECT * FROM main.star_author WHERE false),
-     star_status AS (SELECT * FROM main.star_status WHERE false),
-     star_type AS (SELECT * FROM main.star_type WHERE false),
-     star_post AS (SELECT * FROM main.star_post WHERE false)
+WITH star_date AS (SELECT * FROM star_date WHERE false),
+     star_author AS (SELECT * FROM star_author WHERE false),
+     star_status AS (SELECT * FROM star_status WHERE false),
+     star_type AS (SELECT * FROM star_type WHERE false),
+     star_post AS (SELECT * FROM star_post WHERE false)
 SELECT * FROM {load_fact_post}
