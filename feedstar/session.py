@@ -71,13 +71,8 @@ def small_enough_to_broadcast(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROW
     return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond ``max_rows`` the planner chooses."""
-    return F.broadcast(df) if small_enough_to_broadcast(df, max_rows=max_rows)[0] else df
-
-
 def broadcast_small(dfs: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
-    """:func:`broadcast_if_small` for several sides at once, with one counting job."""
+    """Hint a broadcast for each side that a count (one job for all sides) finds small; the planner decides the rest."""
     names = list(dfs)
     small = small_enough_to_broadcast(*[dfs[n] for n in names], max_rows=max_rows)
     return {n: F.broadcast(dfs[n]) if ok else dfs[n] for n, ok in zip(names, small)}

@@ -78,32 +78,12 @@ def rejects_of(elements: DataFrame) -> DataFrame:
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per object element of a JSON-array body: _page, _pos (index among all elements), _ingested_at, doc."""
-    rows = _element_rows(page_elements(pages))
-    return rows.filter(F.col("_is_object")).select("_page", "_pos", "_ingested_at", "doc")
+    return items_of(parsed_elements(pages))
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Bodies that are not JSON arrays (one row, _pos null) and array elements that are not objects."""
-    parsed = page_elements(pages)
-    not_array = parsed.filter(F.col("_elements").isNull()).select(
-        F.lit(None).cast("string").alias("capture_id"),
-        F.col("fetched_at").alias("_ingested_at"),
-        F.col("page_name").alias("_page"),
-        F.lit(None).cast("int").alias("_pos"),
-        F.lit(NOT_ARRAY).alias("reason"),
-    )
-    not_object = (
-        _element_rows(parsed)
-        .filter(~F.col("_is_object"))
-        .select(
-            F.lit(None).cast("string").alias("capture_id"),
-            "_ingested_at",
-            "_page",
-            "_pos",
-            F.lit(NOT_OBJECT).alias("reason"),
-        )
-    )
-    return not_array.unionByName(not_object).select(*tables.columns("rejects"))
+    return rejects_of(parsed_elements(pages)).select(*tables.columns("rejects"))
 
 
 def capture_id(page: str = "_page", pos: str = "_pos") -> F.Column:
@@ -127,12 +107,6 @@ def pages_not_in(names: DataFrame, raw: DataFrame) -> DataFrame:
     return absent_from(names, seen, ["page_name"])
 
 
-def new_pages(landed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Distinct landed pages whose name is not yet a page of the raw store."""
-    fresh = pages_not_in(landed.select("page_name").distinct(), raw)
-    return distinct_pages(landed).join(fresh, "page_name", "left_semi")
-
-
 def raw_rows(items: DataFrame, ingest_date) -> DataFrame:
     """Page items shaped as raw-store rows stamped with the ingest date."""
     return items.select(
