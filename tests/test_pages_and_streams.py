@@ -14,6 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstar import jobs, tables
+from feedstar.operators import dimensions
+from feedstar.operators.facts import new_fact_rows
+from feedstar.operators.joins import absent_from
 from feedstar.plans.warehouse import Warehouse
 from feedstar.sources import pages as page_ops
 from feedstar.sources.database import export_star
@@ -180,3 +183,42 @@ def test_page_files_read_as_landed_pages_and_stream(spark):
         return sorted((r._page, r._pos, r.doc) for r in wh.read("post_captures").collect())
 
     assert rows(streamed) == rows(batch) and len(rows(batch)) == 4
+
+
+def _plan_without_broadcasts(spark, df) -> str:
+    """The physical plan as it would be with dimensions too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_dimension_members_are_combined_before_any_shuffle(spark):
+    folder = data_dir("sf0.001")
+    valid = jobs._valid(spark, folder)
+    star = jobs.read_star(spark, folder)
+    known = None
+    for dim in dimensions.DIMENSIONS:
+        part = dim.existing_members(star[dim.table])
+        known = part if known is None else known.unionByName(part)
+    plan = _plan_without_broadcasts(spark, absent_from(dimensions.first_appearances(valid), known, ["dimension", "member"]))
+    assert "partial_min" in plan
+    assert "LeftAnti" not in plan
+    # The join reuses the aggregation's partitioning: only the known members are shuffled for it.
+    assert plan.count("Exchange hashpartitioning(dimension") == 2
+
+
+def test_new_facts_take_first_captures_before_consulting_the_fact(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan_without_broadcasts(spark, new_fact_rows(jobs._valid(spark, folder), jobs.read_star(spark, folder)))
+    assert "WindowGroupLimit" in plan
+    assert "LeftAnti" not in plan
+
+
+def test_name_conflicts_aggregate_before_meeting_the_author_dimension(spark):
+    folder = data_dir("sf0.001")
+    df = jobs.new_owner_name_conflicts(spark, folder)
+    plan = _plan_without_broadcasts(spark, df)
+    assert "partial_count" in plan and "LeftAnti" not in plan
