@@ -113,7 +113,7 @@ def ranked_new_members(
 
     ``existing`` maps dimension table names to their rows. ``rank`` numbers a
     dimension's new members 1, 2, ... in order of first appearance. The result
-    is checkpointed, so it stays the same after the dimensions are appended to.
+    is written to the checkpoint folder, so it stays the same after the dimensions are appended to.
     """
     known = None
     for name in names:

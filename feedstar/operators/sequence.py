@@ -23,7 +23,7 @@ def number_rows(df: DataFrame, order: list[Column | str], start: int, name: str)
     """Add column ``name`` holding ``start + 1``, ``start + 2``, ... following ``order``.
 
     ``order`` must be a total order over the rows. The numbered rows are
-    checkpointed so that every later use sees the same numbers even if an
+    written to the checkpoint folder so that every later use sees the same numbers even if an
     executor is lost and part of the plan runs again.
     """
     ranged = (

@@ -162,7 +162,7 @@ class Warehouse:
         """Append new members to the named dimensions, keys after each one's largest stored key.
 
         New members of all the dimensions are found and ranked in one pass over
-        the captures; the ranked members are checkpointed, then each dimension
+        the captures; the ranked members are written to the checkpoint folder, then each dimension
         appends its own rows.
         """
         valid = self.valid_captures() if valid is None else valid
