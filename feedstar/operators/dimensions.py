@@ -128,20 +128,24 @@ def ranked_new_members(
     return ranked.select("dimension", "member", F.col("_first.name").alias("name"), (F.col("_seq") - F.col("_before")).alias("rank"))
 
 
-def max_key(existing: DataFrame, key: str) -> int:
-    """The largest existing surrogate key, 0 for an empty dimension; one number reaches the Spark driver."""
-    value = existing.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
+def growth(ranked: DataFrame | None, dims: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, int]]:
+    """Per dimension, how many new members ``ranked`` holds (none when it is None) and the largest stored key, in one job.
 
-
-def max_keys(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
-    """:func:`max_key` of several dimensions in one job; one number per dimension reaches the Spark driver."""
-    parts = [df.select(F.lit(name).alias("_dim"), F.col(key).cast("bigint").alias("_key")) for name, (df, key) in dims.items()]
+    ``dims`` maps dimension names to (stored rows, key column). Two numbers per
+    dimension reach the Spark driver.
+    """
+    parts = [
+        df.select(F.lit(name).alias("_dim"), F.lit(0).alias("_new"), F.col(key).cast("bigint").alias("_key"))
+        for name, (df, key) in dims.items()
+    ]
+    if ranked is not None:
+        parts.append(ranked.select(F.col("dimension").alias("_dim"), F.lit(1).alias("_new"), F.lit(None).cast("bigint").alias("_key")))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    found = {r["_dim"]: r["_max"] for r in stacked.groupBy("_dim").agg(F.max("_key").alias("_max")).collect()}
-    return {name: int(found.get(name) or 0) for name in dims}
+    rows = stacked.groupBy("_dim").agg(F.sum("_new").alias("_new"), F.max("_key").alias("_max")).collect()
+    found = {r["_dim"]: (int(r["_new"] or 0), int(r["_max"] or 0)) for r in rows}
+    return {name: found.get(name, (0, 0)) for name in dims}
 
 
 def new_dimension_members(valid: DataFrame, existing: dict[str, DataFrame]) -> DataFrame:

@@ -169,12 +169,12 @@ class Warehouse:
         chosen = [dims.BY_NAME[n] for n in names]
         existing = {d.table: self.read(d.table) for d in chosen}
         ranked = dims.ranked_new_members(valid, existing, names)
-        found = {r["dimension"]: r["n"] for r in ranked.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-        growing = [d for d in chosen if found.get(d.name)]
-        starts = dims.max_keys({d.name: (existing[d.table], d.key) for d in growing}) if growing else {}
+        grows = dims.growth(ranked, {d.name: (existing[d.table], d.key) for d in chosen})
         added = dict.fromkeys(names, 0)
-        for d in growing:
-            added[d.name] = self.append(d.table, d.rows(ranked, starts[d.name]))
+        for d in chosen:
+            new_members, top = grows[d.name]
+            if new_members:
+                added[d.name] = self.append(d.table, d.rows(ranked, top))
         return added
 
     def load_dimension(self, dim: dims.Dimension, valid: DataFrame | None = None) -> int:
