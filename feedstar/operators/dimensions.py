@@ -128,8 +128,8 @@ def ranked_new_members(
     return ranked.select("dimension", "member", F.col("_first.name").alias("name"), (F.col("_seq") - F.col("_before")).alias("rank"))
 
 
-def growth(ranked: DataFrame | None, dims: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, int]]:
-    """Per dimension, how many new members ``ranked`` holds (none when it is None) and the largest stored key, in one job.
+def growth(ranked: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, int]]:
+    """Per dimension, how many new members ``ranked`` holds and the largest stored key, in one job.
 
     ``dims`` maps dimension names to (stored rows, key column). Two numbers per
     dimension reach the Spark driver.
@@ -138,8 +138,7 @@ def growth(ranked: DataFrame | None, dims: dict[str, tuple[DataFrame, str]]) ->
         df.select(F.lit(name).alias("_dim"), F.lit(0).alias("_new"), F.col(key).cast("bigint").alias("_key"))
         for name, (df, key) in dims.items()
     ]
-    if ranked is not None:
-        parts.append(ranked.select(F.col("dimension").alias("_dim"), F.lit(1).alias("_new"), F.lit(None).cast("bigint").alias("_key")))
+    parts.append(ranked.select(F.col("dimension").alias("_dim"), F.lit(1).alias("_new"), F.lit(None).cast("bigint").alias("_key")))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
