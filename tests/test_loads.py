@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.operators import reports
+from feedstar.operators.facts import newest_posts_page
+from feedstar.operators.staging import stage_posts, valid_captures
 from feedstar.plans.warehouse import StrictLoadError, Warehouse
 
 UTC = dt.timezone.utc
@@ -275,3 +277,16 @@ def test_empty_raw_store_leaves_staging_alone(spark):
     empty.create()
     assert empty.stage() == 0
     assert wh.read("staged_posts").count() == staged_before == 1
+
+
+def test_newest_posts_pages_follow_the_full_ordering(spark):
+    valid = valid_captures(stage_posts(raw_rows(spark, GOLDEN)))
+    firsts = {}
+    for r in sorted(valid.collect(), key=lambda r: (r._ingested_at, r._page, r._pos)):
+        firsts.setdefault(r.id, r)
+    # Newest first, posts without a publication time last, then by id.
+    order = sorted(firsts.values(), key=lambda r: (r.published_at is None, -(r.published_at.timestamp() if r.published_at else 0), r.id))
+    want = [r.id for r in order]
+    pages = [[r.id for r in newest_posts_page(valid, page, 3).collect()] for page in (1, 2, 3, 4)]
+    assert pages[0] + pages[1] + pages[2] == want[:9]
+    assert pages[2] == want[6:9] and pages[3] == []
