@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstar.llm import html_text, language_id, licenses, packing, pii, quality_rules, sentencepiece_fst
+from feedstar.llm import bit_sliced, html_text, language_id, licenses, packing, pii, quality_rules, sentencepiece_fst
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,3 +73,9 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     predict = language_id.predictor(language_id.fit_languages(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), predict("text").alias("p")).select("doc_id", "held_out", "p.lang_pred", "p.score")
+
+
+def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of highest inner product, in components of 1/256."""
+    rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", bit_sliced.quantised("embedding").alias("vector"))
+    return bit_sliced.search_top_k(rows, F.col("vec_id") % 50 == 0)

@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Parts of a text that end before a mark, after Latin letters or at a line's end.
 WORDS = re.compile(f"\n|{MARK}+[^{LATIN}{MARK}\n]*[{LATIN}]*|[^{LATIN}{MARK}\n]+[{LATIN}]*|[{LATIN}]+")
-#: Encodings of words that one worker remembers.
-MEMORY = 400_000
+#: Encodings of words that one worker remembers, twice: the latest and those before.
+MEMORY = 200_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -62,7 +62,6 @@ class PieceTransducer:
     """A compiled SentencePiece model."""
 
     def __init__(self, model: bytes):
-        self.model = model
         self.kind, self.unknown_id = UNIGRAM, 0
         self.add_mark, self.squeeze, self.charsmap = True, True, b""
         self.pieces: list[str] = []
@@ -85,15 +84,13 @@ class PieceTransducer:
         self.ids = {p: i for i, (p, t) in enumerate(zip(self.pieces, self.types)) if t == NORMAL}
         self.byte_ids = {int(p[3:5], 16): i for i, (p, t) in enumerate(zip(self.pieces, self.types)) if t == BYTE}
         self.longest = max(map(len, self.ids), default=1)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.known_before: dict[str, tuple[int, ...]] = {}
         self.side_by_side: dict[tuple[str, str], bool] = {}
         #: Words are encoded one by one if no piece crosses their borders; else the text is one part.
         crosses = re.compile(f"[^{MARK}]{MARK}|[{LATIN}][^{LATIN}]|\n")
         self.parts = re.compile(".+", re.S) if any(map(crosses.search, self.ids)) else WORDS
 
-    def __reduce__(self) -> tuple:
-        return PieceTransducer, (self.model,)
-
     def normalise(self, text: str) -> str:
         """The text as the pieces spell it."""
         if self.squeeze:
@@ -231,9 +228,9 @@ class PieceTransducer:
         for part in self.parts.findall(self.normalise(text)):
             ids = known.get(part)
             if ids is None:
-                ids = self._encode_part(part)
+                ids = self.known_before.get(part) or tuple(self._encode_part(part))
                 if len(known) >= MEMORY:
-                    known.clear()
+                    self.known_before, self.known = known, (known := {})
                 if len(part) < 64:
                     known[part] = ids
             out += ids
@@ -251,38 +248,48 @@ class PieceTransducer:
         return text[1:] if self.add_mark and text.startswith(" ") else text
 
 
-def encoder(model: PieceTransducer) -> Column:
-    """A column function from texts to arrays of piece ids; null stays null."""
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else np.array(model.encode(t), np.int32) for t in texts], dtype="object")
-
-    return encode
-
-
-def decoder(model: PieceTransducer) -> Column:
-    """A column function from arrays of piece ids to texts; null stays null."""
-
-    @F.pandas_udf(T.StringType())
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None else model.decode(i.tolist()) for i in ids], dtype="object")
+def compiled_once(shared: dict) -> PieceTransducer:
+    """The transducer of a broadcast model, kept with it.
 
-    return decode
+    A broadcast value stays in a worker between tasks, so later tasks find the
+    model compiled and remember the words that earlier ones encoded.
+    """
+    if "compiled" not in shared:
+        shared["compiled"] = PieceTransducer(shared["model"])
+    return shared["compiled"]
 
 
 def encode_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``piece_ids``, ``n_pieces``, and ``restored``, whether decoding gives the text back.
 
     ``model`` is the content of a SentencePiece model file. A null text has
-    null ids and no pieces; an empty one has an empty array. Other columns are
-    left out.
+    null ids, no pieces and counts as restored; an empty one has an empty
+    array. Other columns are left out.
     """
-    compiled = PieceTransducer(model)
-    encoded = docs.select(F.col(id_column), F.col(text_column).alias("_text"), encoder(compiled)(text_column).alias("piece_ids"))
-    return encoded.select(
-        id_column,
-        "piece_ids",
-        F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        decoder(compiled)("piece_ids").eqNullSafe(F.col("_text")).alias("restored"),
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+
+    @F.pandas_udf(T.StructType([T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]))
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        compiled = compiled_once(shared.value)
+        encoded, restored = [], []
+        for text in texts:
+            ids = None if text is None else compiled.encode(text)
+            encoded.append(None if ids is None else np.array(ids, np.int32))
+            restored.append(ids is None or compiled.decode(ids) == text)
+        return pd.DataFrame({"piece_ids": pd.Series(encoded, dtype="object"), "restored": pd.Series(restored, dtype="bool")})
+
+    return docs.select(F.col(id_column), encode(text_column).alias("_e")).select(
+        id_column, "_e.piece_ids", F.greatest(F.size("_e.piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "_e.restored"
     )
+
+
+def decode_documents(encoded: DataFrame, model: bytes, ids_column: str = "piece_ids", text_column: str = "text") -> DataFrame:
+    """The rows with the text that their piece ids stand for in ``text_column``; null ids give a null text."""
+    shared = encoded.sparkSession.sparkContext.broadcast({"model": model})
+
+    @F.pandas_udf(T.StringType())
+    def decode(ids: pd.Series) -> pd.Series:
+        compiled = compiled_once(shared.value)
+        return pd.Series([None if i is None else compiled.decode(i.tolist()) for i in ids], dtype="object")
+
+    return encoded.withColumn(text_column, decode(ids_column))
