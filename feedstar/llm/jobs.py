@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstar.llm import bit_sliced, html_text, language_id, licenses, packing, pii, quality_rules, sentencepiece_fst
+from feedstar.llm import bit_sliced, html_text, language_id, licenses, near_duplicates, packing, pii, quality_rules, sentencepiece_fst
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,3 +79,9 @@ def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others of highest inner product, in components of 1/256."""
     rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", bit_sliced.quantised("embedding").alias("vector"))
     return bit_sliced.search_top_k(rows, F.col("vec_id") % 50 == 0)
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, on pairs of words, and whether it is the one of its group to keep."""
+    groups = near_duplicates.group_near_duplicates(read_documents(spark, sf_dir), shingle_words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
