@@ -13,11 +13,12 @@ still in different groups are compared with each other.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,8 @@ from feedstar.session import materialize
 #: With 16 collections of 3, two texts at similarity 0.8 share no key in about 2 of 10,000 cases.
 COLLECTIONS = 16
 COLLECTION_SIZE = 3
+#: 64-bit words of a parity sketch.
+PARITY_WORDS = 16
 
 
 def minhash_collections(shingles: np.ndarray, collections: int, size: int) -> np.ndarray:
@@ -45,19 +48,36 @@ def minhash_collections(shingles: np.ndarray, collections: int, size: int) -> np
     return total
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of the set's shingles falls on each of them."""
+    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def may_link(a: str, b: str, min_percent: int) -> Column:
+    """False only for two sets, given as structs of ``n`` and ``parity``, that cannot be alike enough.
+
+    A shingle that only one set has flips one bit between their sketches, so
+    the bits that differ are never more than the shingles that differ.
+    """
+    differ = reduce(Column.__add__, [F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_WORDS)])
+    return (100 + min_percent) * differ <= (100 - min_percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def profile_texts(docs: DataFrame, shingle_words: int, collections: int, size: int) -> DataFrame:
-    """For each document: the number of its shingles, two numbers that identify the set, and its minhash collections."""
-    longs = T.ArrayType(T.LongType())
+    """For each document: the number of its shingles, two numbers that identify the set, its minhash collections and its parity sketch."""
+    names = ["n_shingles", "set_a", "set_b"], ["minhashes", "parity"]
+    fields = [T.StructField(n, T.LongType()) for n in names[0]] + [T.StructField(n, T.ArrayType(T.LongType())) for n in names[1]]
 
-    @F.pandas_udf(T.StructType([T.StructField(n, T.LongType()) for n in ("n_shingles", "set_a", "set_b")] + [T.StructField("minhashes", longs)]))
+    @F.pandas_udf(T.StructType(fields))
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             shingles = shingle_set(text, shingle_words)
             identity = np.array([shingles.sum(), mix(shingles).sum()], np.uint64).view(np.int64)
             hashes = minhash_collections(shingles, collections, size).view(np.int64) if len(shingles) else None
-            rows.append((len(shingles), *identity.tolist(), hashes))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "minhashes"])
+            rows.append((len(shingles), *identity.tolist(), hashes, parity_sketch(shingles)))
+        return pd.DataFrame(rows, columns=[*names[0], *names[1]])
 
     return docs.select("id", profile("text").alias("p")).select("id", "p.*")
 
@@ -73,8 +93,8 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_per
             if b not in known:  # one text is often compared with many in a row
                 known = {b: shingle_set(b, shingle_words)}
             a, b = shingle_set(a, shingle_words), known[b]
-            common = len(a) + len(b) - len(np.union1d(a, b))
-            answers.append(100 * common >= min_percent * (len(a) + len(b) - common))
+            total = len(np.union1d(a, b))
+            answers.append(100 * (len(a) + len(b) - total) >= min_percent * total)
         return pd.Series(answers, dtype="bool")
 
     texts = docs.select("id", "text")
@@ -106,27 +126,29 @@ def group_near_duplicates(
     sets = materialize(
         profiles.where("n_shingles > 0 and id is not null")
         .groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("id").alias("id"), F.min_by("minhashes", "id").alias("minhashes"))
+        .agg(F.min(F.struct("id", "minhashes", "parity")).alias("m"))
+        .select("set_a", "set_b", "n_shingles", "m.*")
     )
     slots = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(collections), 2)])
-    keys = sets.select("id", "n_shingles", "minhashes", F.explode(slots).alias("s")).select(
-        "id", "n_shingles", F.xxhash64("s.i", "s.j", F.get("minhashes", F.col("s.i")), F.get("minhashes", F.col("s.j"))).alias("key")
+    keys = sets.select("id", "minhashes", F.explode(slots).alias("s")).select(
+        "id", F.xxhash64("s.i", "s.j", F.get("minhashes", F.col("s.i")), F.get("minhashes", F.col("s.j"))).alias("key")
     )
     shared = materialize(keys.join(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key"))
-    central = shared.groupBy("id").agg(F.sum("members").alias("weight"))
-    centres = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("weight", -F.col("id"))).alias("m")).select("key", (-F.col("m.col2")).alias("b"))
-    to_centre = materialize(shared.join(centres, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct())
-    links = materialize(confirm_links(to_centre, docs, shingle_words, min_percent))
+    sketches = sets.select("id", F.struct(F.col("n_shingles").alias("n"), "parity").alias("set"))
+
+    weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
+    centres = shared.join(weights, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("b"))
+    to_centre = shared.join(centres, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    near_centre = to_centre.join(sketches.toDF("a", "set_a"), "a").join(sketches.toDF("b", "set_b"), "b").where(may_link("set_a", "set_b", min_percent))
+    links = materialize(confirm_links(near_centre.select("a", "b"), docs, shingle_words, min_percent))
     labels = connect(links)
 
-    placed = shared.join(labels, "id", "left").select("key", "id", "n_shingles", F.coalesce("label", "id").alias("label"))
+    placed = shared.select("key", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    open_rows = materialize(placed.join(mixed, "key"))
-    other = open_rows.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n_shingles", "label")])
-    could_link = 100 * F.least("n_shingles", "n_shingles_b") >= min_percent * F.greatest("n_shingles", "n_shingles_b")
-    pairs = open_rows.join(other, "key").where((F.col("label") < F.col("label_b")) & could_link).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
-    untested = pairs.join(to_centre, ["a", "b"], "left_anti").join(to_centre.toDF("b", "a"), ["a", "b"], "left_anti")
-    more = materialize(confirm_links(untested, docs, shingle_words, min_percent))
+    left = materialize(placed.join(mixed, "key").join(sketches, "id")).toDF("a", "key", "label_a", "set_a")
+    right = left.toDF("b", "key", "label_b", "set_b")
+    apart = left.join(right, (left["key"] == right["key"]) & (F.col("label_a") < F.col("label_b")) & may_link("set_a", "set_b", min_percent))
+    more = materialize(confirm_links(apart.select("a", "b").distinct(), docs, shingle_words, min_percent))
     if more.limit(1).count():
         labels = connect(links.unionByName(more))
 
