@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstar.llm import bit_sliced, html_text, language_id, licenses, near_duplicates, packing, pii, quality_rules, sentencepiece_fst
+from feedstar.llm import bit_sliced, html_text, language_id, licenses, near_duplicates, packing, pii, quality_rules, repeated_text, sentencepiece_fst
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,3 +85,9 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates, on pairs of words, and whether it is the one of its group to keep."""
     groups = near_duplicates.group_near_duplicates(read_documents(spark, sf_dir), shingle_words=2)
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that occur elsewhere too, as counts and a digest."""
+    kept = repeated_text.remove_repeats(read_documents(spark, sf_dir), length=400)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""Hashed word shingles of texts."""
+"""Hashes of stretches of text, and of word shingles."""
 
 from __future__ import annotations
 
@@ -12,10 +12,19 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
+_TABLES: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+    """The first ``count`` powers; tables for usual lengths are kept."""
+    table = _TABLES.get(base)
+    if table is None or len(table) < count:
+        table = np.full(max(count, 1 << 17), base, np.uint64)
+        table[0] = 1
+        np.multiply.accumulate(table, out=table)
+        if count <= 1 << 20:
+            _TABLES[base] = table
+    return table[:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -25,14 +34,30 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class RollingHash:
+    """Hashes of any stretch of a byte string, from one pass over it."""
+
+    def __init__(self, data: bytes):
+        values = np.frombuffer(data, np.uint8)
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(_BYTE[values] * _powers(_BASE, len(values)), out=self.total[1:])
+        self.shift = _powers(_INVERSE, len(values) + 1)
+
+    def of_length(self, length: int) -> np.ndarray:
+        """The hash of each stretch of that length, in order of its start."""
+        return mix((self.total[length:] - self.total[:-length]) * self.shift[: len(self.total) - length])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
+        """The hash of each stretch from a start to an end (exclusive), its length and the salt."""
+        plain = (self.total[ends] - self.total[starts]) * self.shift[starts]
+        return mix(mix(plain + (ends - starts).astype(np.uint64)) + np.asarray(salt, np.uint64))
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit number for each word, a run without ASCII white space; the case of A to Z does not matter."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
-    starts, ends = edges[0::2], edges[1::2]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    data = text.encode("utf-8", "surrogatepass").lower() + b" "
+    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(data, np.uint8)], prepend=True))
+    return RollingHash(data).between(edges[0::2], edges[1::2])
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
