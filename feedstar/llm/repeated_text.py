@@ -9,14 +9,17 @@ anchors, so
 
 1. texts are cut into zones, the runs of strings that share an anchor;
 2. a zone whose whole text occurs elsewhere repeats as a whole;
-3. only where one anchor has zones with different texts, at the edges of
-   passages, are the strings of each distinct zone compared one by one.
+3. where one anchor has zones with different texts, at the edges of passages,
+   each distinct zone is cut into blocks of strings, placed by their distance
+   from the anchor, and the same two steps settle most blocks;
+4. only the blocks left over are compared string by string.
 
 Strings are compared by 64-bit hashes of their whole content.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,8 @@ from pyspark.sql import types as T
 from feedstar.llm.shingles import RollingHash
 from feedstar.session import materialize
 
+#: String starts in a block.
+BLOCK = 16
 #: Texts are read in stretches of this many string starts; a place then fits the low bits of a key.
 STRETCH = 1 << 22
 PLACE_BITS = np.uint64(23)
@@ -44,8 +49,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:count], before[width - 1 : width - 1 + count])
 
 
-def cut_zones(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Zones of a text in order: anchor hash, hash of the zone's text, first and last string start."""
+def cut_zones(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Zones of a text in order: anchor hash, hash of the zone's text, first and last string start, and the anchor's place."""
     for begin in range(0, max(0, len(data) - length + 1), STRETCH):
         part = data[begin : begin + STRETCH + length - 1]
         rolling = RollingHash(part)
@@ -57,7 +62,25 @@ def cut_zones(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[np
         last = np.append(first[1:], len(chosen)) - 1
         anchors = chosen[first]
         texts = rolling.between(first, last + length, salt=(anchors - first).astype(np.uint64))
-        yield grams[anchors], texts, first + begin, last + begin
+        yield grams[anchors], texts, first + begin, last + begin, anchors + begin
+
+
+def cut_blocks(data: bytes, first: int, anchor: int, length: int, size: int) -> tuple[np.ndarray, ...]:
+    """Blocks of the strings in a zone's text: hash of what its strings share, of its whole text, first and last start.
+
+    ``first`` and ``anchor`` are the places of the text and of the zone's
+    anchor in the document. A block of one string has two equal hashes.
+    """
+    rolling = RollingHash(data)
+    away = anchor - first - np.arange(len(data) - length + 1)
+    starts = np.flatnonzero(np.diff(away // size, prepend=away[0] // size + 1))
+    lasts = np.append(starts[1:], len(away)) - 1
+    whole = rolling.between(starts, lasts + length)
+    if size == 1:
+        return whole, whole, starts + first, lasts + first
+    number = away[starts] // size
+    low = anchor - first - size * number
+    return rolling.between(low, low - size + 1 + length, number.astype(np.uint64)), whole, starts + first, lasts + first
 
 
 def remove_ranges(data: bytes, starts: list[int], lasts: list[int], length: int) -> tuple[bytes, int]:
@@ -71,49 +94,80 @@ def remove_ranges(data: bytes, starts: list[int], lasts: list[int], length: int)
     return np.frombuffer(data, np.uint8)[~covered].tobytes(), int((np.diff(covered.astype(np.int8), prepend=0) == 1).sum())
 
 
-def _longs(*names: str) -> T.StructType:
-    return T.StructType([T.StructField(n, T.LongType()) for n in names])
+#: Strings that may repeat: those of a document from start ``first`` to ``last``, with the hash of what they share
+#: (``core``) and of their whole text; ``zone`` and ``anchor`` are places, ``times`` how often the piece is known to occur.
+PIECES = T.StructType([T.StructField(n, T.LongType()) for n in ("id", "core", "whole", "first", "last", "anchor", "zone", "times")])
+
+
+def _frame(pieces: list[tuple]) -> pd.DataFrame:
+    """One DataFrame from tuples in the order of ``PIECES``, each of arrays and single numbers."""
+    columns = [[np.broadcast_to(part, np.shape(piece[1])) for part in piece] for piece in pieces]
+    joined = [np.concatenate(parts) for parts in zip(*columns)]
+    return pd.DataFrame({f.name: (c.view(np.int64) if c.dtype == np.uint64 else c) for f, c in zip(PIECES, joined)})
+
 
+def settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges whose whole text occurs more than once, and one piece of each text that shares only its core with another."""
+    shared = pieces.groupBy("core").agg(F.sum("times").alias("n")).where("n > 1").select("core")
+    pieces = materialize(pieces.join(shared, "core", "left_semi").select(*PIECES.names))
+    kinds = pieces.groupBy("core", "whole").agg(F.sum("times").alias("times"), F.min(F.struct("id", "first", "last", "anchor", "zone")).alias("one"))
+    repeated = pieces.join(kinds.where("times > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("id", "first", "last")
+    several = kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    return repeated, kinds.join(several, "core", "left_semi").select("one.*", F.least("times", F.lit(2)).alias("times"))
 
-def find_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges of string starts (``id``, ``first``, ``last``) in ``texts`` (``id``, ``text``) whose strings occur elsewhere too."""
-    anchor_length = max(1, length // 3)
+
+@F.pandas_udf(T.BinaryType())
+def _squeezed(texts: pd.Series) -> pd.Series:
+    """Texts compressed, so that moving them to their ranges costs less."""
+    return texts.map(lambda t: zlib.compress(t.encode("utf-8", "surrogatepass"), 1), na_action="ignore")
+
+
+def find_repeats(texts: DataFrame, packed: DataFrame, length: int) -> DataFrame:
+    """Ranges of string starts (``id``, ``first``, ``last``) whose strings occur elsewhere too.
+
+    ``texts`` has ``id`` and ``text``; ``packed`` has the same texts compressed.
+    """
+    anchor_length = max(1, length // 6)
 
     def zones_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                ids, columns = [], []
-                for id_, text in zip(batch["id"][at : at + 500], batch["text"][at : at + 500]):
-                    for zones in cut_zones(text.encode("utf-8", "surrogatepass"), length, anchor_length) if text else ():
-                        ids.append(np.full(len(zones[0]), id_))
-                        columns.append(zones)
-                if ids:
-                    anchor, zone, first, last = map(np.concatenate, zip(*columns))
-                    yield pd.DataFrame({"id": np.concatenate(ids), "anchor": anchor.view(np.int64), "zone": zone.view(np.int64), "first": first, "last": last})
-
-    zones = materialize(texts.mapInPandas(zones_of, _longs("id", "anchor", "zone", "first", "last")))
-    kinds = zones.groupBy("anchor", "zone").agg(F.count("*").alias("times"), F.min(F.struct("id", "first", "last")).alias("one"))
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("times").alias("times")).where("times > 1")
-    kinds = materialize(kinds.join(anchors.select("anchor", "kinds"), "anchor").select("anchor", "zone", "times", "kinds", "one.*"))
-    whole = zones.join(kinds.where("times > 1").select("anchor", "zone"), ["anchor", "zone"]).select("id", "first", "last")
-
-    def strings_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                found = [
+                    (id_, anchor, whole, first, last, place, first, 1)
+                    for id_, text in zip(batch["id"][at : at + 500], batch["text"][at : at + 500])
+                    for anchor, whole, first, last, place in cut_zones(text.encode("utf-8", "surrogatepass"), length, anchor_length)
+                ]
+                if found:
+                    yield _frame(found)
+
+    def zone_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for id_, text, places in zip(batch["id"], batch["text"], batch["places"]):
-                data = text.encode("utf-8", "surrogatepass")
-                starts, keys, times = [], [], []
-                for place in places:
-                    first, last = place["first"], place["last"]
-                    starts.append(np.arange(first, last + 1))
-                    keys.append(RollingHash(data[first : last + length]).of_length(length).view(np.int64))
-                    times.append(np.full(last - first + 1, 2 if place["often"] else 1))
-                yield pd.DataFrame({"id": id_, "start": np.concatenate(starts), "key": np.concatenate(keys), "times": np.concatenate(times)})
-
-    places = kinds.where("kinds > 1").groupBy("id").agg(F.collect_list(F.struct("first", "last", (F.col("times") > 1).alias("often"))).alias("places"))
-    strings = materialize(texts.join(places, "id").mapInPandas(strings_of, _longs("id", "start", "key", "times")))
-    repeated = strings.groupBy("key").agg(F.sum("times").alias("all")).where(F.col("all") > 1).select("key")
-    single = strings.where("times = 1").join(repeated, "key", "left_semi").select("id", F.col("start").alias("first"), F.col("start").alias("last"))
-    return whole.unionByName(single)
+            rows = []
+            for id_, text, zones in zip(batch["id"], batch["text"], batch["zones"]):
+                data = zlib.decompress(text)
+                rows += [(id_, z["zone"], z["anchor"], z["times"], data[z["zone"] : z["last"] + length]) for z in zones]
+            yield pd.DataFrame(rows, columns=["id", "zone", "anchor", "times", "data"])
+
+    def pieces_of(size: int):
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = []
+                for id_, zone, anchor, times, data, first, last in batch.itertuples(index=False):
+                    data = data[first - zone : last - zone + length]
+                    found.append((id_, *cut_blocks(data, first, anchor, length, size), anchor, zone, times))
+                if found:
+                    yield _frame(found)
+
+        return cut
+
+    whole_zones, edges = settle(texts.mapInPandas(zones_of, PIECES))
+    zones = edges.groupBy("id").agg(F.collect_list(F.struct("zone", "last", "anchor", "times")).alias("zones"))
+    held = materialize(packed.join(zones, "id").mapInPandas(zone_texts, "id long, zone long, anchor long, times long, data binary"))
+    every = held.select("id", "zone", "anchor", "times", "data", F.col("zone").alias("first"), (F.col("zone") + F.octet_length("data") - length).alias("last"))
+    whole_blocks, edges = settle(every.mapInPandas(pieces_of(BLOCK), PIECES))
+    open_blocks = edges.join(held.select("id", "zone", "data"), ["id", "zone"]).select("id", "zone", "anchor", "times", "data", "first", "last")
+    strings, _ = settle(open_blocks.mapInPandas(pieces_of(1), PIECES))
+    return whole_zones.unionByName(whole_blocks).unionByName(strings)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -124,17 +178,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     unique integers; rows with a null id are returned whole.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    ranges = find_repeats(texts.where("id is not null and octet_length(text) >= " + str(length)), length)
+    packed = texts.select("id", _squeezed("text").alias("text"))
+    long_enough = F.col("id").isNotNull() & (F.octet_length("text") >= length)
+    ranges = find_repeats(texts.where(long_enough), packed, length)
     ranges = ranges.groupBy("id").agg(F.collect_list("first").alias("starts"), F.collect_list("last").alias("lasts"))
 
-    @F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))
+    @F.pandas_udf(T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))
     def cut(texts: pd.Series, starts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
-        empty: list[int] = []
-        rows = [
-            remove_ranges((t or "").encode("utf-8", "surrogatepass"), empty if s is None else s, empty if e is None else e, length)
-            for t, s, e in zip(texts, starts, lasts)
-        ]
-        return pd.DataFrame(rows, columns=["kept", "n_spans"])
-
-    joined = texts.join(ranges, "id", "left").select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", "starts", "lasts").alias("c"))
-    return joined.select(F.col("id").alias(id_column), "n_bytes", "c.kept", "c.n_spans")
+        rows = []
+        for text, first, last in zip(texts, starts, lasts):
+            data = b"" if text is None else zlib.decompress(text)
+            rows.append((len(data), *(remove_ranges(data, first, last, length) if first is not None else (data, 0))))
+        return pd.DataFrame(rows, columns=["n_bytes", "kept", "n_spans"])
+
+    return packed.join(ranges, "id", "left").select(F.col("id").alias(id_column), cut("text", "starts", "lasts").alias("c")).select(id_column, "c.*")
