@@ -108,6 +108,7 @@ def _frame(pieces: list[tuple]) -> pd.DataFrame:
 
 def settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges whose whole text occurs more than once, and one piece of each text that shares only its core with another."""
+    pieces = materialize(pieces)
     shared = pieces.groupBy("core").agg(F.sum("times").alias("n")).where("n > 1").select("core")
     pieces = materialize(pieces.join(shared, "core", "left_semi").select(*PIECES.names))
     kinds = pieces.groupBy("core", "whole").agg(F.sum("times").alias("times"), F.min(F.struct("id", "first", "last", "anchor", "zone")).alias("one"))

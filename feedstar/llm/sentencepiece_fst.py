@@ -14,11 +14,13 @@ by side, which leaves one path.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Parts of a text that end before a mark, after Latin letters or at a line's end.
 WORDS = re.compile(f"\n|{MARK}+[^{LATIN}{MARK}\n]*[{LATIN}]*|[^{LATIN}{MARK}\n]+[{LATIN}]*|[{LATIN}]+")
+#: Texts whose pieces a worker holds at a time.
+SLICE = 500
 #: Encodings of words that one worker remembers, twice: the latest and those before.
 MEMORY = 200_000
 
@@ -268,19 +272,26 @@ def encode_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", t
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
-    @F.pandas_udf(T.StructType([T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]))
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = compiled_once(shared.value)
-        encoded, restored = [], []
-        for text in texts:
-            ids = None if text is None else compiled.encode(text)
-            encoded.append(None if ids is None else np.array(ids, np.int32))
-            restored.append(ids is None or compiled.decode(ids) == text)
-        return pd.DataFrame({"piece_ids": pd.Series(encoded, dtype="object"), "restored": pd.Series(restored, dtype="bool")})
-
-    return docs.select(F.col(id_column), encode(text_column).alias("_e")).select(
-        id_column, "_e.piece_ids", F.greatest(F.size("_e.piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "_e.restored"
-    )
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                values, offsets, missing, restored = array("i"), [0], [], []
+                for text in part.column(1).to_pylist():
+                    if text is not None:
+                        ids = compiled.encode(text)
+                        values.extend(ids)
+                    missing.append(text is None)
+                    restored.append(text is None or compiled.decode(ids) == text)
+                    offsets.append(len(values))
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(values, np.int32)), mask=pa.array(missing))
+                sizes = pa.array(np.diff(offsets), pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, sizes, pa.array(restored)], [id_column, "piece_ids", "n_pieces", "restored"])
+
+    chosen = docs.select(id_column, text_column)
+    added = [("piece_ids", T.ArrayType(T.IntegerType())), ("n_pieces", T.LongType()), ("restored", T.BooleanType())]
+    return chosen.mapInArrow(encode, T.StructType([chosen.schema[id_column], *[T.StructField(n, t) for n, t in added]]))
 
 
 def decode_documents(encoded: DataFrame, model: bytes, ids_column: str = "piece_ids", text_column: str = "text") -> DataFrame:
