@@ -18,7 +18,7 @@ _DATE_ONLY_LENGTH = len("2024-02-29")
 _OFFSET_LENGTH = len("+03:00")
 
 # A finite decimal number, optionally signed, with an optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # White space trimmed from counter text: space, tab, line feed, carriage return, form feed, vertical tab.
 _WHITE_SPACE = " \t\n\r\f\x0b"
 
@@ -51,14 +51,25 @@ def iso_instant(text: Column | str) -> Column:
 def lenient_counter(text: Column | str) -> Column:
     """Lenient whole-number parse: a finite decimal number truncated toward zero, else 0.
 
-    Plain numbers drop their fraction as text and are read exactly; numbers with
-    an exponent go through a wide decimal. Anything beyond 64 bits gives 0.
+    Numbers are truncated as text, so no digit is rounded: a plain one loses
+    what follows its point; one with an exponent first has its point moved.
+    Anything beyond 64 bits gives 0.
     """
     t = F.trim(_col(text), F.lit(_WHITE_SPACE))
-    integral = F.substring_index(t, ".", 1).try_cast("decimal(38,0)")
-    scientific = t.try_cast("decimal(38,18)")
-    number = F.when(t.contains("e") | t.contains("E"), scientific).otherwise(integral)
-    return F.coalesce(F.when(t.rlike(DECIMAL_PATTERN), number.try_cast("bigint")), F.lit(0).cast("bigint"))
+    plain = F.substring_index(t, ".", 1).try_cast("bigint")
+    number = F.when(t.rlike("[eE]"), _truncated_scientific(t)).otherwise(plain)
+    return F.coalesce(F.when(t.rlike(DECIMAL_PATTERN), number), F.lit(0).cast("bigint"))
+
+
+def _truncated_scientific(number: Column) -> Column:
+    """The whole part of a number such as -3.9e2, null beyond 64 bits."""
+    part = lambda group: F.regexp_extract(number, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", group)
+    digits = F.concat(part(2), part(3))
+    leading = F.ltrim(digits, F.lit("0"))
+    exponent = part(4).try_cast("int")
+    size = F.length(part(2)) + exponent.cast("bigint") - (F.length(digits) - F.length(leading))
+    whole = F.concat(part(1), F.rpad(leading, size.cast("int"), "0")).try_cast("bigint")
+    return F.when((leading == "") | (size <= 0), F.lit(0).cast("bigint")).when(size <= 19, whole)
 
 
 def is_uuid(c: Column | str) -> Column:
@@ -76,8 +87,9 @@ def normalized_id(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)
+    # Whole-number division, because a double cannot tell the last microsecond of a far-off day from the next day.
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def calendar_columns(d: Column | str, prefix: str = "") -> list[Column]:

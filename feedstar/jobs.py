@@ -9,11 +9,14 @@ under the session's checkpoint root; they return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.operators import checks, dimensions, facts, monitoring, reports, staging
+from feedstar.operators.reports import Selection
 from feedstar.plans.warehouse import (
     Warehouse,
     row_counts_frame,
@@ -163,10 +166,10 @@ def reject_invalid_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _written(wh, "rejects").select("_ingested_at", "_page", "_pos", "reason")
 
 
-def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the items of new landed pages to the raw store, and return the appended rows."""
+def ingest_pages(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Append the items of new landed pages to the raw store, stamped with the run's date (today by default); return them."""
     wh = _warehouse(spark, folder, "ingest-pages", snapshot_tables=("post_captures",))
-    wh.ingest_pages(read_input(spark, folder, "landed_pages"))
+    wh.ingest_pages(read_input(spark, folder, "landed_pages"), run_date)
     return _written(wh, "post_captures")
 
 
@@ -260,12 +263,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.foreign_key_violations(read_star(spark, folder))
 
 
-# Dashboard ---------------------------------------------------------------------
+# Dashboard: each report takes the reader's choice of statuses, types and authors. -
 
 
-def enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post with its date roles, author, status and type, under the default selection."""
-    return reports.enriched_posts(read_star(spark, folder))
+def enriched_posts(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """Each post with its date roles, author, status and type"""
+    return reports.enriched_posts(read_star(spark, folder), selection)
 
 
 def facet_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,49 +276,49 @@ def facet_options(spark: SparkSession, folder: str) -> DataFrame:
     return reports.facet_options(read_star(spark, folder))
 
 
-def posts_per_created_day(spark: SparkSession, folder: str) -> DataFrame:
+def posts_per_created_day(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Posts per creation date."""
-    return reports.posts_per_day(read_star(spark, folder), "created")
+    return reports.posts_per_day(read_star(spark, folder), "created", selection)
 
 
-def posts_per_published_day(spark: SparkSession, folder: str) -> DataFrame:
+def posts_per_published_day(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Posts per publication date."""
-    return reports.posts_per_day(read_star(spark, folder), "published")
+    return reports.posts_per_day(read_star(spark, folder), "published", selection)
 
 
-def posts_per_updated_day(spark: SparkSession, folder: str) -> DataFrame:
+def posts_per_updated_day(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Posts per last update date."""
-    return reports.posts_per_day(read_star(spark, folder), "updated")
+    return reports.posts_per_day(read_star(spark, folder), "updated", selection)
 
 
-def posts_per_author(spark: SparkSession, folder: str) -> DataFrame:
+def posts_per_author(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Posts per author name."""
-    return reports.posts_per_author(read_star(spark, folder))
+    return reports.posts_per_author(read_star(spark, folder), selection)
 
 
-def posts_per_status(spark: SparkSession, folder: str) -> DataFrame:
+def posts_per_status(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Posts per status."""
-    return reports.posts_per_status(read_star(spark, folder))
+    return reports.posts_per_status(read_star(spark, folder), selection)
 
 
-def posts_per_type(spark: SparkSession, folder: str) -> DataFrame:
+def posts_per_type(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Posts per type."""
-    return reports.posts_per_type(read_star(spark, folder))
+    return reports.posts_per_type(read_star(spark, folder), selection)
 
 
-def top_authors(spark: SparkSession, folder: str) -> DataFrame:
+def top_authors(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """The ten author names with the most posts."""
-    return reports.top_authors(read_star(spark, folder))
+    return reports.top_authors(read_star(spark, folder), selection)
 
 
-def status_share(spark: SparkSession, folder: str) -> DataFrame:
+def status_share(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Each status's share of the selected posts."""
-    return reports.status_share(read_star(spark, folder))
+    return reports.status_share(read_star(spark, folder), selection)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """All dashboard reports for the default selection in one result."""
-    return reports.dashboard_refresh(read_star(spark, folder))
+def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """All dashboard reports for one selection in one result."""
+    return reports.dashboard_refresh(read_star(spark, folder), selection)
 
 
 # Database ----------------------------------------------------------------------

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Render and cast timestamps in UTC; every timestamp in the feed is a UTC instant."""
+    """Render and cast timestamps in UTC; every timestamp in the feed is a UTC instant.
+
+    Also let JSON objects repeat a key, of which the last value counts: one such
+    item must not make its whole page unreadable.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

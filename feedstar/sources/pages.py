@@ -3,8 +3,8 @@
 A body is parsed into a VARIANT, which keeps each element's JSON type, so an
 object element, a string element that happens to hold JSON text, and a broken
 body are told apart without any Python code. The item text stored in the raw
-store comes from a second, plain parse of the body as an array of JSON texts,
-which keeps each object's fields in their original order.
+store is written from its variant, which keeps long decimals exact; an object's
+fields are then in the order of their names.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from feedstar.session import small_enough_to_broadcast, spread
 NOT_ARRAY = "not_array"
 NOT_OBJECT = "not_object"
 
+#: The JSON parser gives up on a string of more bytes, or on a number of more digits.
+MAX_TEXT_BYTES, MAX_NUMBER_DIGITS = 20_000_000, 1_000
+
 
 def distinct_pages(landed: DataFrame) -> DataFrame:
     """One row per page name; rows sharing a page name are copies of one landed file."""
@@ -26,10 +29,19 @@ def distinct_pages(landed: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """Each page with ``_elements``: its body's array elements as variants, or null when the body is no JSON array."""
-    elements = F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')")
-    texts = F.from_json("body", "array<string>")
-    return spread(pages, "page_name").select("page_name", "fetched_at", elements.alias("_elements"), texts.alias("_texts"))
+    """Each page with ``_elements``: its body's array elements as variants, or null when the body is no JSON array.
+
+    The body is parsed as the first of two elements. The mark behind it is only
+    found where the body ends with its array, so text after the array is
+    refused. A body that the parser may have given up on because of its size,
+    or of a number's, stops the job instead of passing for a broken page.
+    """
+    pages = spread(pages, "page_name").select("page_name", "fetched_at", "body", F.expr("try_parse_json(concat('[', body, ',\"end\"]'))").alias("_parsed"))
+    whole = F.expr("try_variant_get(_parsed, '$[1]', 'string') = 'end' and try_variant_get(_parsed, '$[2]', 'variant') is null")
+    too_large = (F.octet_length("body") > MAX_TEXT_BYTES) | F.col("body").rlike("[0-9]{%d}" % MAX_NUMBER_DIGITS)
+    failed = F.raise_error(F.concat(F.lit("page beyond the JSON parser's limits: "), "page_name")).cast("array<variant>")
+    elements = F.when(whole, F.expr("try_variant_get(_parsed, '$[0]', 'array<variant>')")).when(F.col("_parsed").isNull() & too_large, failed)
+    return pages.select("page_name", "fetched_at", elements.alias("_elements"))
 
 
 def _element_rows(parsed: DataFrame) -> DataFrame:
@@ -37,10 +49,10 @@ def _element_rows(parsed: DataFrame) -> DataFrame:
     exploded = parsed.select(
         F.col("page_name").alias("_page"),
         F.col("fetched_at").alias("_ingested_at"),
-        F.posexplode(F.arrays_zip(F.col("_elements").alias("v"), F.col("_texts").alias("t"))).alias("_pos", "_e"),
+        F.posexplode("_elements").alias("_pos", "_e"),
     )
-    is_object = F.expr("schema_of_variant(_e.v)").startswith("OBJECT")
-    return exploded.select("_page", "_ingested_at", "_pos", is_object.alias("_is_object"), F.col("_e.t").alias("doc"))
+    is_object = F.expr("schema_of_variant(_e)").startswith("OBJECT")
+    return exploded.select("_page", "_ingested_at", "_pos", is_object.alias("_is_object"), F.to_json("_e").alias("doc"))
 
 
 def parsed_elements(pages: DataFrame) -> DataFrame:

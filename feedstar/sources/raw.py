@@ -11,6 +11,7 @@ from feedstar.tables import ARRIVAL, DOC_FIELDS
 # Every needed field is read as text: a JSON string gives its decoded value, any
 # other JSON value its JSON text, and null or an absent key gives null.
 _TEXT_FIELDS_SCHEMA = ", ".join(f"`{name}` STRING" for name in DOC_FIELDS)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT_TEXT = r"^\s*\{"
 
 
@@ -22,7 +23,8 @@ def doc_fields(doc: Column | str = "doc") -> Column:
     query uses, so a query that needs two fields parses only those.
     """
     d = F.col(doc) if isinstance(doc, str) else doc
-    return F.when(d.rlike(_OBJECT_TEXT), F.from_json(d, _TEXT_FIELDS_SCHEMA))
+    whole = d.rlike(_OBJECT_TEXT) & F.rtrim(d, F.lit(" \t\r\n")).endswith("}")
+    return F.when(whole, F.from_json(d, _TEXT_FIELDS_SCHEMA, _STRICT_JSON))
 
 
 def raw_fields(raw: DataFrame) -> DataFrame:
