@@ -34,7 +34,7 @@ WORDS = re.compile(f"\n|{MARK}+[^{LATIN}{MARK}\n]*[{LATIN}]*|[^{LATIN}{MARK}\n]+
 #: Texts whose pieces a worker holds at a time.
 SLICE = 500
 #: Encodings of words that one worker remembers, twice: the latest and those before.
-MEMORY = 200_000
+MEMORY = 500_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
