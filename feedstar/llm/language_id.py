@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 UNKNOWN = "und"
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
-BATCH = 128
+BATCH = 64
 LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are not letters only separate words.
 TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -74,17 +74,24 @@ class LanguageModel:
         return names, scores
 
 
-def fit_ridge(rows: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
-    """Nyström kernel ridge regression on presence rows; landmarks are spread evenly over the rows."""
+def unpack_presence(bits: list[bytes]) -> np.ndarray:
+    """Presence rows, scaled as those of ``presence_matrix``, from packed bits."""
+    rows = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def fit_ridge(bits: list[bytes], labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
+    """Nyström kernel ridge regression on packed presence rows; landmarks are spread evenly over the rows."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((N_FEATURES, 0), np.float32), np.zeros(0, np.float32))
-    chosen = rows[np.unique(np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int))]
+    chosen = unpack_presence([bits[i] for i in np.unique(np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int))])
     among = (chosen @ chosen.T).astype(np.float64)
     values, vectors = np.linalg.eigh(among)
     kept = values > 1e-6 * values.max()
     to_space = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (rows @ chosen.T).astype(np.float64) @ to_space
+    kernel = np.concatenate([unpack_presence(bits[at : at + BATCH]) @ chosen.T for at in range(0, len(bits), BATCH)])
+    mapped = kernel.astype(np.float64) @ to_space
     targets = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     # Every language weighs the same, however many of the rows are its own.
     weight = 1 / (targets > 0).sum(axis=0)[np.argmax(targets, axis=1)]
@@ -126,7 +133,7 @@ def fit_languages(
     usable = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
     counts = usable.groupBy(F.col(language_column).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(max_rows).collect()
     if not counts:
-        return fit_ridge(np.zeros((0, N_FEATURES), np.float32), [], landmarks, ridge)
+        return fit_ridge([], [], landmarks, ridge)
     share = max(1, max_rows // len(counts))
     draw = F.pmod(F.xxhash64(F.col(id_column)), F.lit(1_000_000))
     chosen = F.lit(False)
@@ -135,8 +142,7 @@ def fit_languages(
         chosen = chosen | ((F.col(language_column) == row["lang"]) & (draw < bound))
     sample = usable.where(chosen).select(F.col(language_column).alias("lang"), F.xxhash64(id_column).alias("h"), _packed_features(text_column).alias("bits"))
     rows = sorted(sample.collect(), key=lambda r: (r["lang"], r["h"], r["bits"]))
-    bits = np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32)
-    return fit_ridge(bits / np.sqrt(np.maximum(bits.sum(axis=1, keepdims=True), 1)), [r["lang"] for r in rows], landmarks, ridge)
+    return fit_ridge([bytes(r["bits"]) for r in rows], [r["lang"] for r in rows], landmarks, ridge)
 
 
 def predictor(model: LanguageModel) -> Callable[[str], Column]:
