@@ -10,6 +10,7 @@ under the session's checkpoint root; they return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from feedstar.plans.warehouse import (
     strict_timestamp_violations as strict_timestamps_of,
 )
 from feedstar.session import scratch_folder, use_utc
+from feedstar.sources import catalog
 from feedstar.sources import pages as page_ops
 from feedstar.sources.database import export_star
 from feedstar.sources.raw import field_presence
@@ -241,6 +243,14 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return reports.posts_per_day(wh.star(), "created")
 
 
+def incremental_daily_load(spark: SparkSession, folder: str, cut: dt.date = dt.date(2024, 12, 20)) -> DataFrame:
+    """Bring the star up to date with the captures stored before ``cut``, then load only what landed since; returns the latter's facts."""
+    wh = _warehouse(spark, folder, "incremental-load")
+    wh.load_new(before=cut)
+    appended, _ = wh.load_new(read_input(spark, folder, "landed_pages"))
+    return appended
+
+
 def strict_load_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every input that makes a strict load fail before it writes a star table."""
     return strict_violations_of(
@@ -263,6 +273,28 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.foreign_key_violations(read_star(spark, folder))
 
 
+def repair_star_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the fact without doubled posts, missing authors and dangling keys, and return it."""
+    wh = _warehouse(spark, folder, "repair-facts")
+    wh.stage()
+    wh.repair_facts()
+    return wh.read("star_post")
+
+
+def compact_raw_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the raw store without copies and in few files per day, and return it."""
+    wh = _warehouse(spark, folder, "compact-raw", snapshot_tables=("post_captures",))
+    wh.compact_raw()
+    return wh.read("post_captures")
+
+
+def create_star_tables(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Make the star readable by table name in ``namespace`` (a new one by default); return its columns and row counts."""
+    namespace = namespace or f"feedstar_{uuid.uuid4().hex}"
+    catalog.create_star_tables(read_star(spark, folder), namespace, scratch_folder(spark, "star-tables"))
+    return catalog.describe_star_tables(spark, namespace)
+
+
 # Dashboard: each report takes the reader's choice of statuses, types and authors. -
 
 
@@ -321,6 +353,11 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = S
     return reports.dashboard_refresh(read_star(spark, folder), selection)
 
 
+def author_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new authors post again in each later month."""
+    return reports.author_retention(read_star(spark, folder))
+
+
 # Database ----------------------------------------------------------------------
 
 
@@ -347,6 +384,22 @@ def latest_post_counters(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.latest_post_counters(_valid(spark, folder))
 
 
+def load_post_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table of daily post snapshots and return it."""
+    wh = _warehouse(spark, folder, "post-snapshots", snapshot_tables=("post_captures",))
+    wh.stage()
+    wh.refresh_post_snapshots()
+    return wh.read("post_snapshots")
+
+
+def build_author_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table of every name each owner has carried and return it."""
+    wh = _warehouse(spark, folder, "author-history")
+    wh.stage()
+    wh.refresh_author_history()
+    return wh.read("author_history")
+
+
 def late_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw pages that reached the raw store days after they were captured."""
     return monitoring.late_landed_pages(read_input(spark, folder, "post_captures"))

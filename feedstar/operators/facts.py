@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.functions.coerce import normalized_id, utc_date
-from feedstar.operators.joins import absent_from
+from feedstar.operators.joins import absent_from_stored
 from feedstar.operators.reports import sized
-from feedstar.session import small_enough_to_broadcast
 from feedstar.tables import ARRIVAL
 
 
@@ -39,17 +38,8 @@ def first_capture_per_post(valid: DataFrame) -> DataFrame:
 
 
 def unseen_posts(captures: DataFrame, existing_fact: DataFrame) -> DataFrame:
-    """Captures of posts whose lower-case id is not yet in the fact.
-
-    A day's or micro-batch's ids are few next to the fact. When a count
-    confirms that, they are broadcast to pick their own rows out of the fact,
-    which is then scanned but not shuffled.
-    """
-    known = existing_fact.select(normalized_id("id").alias("id"))
-    ids = captures.select("id").distinct()
-    if small_enough_to_broadcast(ids)[0]:
-        known = known.join(F.broadcast(ids), "id", "left_semi")
-    return absent_from(captures, known, ["id"])
+    """Captures of posts whose lower-case id is not yet in the fact."""
+    return absent_from_stored(captures, existing_fact.select(normalized_id("id").alias("id")), "id")
 
 
 def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:

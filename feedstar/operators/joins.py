@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.session import small_enough_to_broadcast
+
 
 def absent_from(df: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` occur nowhere in ``known``; null keys count as absent.
@@ -18,3 +20,17 @@ def absent_from(df: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """
     marked = known.select(*keys, F.lit(True).alias("_known"))
     return df.join(marked, keys, "left").filter(F.col("_known").isNull()).drop("_known")
+
+
+def absent_from_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` a large stored table lacks.
+
+    A day's or micro-batch's keys are few next to the table. When a count
+    confirms that, they are broadcast to pick their own rows out of it, and the
+    table is scanned but not shuffled.
+    """
+    keys = rows.select(key).distinct()
+    known = stored.select(key)
+    if small_enough_to_broadcast(keys)[0]:
+        known = known.join(F.broadcast(keys), key, "left_semi")
+    return absent_from(rows, known, [key])

@@ -14,10 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.session import broadcast_small
+from feedstar.session import broadcast_small, materialize
 
 Star = dict  # table name -> DataFrame: star_post, star_date, star_author, star_status, star_type
 
@@ -215,51 +215,67 @@ def facet_options(star: Star) -> DataFrame:
     )
 
 
-def _selected_counts(star: Star, selection: Selection) -> DataFrame:
-    """Selected posts counted per (created, published and updated date key, status, type, author name).
+def _report_counts(star: Star, selection: Selection) -> DataFrame:
+    """Selected posts counted per (report, label), for all of the dashboard's reports in one pass over the fact.
 
-    Every dashboard report is a roll-up of these counts, so all of them read
-    one identical plan, and Spark shuffles the fact once and reuses that work.
+    Each post gives one line per report. Lines are counted per author key
+    first, map-side, so the author dimension meets one row per (report, label,
+    author) and not a prolific author's every post.
     """
-    keys = ["created_date_key", "published_date_key", "updated_date_key", "status", "type", "author_key"]
-    partial = _selected_posts(star, selection).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return partial.join(_selected_authors(star, selection), "author_key")
-
-
-def _roll_up(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sum("_n").cast("bigint").alias("post_count"))
+    posts = _selected_posts(star, selection)
+    for role in ("created", "published"):
+        day = F.date_format("date", "yyyy-MM-dd").alias(f"_{role}_day")
+        posts = posts.join(star["star_date"].select(F.col("date_key").alias(f"{role}_date_key"), day), f"{role}_date_key", "left")
+    labels = {
+        "created_day": F.col("_created_day"),
+        "published_day": F.col("_published_day"),
+        "status": F.col("status"),
+        "type": F.col("type"),
+        "top_authors": F.lit(""),
+    }
+    lines = F.array(*[F.struct(F.lit(report).alias("report"), label.alias("label")) for report, label in labels.items()])
+    per_author = (
+        posts.select("author_key", F.inline(F.filter(lines, lambda x: x["label"].isNotNull())))
+        .groupBy("report", "label", "author_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    named = per_author.join(_selected_authors(star, selection), "author_key")
+    label = F.when(F.col("report") == "top_authors", F.col("owner_username")).otherwise(F.col("label"))
+    return named.groupBy("report", label.alias("label")).agg(F.sum("_n").cast("bigint").alias("post_count"))
 
 
 def dashboard_refresh(star: Star, selection: Selection = Selection()) -> DataFrame:
     """Every dashboard report for one selection, as (report, label, post_count, share).
 
     The lines equal posts_per_day (created and published), top_authors,
-    status_share and posts_per_type. All five roll up the same per-key counts,
-    so the fact is deduplicated and counted once for the whole refresh.
+    status_share and posts_per_type. The counts behind them are written once to
+    the checkpoint folder, so the fact is read once for the whole refresh.
     """
-    star = sized(star)
-    counts = _selected_counts(star, selection)
+    counts = materialize(_report_counts(sized(star), selection))
     no_share = F.lit(None).cast("double").alias("share")
+    plain = counts.filter(F.col("report").isin("created_day", "published_day", "type")).select("*", no_share)
+    authors = counts.filter(F.col("report") == "top_authors").orderBy(F.col("post_count").desc(), F.col("label").asc()).limit(10)
+    shares = with_share(counts.filter(F.col("report") == "status"))
+    return plain.unionByName(authors.select("*", no_share)).unionByName(shares)
 
-    def per_day(role: str) -> DataFrame:
-        dates = star["star_date"].select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias("_date"))
-        per_key = _roll_up(counts, f"{role}_date_key").join(dates, f"{role}_date_key")
-        per_date = per_key.groupBy("_date").agg(F.sum("post_count").cast("bigint").alias("post_count"))
-        return per_date.select(
-            F.lit(f"{role}_day").alias("report"), F.date_format("_date", "yyyy-MM-dd").alias("label"), "post_count", no_share
-        )
 
-    authors = (
-        _roll_up(counts, "owner_username")
-        .orderBy(F.col("post_count").desc(), F.col("owner_username").asc())
-        .limit(10)
-        .select(F.lit("top_authors").alias("report"), F.col("owner_username").alias("label"), "post_count", no_share)
-    )
-    shares = with_share(_roll_up(counts, "status")).select(
-        F.lit("status").alias("report"), F.col("status").alias("label"), "post_count", "share"
-    )
-    types = _roll_up(counts, "type").select(F.lit("type").alias("report"), F.col("type").alias("label"), "post_count", no_share)
-    return per_day("created").unionByName(per_day("published")).unionByName(authors).unionByName(shares).unionByName(types)
+def author_retention(star: Star) -> DataFrame:
+    """Per month of first posts and later month: how many of its authors posted again, and their share.
+
+    Posts are reduced to distinct (author, month) pairs before the author
+    dimension is consulted, so an author costs one row per active month.
+    """
+    star = sized(star)
+    dates = star["star_date"].select(F.col("date_key").alias("created_date_key"), F.trunc("date", "month").alias("month"))
+    posts = distinct_posts(star["star_post"], "id", "author_key", "created_date_key")
+    active = posts.join(dates, "created_date_key").select("author_key", "month").distinct()
+    active = active.join(star["star_author"].select("author_key"), "author_key", "left_semi")
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("author_key")))
+    months = F.months_between("month", "cohort_month").cast("int")
+    counts = cohorts.groupBy("cohort_month", months.alias("months_since")).agg(F.count(F.lit(1)).alias("author_count"))
+    # Every author of a cohort posts in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("author_count"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("share", F.col("author_count") / size)
 
 
 def facts_with_values(fact: DataFrame, star: Star) -> DataFrame:

@@ -26,11 +26,14 @@ from feedstar import tables
 from feedstar.operators import dimensions as dims
 from feedstar.operators.checks import expected_field_counts
 from feedstar.operators.facts import new_fact_rows, post_summary
+from feedstar.operators.history import author_history, post_snapshots
+from feedstar.operators.joins import absent_from_stored
+from feedstar.operators.repair import repaired_facts
 from feedstar.operators.staging import reject_invalid_captures, stage_posts, timestamp_violations, valid_captures
 from feedstar.session import materialize, use_utc
 from feedstar.sources import pages as page_ops
-from feedstar.sources.raw import field_presence, scan_raw_documents
-from feedstar.sources.storage import append_table, make_folder, path_exists, read_table, replace_table
+from feedstar.sources.raw import compacted, day_marks, field_presence, scan_raw_documents
+from feedstar.sources.storage import append_table, current_path, make_folder, path_exists, read_table, replace_table, rewrite_table
 
 # Tables a snapshot folder may provide.
 SNAPSHOT_TABLES = ("post_captures", *tables.STAR_TABLES)
@@ -76,7 +79,7 @@ class Warehouse:
     # Storage -----------------------------------------------------------------
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return current_path(self.spark, f"{self.root}/{name}")
 
     def paths(self, name: str) -> list[str]:
         found = [self.path(name)]
@@ -113,6 +116,12 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> int:
         return replace_table(df, name, self.path(name))
 
+    def rewrite(self, name: str, df: DataFrame) -> int:
+        """Put ``df`` in the place of the whole table, snapshot rows included; the old files stay, unread."""
+        rows = rewrite_table(df, name, f"{self.root}/{name}")
+        self.snapshot_tables = tuple(t for t in self.snapshot_tables if t != name)
+        return rows
+
     # Steps -------------------------------------------------------------------
 
     def ingest_pages(self, landed: DataFrame, ingest_date: dt.date | None = None) -> dict[str, int]:
@@ -208,6 +217,22 @@ class Warehouse:
         """Replace the post summary with one row per post from its first valid capture."""
         return self.replace("post_summary", post_summary(self.valid_captures()))
 
+    def refresh_post_snapshots(self) -> int:
+        """Replace the daily snapshots; late captures thereby correct the days they belong to."""
+        return self.replace("post_snapshots", post_snapshots(self.valid_captures()))
+
+    def refresh_author_history(self) -> int:
+        """Replace the author dimension with history; the plain author dimension stays as it is."""
+        return self.replace("author_history", author_history(self.valid_captures(), self.read("star_author")))
+
+    def repair_facts(self) -> int:
+        """Rewrite the fact with one row per post and without keys that point nowhere."""
+        return self.rewrite("star_post", repaired_facts(self.star(), self.valid_captures()))
+
+    def compact_raw(self, rows_per_file: int = 1_000_000) -> int:
+        """Rewrite the raw store without copies, each ingest day in few files."""
+        return self.rewrite("post_captures", compacted(self.read("post_captures"), rows_per_file))
+
     # Whole loads -------------------------------------------------------------
 
     def strict_violations(self, landed: DataFrame | None = None) -> DataFrame:
@@ -234,6 +259,40 @@ class Warehouse:
         self.record_counts(counts)
         return facts, counts
 
+    def load_new(
+        self,
+        landed: DataFrame | None = None,
+        ingest_date: dt.date | None = None,
+        before: dt.date | None = None,
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """Load what landed since the last finished load; return the appended fact rows and the row count of every step.
+
+        Gives the same tables as :meth:`load`, but types only the ingest days
+        whose raw rows changed since a load last finished with them. A day is
+        marked as loaded at the very end, so whatever a stopped load left is
+        taken up again by the next one, and every step before appends only what
+        its table lacks. ``before`` leaves later ingest days to a later load.
+        """
+        self.create()
+        counts = dict.fromkeys(LOAD_STEPS, 0)
+        if landed is not None:
+            counts.update(self.ingest_pages(landed, ingest_date))
+        raw = self.read("post_captures")
+        if before is not None:
+            raw = raw.filter(F.col("ingest_date") < F.lit(before))
+        marks = day_marks(raw)
+        changed = materialize(marks.join(self.read("loaded_days"), marks.columns, "left_anti"))
+        # One value per calendar day; as literals they prune the raw store's day folders.
+        days = [row.ingest_date for row in changed.select("ingest_date").collect()]
+        staged = materialize(stage_posts(raw.filter(F.col("ingest_date").isin(days))))
+        new_captures = absent_from_stored(staged, self.read("staged_posts"), "capture_id")
+        counts["captures_staged"] = self.append("staged_posts", new_captures)
+        facts, star_counts = self.load_star(staged)
+        counts.update(star_counts)
+        self.append("loaded_days", changed)
+        self.record_counts(counts)
+        return facts, counts
+
     def record_counts(self, counts: dict[str, int]) -> None:
         load_id = uuid.uuid4().hex
         rows = [(load_id, step, int(counts.get(step, 0))) for step in LOAD_STEPS]

@@ -59,3 +59,24 @@ def field_presence(raw: DataFrame) -> DataFrame:
     keys = F.json_object_keys("doc")
     flags = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f) for f in DOC_FIELDS]
     return distinct_captures(spread(raw, "capture_id").select("capture_id", *flags))
+
+
+def compacted(raw: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:
+    """The raw rows once per capture_id, arranged so that each ingest day is written to few files.
+
+    A day gets one file per ``rows_per_file`` rows. Copies of a capture share a
+    file, so one shuffle both removes them and gathers each file's rows.
+    """
+    # One row per calendar day, small enough for every task.
+    files = raw.groupBy("ingest_date").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    numbered = raw.join(F.broadcast(files), "ingest_date", "left").withColumn(
+        "_file", F.pmod(F.xxhash64("capture_id"), F.coalesce("_files", F.lit(1)))
+    )
+    gathered = numbered.repartition("ingest_date", "_file")
+    return gathered.dropDuplicates(["ingest_date", "_file", "capture_id"]).select(*raw.columns)
+
+
+def day_marks(raw: DataFrame) -> DataFrame:
+    """Per ingest day, its number of rows and the sum of their id hashes: they change whenever the day's rows do."""
+    id_sum = F.sum(F.xxhash64("capture_id").cast("decimal(20,0)")).cast("decimal(38,0)")
+    return raw.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("row_count"), id_sum.alias("id_sum"))

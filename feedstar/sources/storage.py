@@ -6,6 +6,10 @@ their own and a failed append leaves no partial rows (Spark commits a job's
 files together). Tables are read with recursive file lookup, so the stacked
 sub-folders form one table. A table partitioned by a column keeps Spark's
 ``column=value`` folders instead, and appends into them.
+
+A table that cannot be computed again is never overwritten: a rewrite goes to a
+folder beside it, which readers use from the moment its last file is committed.
+The older files stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -40,6 +44,35 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jvm_path, True)
 
 
+_REWRITE = ".rewrite-"
+
+
+def _rewrites(spark: SparkSession, path: str) -> list[str]:
+    """The folders holding rewrites of the table at ``path``, complete or not, oldest first."""
+    table, fs = _fs_path(spark, path)
+    if not fs.exists(table.getParent()):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(table.getParent())]
+    return [f"{path.rsplit('/', 1)[0]}/{name}" for name in sorted(names) if name.startswith(table.getName() + _REWRITE)]
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the table's rows are now: its newest complete rewrite, or ``path`` if it has none."""
+    complete = [folder for folder in _rewrites(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]
+    return complete[-1] if complete else path
+
+
+def rewrite_table(df: DataFrame, name: str, path: str) -> int:
+    """Write ``df`` as the new content of the table at ``path``; return the rows written.
+
+    Readers find either all old or all new rows, also if the job stops halfway.
+    Appends that run at the same time would be missed, so none may.
+    """
+    earlier = _rewrites(df.sparkSession, path)
+    number = int(earlier[-1].rsplit("-", 1)[1]) + 1 if earlier else 1
+    return _observed_write(df, name, f"{path}{_REWRITE}{number:06d}", "errorifexists")
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], tables.schema(name))
 
@@ -71,7 +104,7 @@ def read_table(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
 def _observed_write(df: DataFrame, name: str, path: str, mode: str) -> int:
     observed = Observation(f"written_{name}_{uuid.uuid4().hex}")
     out = df.select(*tables.columns(name)).observe(observed, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     partitioning = tables.PARTITIONING.get(name)
     if partitioning:
         writer = writer.partitionBy(*partitioning)

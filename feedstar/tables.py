@@ -63,12 +63,18 @@ SCHEMAS: dict[str, str] = {
         "id STRING, slug STRING, title STRING, owner_username STRING, created_at TIMESTAMP, "
         "tabcoins INT, children_deep_count INT, _ingested_at TIMESTAMP"
     ),
+    "post_snapshots": (
+        "id STRING, snapshot_date DATE, status STRING, tabcoins INT, tabcoins_credit INT, tabcoins_debit INT, "
+        "children_count INT, capture_count BIGINT, tabcoins_change BIGINT"
+    ),
+    "author_history": "owner_id STRING, version INT, owner_username STRING, valid_from TIMESTAMP, valid_to TIMESTAMP",
     "load_counts": "load_id STRING, step STRING, row_count BIGINT",
+    "loaded_days": "ingest_date DATE, row_count BIGINT, id_sum DECIMAL(38,0)",
 }
 
 # Tables of the star schema and the raw store that a warehouse folder holds.
 STAR_TABLES = ("star_date", "star_author", "star_status", "star_type", "star_post")
-WAREHOUSE_TABLES = ("post_captures", "staged_posts", "rejects", *STAR_TABLES, "post_summary", "load_counts")
+WAREHOUSE_TABLES = ("post_captures", "staged_posts", "rejects", *STAR_TABLES, "post_summary", "post_snapshots", "author_history", "load_counts", "loaded_days")
 
 # Tables written partitioned, and by which columns.
 PARTITIONING: dict[str, tuple[str, ...]] = {"post_captures": ("ingest_date",)}
