@@ -3,7 +3,9 @@
 A notice and a text are aligned on the words that occur exactly once in each.
 The longest run of such anchors in the same order is kept, and the gaps between
 them are aligned the same way, where more words have become unique. The share
-of the notice's words that are matched is its coverage.
+of the notice's words that are matched is its coverage. Some phrases tell a
+licence from others that are worded alike (its name, version or terms); they
+are marked in the notice and must be matched without a gap.
 """
 
 from __future__ import annotations
@@ -11,28 +13,27 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedstar.llm.license_notices import known_notices
+
 MIN_COVERAGE = 0.8
-WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-
-#: Notices by SPDX licence id, as projects commonly print them.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-]
+#: The v of "v2" is a word of its own.
+WORD = re.compile(r"v(?=[0-9])|[^\W_]+(?:\.[^\W_]+)*")
+
+#: Spellings that count as the same word.
+SAME_WORDS = {"licence": "license", "1.0": "1", "2.0": "2", "3.0": "3", "4.0": "4"}
+
+
+def plain_words(text: str) -> list[str]:
+    """A notice's words in lower case, each in one spelling."""
+    return [SAME_WORDS.get(w, w) for w in WORD.findall(text.lower())]
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -85,60 +86,90 @@ def align(template: list[str], words: list[str]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+@dataclass
+class Notice:
+    """A notice's words, and the places (start, end) of its marks among them."""
+
+    name: str
+    words: list[str]
+    marks: list[tuple[int, int]]
+    needed: frozenset[str]
+
+
+def read_notice(name: str, text: str, marks: Sequence[str] = ()) -> Notice:
+    """Split a notice into words and find where its marks stand first."""
+    words, places = plain_words(text), []
+    for mark in map(plain_words, marks):
+        start = next((i for i in range(len(words)) if words[i : i + len(mark)] == mark), None)
+        if start is None:
+            raise ValueError(f"The notice of {name} does not hold its mark {' '.join(mark)!r}")
+        places.append((start, start + len(mark)))
+    return Notice(name, words, places, frozenset(w for a, b in places for w in words[a:b]))
+
+
 class NoticeScanner:
     """Looks for a fixed list of notices in texts."""
 
-    def __init__(self, notices: list[tuple[str, str]], min_coverage: float):
+    def __init__(self, notices: Sequence[tuple], min_coverage: float):
         self.min_coverage = min_coverage
-        self.notices = [(name, [w.lower() for w in WORD.findall(text)]) for name, text in notices]
-        self.vocabulary = {w for _, words in self.notices for w in words}
-        self.known = [(name, words, set(words)) for name, words in self.notices]
+        self.notices = [read_notice(*n) for n in notices]
+        vocabulary = {w for n in self.notices for w in n.words}
+        self.vocabulary = vocabulary | {spelling for spelling, word in SAME_WORDS.items() if word in vocabulary}
 
     def scan(self, text: str) -> list[tuple[int, int, str, float]]:
-        """Notices as (start, end, licence, coverage), in code points; of overlapping ones the best covered stays."""
+        """Notices as (start, end, licence, coverage), in code points; of overlapping ones that with most matched words stays."""
         lower = text.lower()
         if len(lower) != len(text):  # a few letters change length; their spans must not
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        present = self.vocabulary.intersection(WORD.findall(lower))
+        present = {SAME_WORDS.get(w, w) for w in self.vocabulary.intersection(WORD.findall(lower))}
         # No alignment can cover more than the words that the text has at all.
-        likely = [n for n in self.known if sum(w in present for w in n[1]) >= self.min_coverage * len(n[1])]
+        likely = [n for n in self.notices if n.needed <= present and sum(w in present for w in n.words) >= self.min_coverage * len(n.words)]
         if not likely:
             return []
-        tokens = [(m[0], *m.span()) for m in WORD.finditer(lower)]
+        tokens = [(SAME_WORDS.get(m[0], m[0]), *m.span()) for m in WORD.finditer(lower)]
         words = [w for w, _, _ in tokens]
         places: dict[str, list[int]] = {}
         for i, word in enumerate(words):
             if word in present:
                 places.setdefault(word, []).append(i)
         found = []
-        for name, template, _ in likely:
-            for low, high in self._regions(template, places, len(words)):
-                pairs = align(template, words[low:high])
-                if len(pairs) >= self.min_coverage * len(template):
+        for notice in likely:
+            size = len(notice.words)
+            for low, high in self._regions(notice, places, words):
+                pairs = align(notice.words, words[low:high])
+                if len(pairs) >= self.min_coverage * size and self._holds_marks(notice, pairs):
                     first, last = low + pairs[0][1], low + pairs[-1][1]
-                    if last - first < 2 * len(template):
-                        found.append((len(pairs) / len(template), len(pairs), tokens[first][1], tokens[last][2], name))
+                    if last - first < 2 * size:
+                        found.append((len(pairs), len(pairs) / size, tokens[first][1], tokens[last][2], notice.name))
         kept: list[tuple[int, int, str, float]] = []
-        for coverage, _, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
+        for _, coverage, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
             if all(end <= s or e <= start for s, e, _, _ in kept):
                 kept.append((start, end, name, coverage))
         return sorted(kept)
 
-    def _regions(self, template: list[str], places: dict[str, list[int]], n_words: int) -> set[tuple[int, int]]:
-        """Stretches of the text around its rarest words of the template, where the notice would have to lie.
+    @staticmethod
+    def _holds_marks(notice: Notice, pairs: list[tuple[int, int]]) -> bool:
+        """Whether every mark is matched word by word, with nothing in between."""
+        matched = dict(pairs)
+        return all(start in matched and all(matched.get(i) == matched[start] + i - start for i in range(start, end)) for start, end in notice.marks)
 
-        A match may lack some words of the template, so one word more than can
-        be missing is looked at; one of them is in every sufficient match.
+    def _regions(self, notice: Notice, places: dict[str, list[int]], words: list[str]) -> set[tuple[int, int]]:
+        """Stretches of the text where the notice would have to lie.
+
+        They lie around the rarest of its marks. Without marks, a match may lack
+        some words of the notice, so one word more than can be missing is looked
+        at, the rarest first; one of them is in every sufficient match.
         """
-        spare = len(template) - int(-(-self.min_coverage * len(template) // 1)) + 1
-        rarest = sorted({w: i for i, w in enumerate(template)}.items(), key=lambda x: (len(places.get(x[0], ())), x[1]))[: spare]
+        template = notice.words
+        if notice.marks:
+            found = [[(a, at) for at in places[template[a]] if words[at : at + b - a] == template[a:b]] for a, b in notice.marks]
+            around = min(found, key=len) if all(found) else []
+        else:
+            spare = len(template) - int(-(-self.min_coverage * len(template) // 1)) + 1
+            rarest = sorted({w: i for i, w in enumerate(template)}.items(), key=lambda x: (len(places.get(x[0], ())), x[1]))[:spare]
+            around = [(i, at) for word, _ in rarest for i in (j for j, w in enumerate(template) if w == word) for at in places.get(word, ())]
         slack = 1 + len(template) // 5
-        return {
-            (max(0, at - i - slack), min(n_words, at - i + len(template) + slack))
-            for word, _ in rarest
-            for i in (j for j, w in enumerate(template) if w == word)
-            for at in places.get(word, ())
-        }
+        return {(max(0, at - i - slack), min(len(words), at - i + len(template) + slack)) for i, at in around}
 
 
 _FOUND = T.ArrayType(
@@ -150,7 +181,7 @@ _FOUND = T.ArrayType(
 
 def scan_licenses(
     docs: DataFrame,
-    notices: list[tuple[str, str]] | None = None,
+    notices: Sequence[tuple] | None = None,
     min_coverage: float = MIN_COVERAGE,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -159,9 +190,10 @@ def scan_licenses(
 
     Spans are in code points, the end exclusive. Case and punctuation do not
     matter. A notice may be printed several times and is reported each time. A
-    null or empty text has no notices; other columns are left out.
+    null or empty text has no notices; other columns are left out. ``notices``
+    are tuples of a licence id, a text and, if need be, a list of its marks.
     """
-    scanner = NoticeScanner(NOTICES if notices is None else notices, min_coverage)
+    scanner = NoticeScanner(known_notices() if notices is None else notices, min_coverage)
 
     @F.pandas_udf(_FOUND)
     def scan(texts: pd.Series) -> pd.Series:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedstar.llm import html_text, language_id, licenses, pii, quality_rules, sentencepiece_fst
+from feedstar.llm import html_text, language_id, license_notices, licenses, pii, quality_rules, sentencepiece_fst
 
 ODD = "doc_id long, text string, kind string, _m string"
 
@@ -86,6 +86,38 @@ def test_license_notices(spark):
     assert [len(r.notices) for r in licenses.scan_licenses(odd_rows(spark, "the under license")).collect()] == [0] * 4
 
 
+@pytest.mark.parametrize(
+    ("text", "license_id"),
+    [
+        ("Released under the BSD License.", "LicenseRef-BSD"),
+        ("Released under the 3-Clause BSD License.", "BSD-3-Clause"),
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", "CC-BY-NC-SA-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("Licensed under the Apache License v2", "Apache-2.0"),
+        (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+            "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+            "GPL-3.0",
+        ),
+    ],
+)
+def test_licenses_worded_alike_are_told_apart(text, license_id):
+    scanner = licenses.NoticeScanner(license_notices.known_notices(), licenses.MIN_COVERAGE)
+    assert [n[2] for n in scanner.scan(f"Some words before. {text} Some words after.")] == [license_id]
+
+
+def test_full_license_texts_are_found_whole():
+    notices = license_notices.known_notices()
+    scanner = licenses.NoticeScanner(notices, licenses.MIN_COVERAGE)
+    for license_id, text, _ in notices[-1 - len(license_notices.TEXT_MARKS) :]:
+        ((start, end, found, coverage),) = scanner.scan(f"Some words before. {text} Some words after.")
+        assert (found, coverage) == (license_id, 1) and end - start > 0.98 * len(text.strip())
+
+
 def test_alignment_is_a_common_subsequence():
     a, b = "x a b c d a y".split(), "a b q c c d z a y".split()
     pairs = licenses.align(a, b)
