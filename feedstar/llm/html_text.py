@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 3
-#: On a page that marks no article, stretches of text this many times smaller than the largest are not part of it.
+#: Text within an article or main element counts this many times.
+ARTICLE_WEIGHT = 2
+#: Stretches of text this many times smaller than the largest are not part of the article.
 MINOR_SHARE = 5
 
 #: Elements whose content is no text of the page.
@@ -138,10 +140,17 @@ def split_lines(page: str) -> list[Line]:
 
 
 def weigh_lines(lines: list[Line]) -> np.ndarray:
-    """Text lengths, nil for boilerplate, for text outside an article where the page marks one, and for lines of links."""
-    marked = any(line.in_main and not line.boilerplate for line in lines)
-    counts = lambda x: not x.boilerplate and (x.in_main if marked else 2 * x.link_chars <= len(x.text))
-    return np.array([len(x.text) if counts(x) else 0 for x in lines], np.int64)
+    """Text lengths, nil for boilerplate and for lines of links, and more within an article element."""
+    counts = lambda x: not x.boilerplate and 2 * x.link_chars <= len(x.text)
+    return np.array([len(x.text) * (ARTICLE_WEIGHT if x.in_main else 1) if counts(x) else 0 for x in lines], np.int64)
+
+
+def find_stretches(weights: np.ndarray) -> list[tuple[int, int]]:
+    """First and last weighted line of each stretch between a surge and the next dive."""
+    sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those that follow it
+    live = np.concatenate([[False], sums > 0, [False]])
+    held = [a + np.flatnonzero(weights[a:b]) for a, b in zip(np.flatnonzero(live[1:] & ~live[:-1]), np.flatnonzero(~live[1:] & live[:-1]))]
+    return [(int(h[0]), int(h[-1])) for h in held]
 
 
 def main_text(page: str | None) -> str:
@@ -150,17 +159,16 @@ def main_text(page: str | None) -> str:
     weights = weigh_lines(lines)
     if not weights.any():
         return ""
-    sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those that follow it
-    live = np.concatenate([[False], sums > 0, [False]])
-    surges, dives = np.flatnonzero(live[1:] & ~live[:-1]), np.flatnonzero(~live[1:] & live[:-1])
-    masses = np.array([weights[a:b].sum() for a, b in zip(surges, dives)])
-    marked = any(line.in_main and not line.boilerplate for line in lines)
-    kept: list[int] = []
-    for surge, dive, mass in zip(surges, dives, masses):
-        if marked or MINOR_SHARE * mass >= masses.max():
-            held = surge + np.flatnonzero(weights[surge:dive])
-            kept += [i for i in range(held[0], held[-1] + 1) if weights[i] or not (marked or lines[i].boilerplate)]
-    return " ".join(lines[i].text for i in kept)
+    stretches = find_stretches(weights)
+    masses = [weights[a : b + 1].sum() for a, b in stretches]
+    kept = [i for (a, b), mass in zip(stretches, masses) if MINOR_SHARE * mass >= max(masses) for i in range(a, b + 1) if not lines[i].boilerplate]
+    return " ".join(lines[i].text for i in without_teasers(lines, weights, kept))
+
+
+def without_teasers(lines: list[Line], weights: np.ndarray, kept: list[int]) -> list[int]:
+    """The kept lines, less article elements that are lighter than the text around them: those are teasers of other pages."""
+    marked = sum(weights[i] for i in kept if lines[i].in_main)
+    return [i for i in kept if not lines[i].in_main] if 2 * marked < sum(weights[i] for i in kept) else kept
 
 
 @F.pandas_udf(T.StringType())

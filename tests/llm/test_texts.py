@@ -75,6 +75,14 @@ def test_main_text_without_boilerplate(spark):
     assert [r.out for r in got] == ["Head One & two. Short. Last", "A long enough first line. End.", "Head One & two. Short. Last", "", ""]
 
 
+LONG = "A long sentence of the article that goes on for quite a while, as such sentences do."
+
+
+def test_a_body_outside_article_elements_beats_teasers():
+    page = f"<div><h1>Head</h1><p>{LONG}</p></div><div><article><h2>T</h2><p>Teaser.</p></article><article><p>Other.</p></article></div>"
+    assert html_text.main_text(page) == f"Head {LONG}"
+
+
 def test_license_notices(spark):
     text = "Intro. Released under\nthe MIT License. More text. Released under the MIT License! Licensed under the Apache Licence, Version 2.0."
     (row,) = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
