@@ -1,10 +1,11 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 A page is stripped to lines of text, one for each block of its markup. A line
-weighs as much as the text it holds, except that menus, notices, adverts and
-the like weigh nothing. Sums over a sliding window of lines then rise where the
-article begins (the surge) and fall to nothing where it ends (the dive); the
-text between the two is kept, short lines included.
+weighs as much as the text it holds, lines of links nothing; menus, notices,
+adverts and the like are left out beforehand. Sums over a sliding window of
+lines then rise where the article begins (the surge) and fall to nothing where
+it ends (the dive). Lists of links may part an article, so stretches in the same
+element belong together; all text from the first surge to the last dive is kept.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from pyspark.sql import types as T
 WINDOW = 3
 #: Text within an article or main element counts this many times.
 ARTICLE_WEIGHT = 2
-#: Stretches of text this many times smaller than the largest are not part of the article.
-MINOR_SHARE = 5
 
 #: Elements whose content is no text of the page.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|head|textarea|select|math|canvas|audio|video)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -57,6 +56,7 @@ class Line:
     boilerplate: bool
     in_main: bool
     link_chars: int
+    path: tuple[int, ...]  # the numbers of the elements around it, the outermost first
 
 
 def names_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
@@ -89,19 +89,22 @@ def split_lines(page: str) -> list[Line]:
     parts: list[str] = []
     link_chars = 0
     stack: list[tuple[str, bool, bool]] = []  # tag, boilerplate from here on, within an article from here on
+    path: list[int] = []  # a number for each element of the stack
+    opened = 0
     boilerplate = in_main = False
     links = 0
 
     def end_line() -> None:
         nonlocal link_chars
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append(Line(text, boilerplate, in_main, link_chars))
+            lines.append(Line(text, boilerplate, in_main, link_chars, tuple(path)))
         parts.clear()
         link_chars = 0
 
     def restore() -> None:
         nonlocal boilerplate, in_main
         boilerplate, in_main = stack[-1][1:] if stack else (False, False)
+        del path[len(stack) :]
 
     at = 0
     for m in TAG.finditer(page):
@@ -134,14 +137,16 @@ def split_lines(page: str) -> list[Line]:
             hides = names_boilerplate(tag, attributes, in_main)
         boilerplate, in_main = boilerplate or hides, in_main or tag in MAIN_TAGS
         stack.append((tag, boilerplate, in_main))
+        opened += 1
+        path.append(opened)
     parts.append(page[at:])
     end_line()
     return lines
 
 
 def weigh_lines(lines: list[Line]) -> np.ndarray:
-    """Text lengths, nil for boilerplate and for lines of links, and more within an article element."""
-    counts = lambda x: not x.boilerplate and 2 * x.link_chars <= len(x.text)
+    """Text lengths, nil for lines of links, and more within an article element."""
+    counts = lambda x: 2 * x.link_chars <= len(x.text)
     return np.array([len(x.text) * (ARTICLE_WEIGHT if x.in_main else 1) if counts(x) else 0 for x in lines], np.int64)
 
 
@@ -155,16 +160,23 @@ def find_stretches(weights: np.ndarray) -> list[tuple[int, int]]:
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by single spaces; empty if there is none."""
-    lines = split_lines(page) if page else []
+    lines = [line for line in split_lines(page) if not line.boilerplate] if page else []
     weights = weigh_lines(lines)
     if not weights.any():
         return ""
     stretches = find_stretches(weights)
-    masses = [weights[a : b + 1].sum() for a, b in stretches]
-    kept = [i for (a, b), mass in zip(stretches, masses) if MINOR_SHARE * mass >= max(masses) for i in range(a, b + 1) if not lines[i].boilerplate]
+    first, last = max(stretches, key=lambda s: weights[s[0] : s[1] + 1].sum())
+    around = container(lines[first], lines[last])
+    joined = [(a, b) for a, b in stretches if a == first or any(lines[i].path[: len(around)] == around for i in (a, b))]
+    kept = list(range(joined[0][0], joined[-1][1] + 1))
     return " ".join(lines[i].text for i in without_teasers(lines, weights, kept))
 
 
+def container(first: Line, last: Line) -> tuple[int, ...]:
+    """The path of the element that holds an article, of which the lines from first to last are the main part."""
+    return tuple(a for a, b in zip(first.path[:-1], last.path[:-1]) if a == b)
+
+
 def without_teasers(lines: list[Line], weights: np.ndarray, kept: list[int]) -> list[int]:
     """The kept lines, less article elements that are lighter than the text around them: those are teasers of other pages."""
     marked = sum(weights[i] for i in kept if lines[i].in_main)

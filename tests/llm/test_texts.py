@@ -83,6 +83,12 @@ def test_a_body_outside_article_elements_beats_teasers():
     assert html_text.main_text(page) == f"Head {LONG}"
 
 
+@pytest.mark.parametrize("between", ["<ul class=share><li>a<li>b<li>c</ul>", "<div class=ad><p>x<p>y<p>z</div>"])
+def test_boilerplate_parts_no_article(between):
+    page = f"<div><h1>Head</h1>{between}{f'<p>{LONG}</p>' * 4}{between}<p>Last.</p></div>"
+    assert html_text.main_text(page) == " ".join(["Head", *[LONG] * 4, "Last."])
+
+
 def test_license_notices(spark):
     text = "Intro. Released under\nthe MIT License. More text. Released under the MIT License! Licensed under the Apache Licence, Version 2.0."
     (row,) = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
