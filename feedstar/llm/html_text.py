@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,12 @@ WINDOW = 3
 ARTICLE_WEIGHT = 2
 
 #: Elements whose content is no text of the page.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|head|textarea|select|math|canvas|audio|video)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
+HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"""|<(?:svg|math)(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?/>"""
+    r"|<(title|noscript|template|svg|object|select|math|canvas|audio|video)(?=[\s/>]).*?</\2\s*>",
+    re.S | re.I,
+)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|aria-hidden|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -34,7 +40,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: A start tag of the key ends an open element of the values.
 ENDS_ITEM = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog button".split())
 MAIN_TAGS = frozenset(("article", "main"))
 #: Words in a class, id or role that name something other than the article.
 BOILERPLATE_WORDS = frozenset(
@@ -57,13 +63,14 @@ class Line:
     in_main: bool
     link_chars: int
     path: tuple[int, ...]  # the numbers of the elements around it, the outermost first
+    form: int  # the number of the form around it, or 0
 
 
 def names_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
     """Whether an element holds a menu, notice, advert, comment section or the like."""
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_main):
         return True
-    if tag in ("html", "body") or not attributes:
+    if tag in ("html", "head", "body") or not attributes:
         return False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
@@ -90,21 +97,22 @@ def split_lines(page: str) -> list[Line]:
     link_chars = 0
     stack: list[tuple[str, bool, bool]] = []  # tag, boilerplate from here on, within an article from here on
     path: list[int] = []  # a number for each element of the stack
-    opened = 0
+    opened = form = 0
     boilerplate = in_main = False
     links = 0
 
     def end_line() -> None:
         nonlocal link_chars
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append(Line(text, boilerplate, in_main, link_chars, tuple(path)))
+            lines.append(Line(text, boilerplate, in_main, link_chars, tuple(path), form))
         parts.clear()
         link_chars = 0
 
     def restore() -> None:
-        nonlocal boilerplate, in_main
+        nonlocal boilerplate, in_main, form
         boilerplate, in_main = stack[-1][1:] if stack else (False, False)
         del path[len(stack) :]
+        form = form if form in path else 0
 
     at = 0
     for m in TAG.finditer(page):
@@ -139,11 +147,24 @@ def split_lines(page: str) -> list[Line]:
         stack.append((tag, boilerplate, in_main))
         opened += 1
         path.append(opened)
+        form = form or (opened if tag == "form" else 0)
     parts.append(page[at:])
     end_line()
+    hide_forms(lines)
     return lines
 
 
+def hide_forms(lines: list[Line]) -> None:
+    """Make forms boilerplate, but for one that holds half of the page's text or more: it wraps the article."""
+    sizes = Counter()
+    for line in lines:
+        if not line.boilerplate:
+            sizes[line.form] += len(line.text)
+    total = sizes.total()
+    for line in lines:
+        line.boilerplate |= line.form > 0 and 2 * sizes[line.form] < total
+
+
 def weigh_lines(lines: list[Line]) -> np.ndarray:
     """Text lengths, nil for lines of links, and more within an article element."""
     counts = lambda x: 2 * x.link_chars <= len(x.text)

@@ -89,6 +89,19 @@ def test_boilerplate_parts_no_article(between):
     assert html_text.main_text(page) == " ".join(["Head", *[LONG] * 4, "Last."])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>{}</p></body></html>",
+        "<body><svg class='x'/><p>{}</p><svg><text>no</text></svg></body>",
+        "<body><form id=page><nav>Menu</nav><p>{}</p></form></body>",
+        "<body><p>{}</p><form><p>Your name</p></form></body>",
+    ],
+)
+def test_open_empty_and_wrapping_elements_hide_no_article(page):
+    assert html_text.main_text(page.format(LONG)) == LONG
+
+
 def test_license_notices(spark):
     text = "Intro. Released under\nthe MIT License. More text. Released under the MIT License! Licensed under the Apache Licence, Version 2.0."
     (row,) = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
