@@ -37,7 +37,21 @@ DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
-TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|de|fr|es|uk|eu"
+#: Common generic top-level domains and those of all countries.
+TOP_DOMAINS = "|".join((
+    "com org net edu gov mil int info biz name pro mobi aero coop museum jobs travel tel asia cat app dev cloud "
+    "online site store shop blog tech xyz club email news media agency studio design digital network systems "
+    "software website wiki "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca "
+    "cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr "
+    "ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm "
+    "jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq "
+    "mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa "
+    "re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn "
+    "to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"
+).split())
+#: Country codes that, with a capital after a full stop, begin a sentence ("at home.It was").
+SENTENCE_STARTS = "Am|As|At|Be|By|Do|In|Is|It|La|Me|My|No|So|To|Us"
 
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _AT = r"[ ]?[\[({<][ ]?(?:at|@)[ ]?[\])}>][ ]?"
@@ -45,7 +59,7 @@ _DOT = r"[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?"
 #: An address whose "at" and "dots" are plain words; a known top-level domain keeps prose ("at the red dot") apart.
 WORDED_ADDRESS = re.compile(
     rf"(?<![A-Za-z0-9])[A-Za-z0-9_%+-]+(?:(?:\.| dot )[A-Za-z0-9_%+-]+)*(?P<at> at |{_AT}|@)"
-    rf"[A-Za-z0-9-]+(?:(?:\.| dot |{_DOT})[A-Za-z0-9-]+)*(?: dot |{_DOT}|\.)(?:{TOP_DOMAINS})(?![A-Za-z0-9])",
+    rf"[A-Za-z0-9-]+(?:(?:\.| dot |{_DOT})[A-Za-z0-9-]+)*(?: dot |{_DOT}|\.(?!(?-i:{SENTENCE_STARTS})\b))(?:{TOP_DOMAINS})(?![A-Za-z0-9])",
     re.IGNORECASE,
 )
 WORDED_PART = re.compile(rf"(?P<at> at |{_AT})|(?P<dot> dot |{_DOT})", re.IGNORECASE)
@@ -57,7 +71,13 @@ SPELLED_NUMBER = re.compile(
 )
 SPELLED_PART = re.compile(rf"(?P<plus>plus[ ]?)|(?P<digit>{_DIGIT_WORD})|(?P<dot>[ ]dot[ ])|(?P<gap>[ ]dash[ ]|[ ,-]+)", re.IGNORECASE)
 BRACKET_HINT = re.compile(r"[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]", re.IGNORECASE)
-DIGIT_WORD_HINT = re.compile(rf"(?:{_DIGIT_WORD})[ ,.-]{{1,2}}(?:dot |dash )?(?:{_DIGIT_WORD})", re.IGNORECASE)
+#: In every spelled number, a digit word stands next to a digit or digit word, or "dot", "dash" or "plus" next to a figure.
+SPELLED_HINT = re.compile(
+    rf"(?:{_DIGIT_WORD})(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_DIGIT_WORD}|[0-9])"
+    rf"|[0-9](?:(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_DIGIT_WORD})|[ ](?:dot|dash)[ ][0-9])|plus[ ]?[0-9]",
+    re.IGNORECASE,
+)
+LETTER = re.compile("[A-Za-z]")
 #: Everything past the Latin letters, bar general punctuation such as dashes and quotes.
 FOREIGN = re.compile("[Ͱ-῿⁰-\U0010ffff]")
 
@@ -155,9 +175,11 @@ def normalise(text: str) -> Transduced | None:
         for m in WORDED_ADDRESS.finditer(made.text):
             edits += [(*p.span(), "@" if p["at"] else ".") for p in WORDED_PART.finditer(made.text, *m.span())]
         made.rewrite(edits)
-    if DIGIT_WORD_HINT.search(made.text):
+    if SPELLED_HINT.search(made.text):
         edits = []
         for m in SPELLED_NUMBER.finditer(made.text):
+            if not LETTER.search(m[0]):  # figures alone are no disguise
+                continue
             for p in SPELLED_PART.finditer(made.text, *m.span()):
                 new = "+" if p["plus"] else "." if p["dot"] else DIGIT_WORDS[p[0].lower()] if p["digit"] else "-"
                 edits.append((*p.span(), new))

@@ -47,6 +47,12 @@ def test_repeated_words_equal_a_plain_count():
         ("write to jo at mail dot example dot com", [(9, 39, "email")]),
         ("we looked at the red dot on it at home", []),
         ("plus four four two zero seven nine four six zero", [(0, 48, "phone")]),
+        ("host 192 dot 168 dot 10 dot 25", [(5, 30, "ip")]),
+        ("+44 dash 20 dash 7946 dash 0958", [(0, 31, "phone")]),
+        ("plus 44 20 seven 946 0958", [(0, 25, "phone")]),
+        ("write to jo at mail dot nl", [(9, 26, "email")]),
+        ("write to jo at mail dot it, or not", [(9, 26, "email")]),
+        ("we stayed at home.It was late", []),
         ("ｊｏ＠ｍａｉｌ．ｃｏｍ", [(0, 11, "email")]),
         ("", []),
     ],
