@@ -1,8 +1,8 @@
-"""Join helpers that keep pre-aggregation in front of a shuffle."""
+"""Join helpers that keep pre-aggregation in front of a shuffle and frequent keys out of a single task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.session import small_enough_to_broadcast
@@ -34,3 +34,41 @@ def absent_from_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFram
     if small_enough_to_broadcast(keys)[0]:
         known = known.join(F.broadcast(keys), key, "left_semi")
     return absent_from(rows, known, [key])
+
+
+#: A key with more rows than this is frequent; the lookup rows of so many frequent keys at most are broadcast.
+FREQUENT_ROWS, MAX_FREQUENT_KEYS = 1_000_000, 1_000
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: list[str],
+    counted: DataFrame | None = None,
+    frequent_rows: int = FREQUENT_ROWS,
+    may_broadcast: Column | None = None,
+) -> DataFrame:
+    """Left join to a large table that holds each key once, with no task bound to one frequent key.
+
+    The most frequent keys are counted, and only their lookup rows are
+    broadcast. Rows that are then answered, and rows with a null key, which
+    have no answer, take part in the shuffle under a hash of ``spread_by``
+    instead of their key, so they are dealt evenly. ``spread_by`` should tell
+    the rows apart. ``counted`` may name a cheaper table with the same keys to
+    count them in. Where lookup rows can be large, ``may_broadcast`` tells
+    which are small enough.
+    """
+    values = [c for c in lookup.columns if c not in keys]
+    counts = (rows if counted is None else counted).dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    frequent = counts.where(F.col("_rows") > frequent_rows).orderBy(F.desc("_rows"), *keys).limit(MAX_FREQUENT_KEYS).select(*keys)
+    small = lookup if may_broadcast is None else lookup.where(may_broadcast)
+    near = small.join(F.broadcast(frequent), keys, "left_semi").select(*keys, F.lit(True).alias("_answered"), *[F.col(v).alias(f"_near_{v}") for v in values])
+    settled = F.col("_answered").isNotNull()
+    for key in keys:
+        settled = settled | F.col(key).isNull()
+    lane = F.xxhash64(*keys)
+    answered = rows.join(F.broadcast(near), keys, "left").withColumn("_lane", F.when(settled, F.xxhash64(*spread_by)).otherwise(lane))
+    far = lookup.select(*keys, lane.alias("_lane"), *[F.col(v).alias(f"_far_{v}") for v in values])
+    joined = answered.join(far, [*keys, "_lane"], "left")
+    return joined.select(*rows.columns, *[F.when(F.col("_answered"), F.col(f"_near_{v}")).otherwise(F.col(f"_far_{v}")).alias(v) for v in values])
