@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstar.llm import bit_sliced, html_text, language_id, licenses, near_duplicates, packing, pii, quality_rules, repeated_text, sentencepiece_fst
+from feedstar.llm import bit_sliced, html_text, language_id, licenses, near_duplicates, packing, pii, quality_rules, repeated_text, sentencepiece_fst, warc_archive
+from feedstar.session import scratch_folder
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,3 +92,10 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 400 that occur elsewhere too, as counts and a digest."""
     kept = repeated_text.remove_repeats(read_documents(spark, sf_dir), length=400)
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every web page as a WARC record, payloads once, and describe the records as read back from the archive."""
+    folder = scratch_folder(spark, "warc-archive")
+    warc_archive.store_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
+    return warc_archive.restore_records(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
