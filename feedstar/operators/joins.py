@@ -37,7 +37,12 @@ def absent_from_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFram
 
 
 #: A key with more rows than this is frequent; the lookup rows of so many frequent keys at most are broadcast.
-FREQUENT_ROWS, MAX_FREQUENT_KEYS = 1_000_000, 1_000
+FREQUENT_ROWS, MAX_FREQUENT_KEYS = 100_000, 1_000
+
+
+def most_frequent(counts: DataFrame, keys: list[str], rows: str, frequent_rows: int = FREQUENT_ROWS) -> DataFrame:
+    """The most frequent keys of a table that counts each key's rows in column ``rows``."""
+    return counts.where(F.col(rows) > frequent_rows).orderBy(F.desc(rows), *keys).limit(MAX_FREQUENT_KEYS).select(*keys)
 
 
 def join_lookup(
@@ -45,7 +50,7 @@ def join_lookup(
     lookup: DataFrame,
     keys: list[str],
     spread_by: list[str],
-    counted: DataFrame | None = None,
+    frequent: DataFrame | None = None,
     frequent_rows: int = FREQUENT_ROWS,
     may_broadcast: Column | None = None,
 ) -> DataFrame:
@@ -55,13 +60,14 @@ def join_lookup(
     broadcast. Rows that are then answered, and rows with a null key, which
     have no answer, take part in the shuffle under a hash of ``spread_by``
     instead of their key, so they are dealt evenly. ``spread_by`` should tell
-    the rows apart. ``counted`` may name a cheaper table with the same keys to
-    count them in. Where lookup rows can be large, ``may_broadcast`` tells
-    which are small enough.
+    the rows apart. ``frequent`` may give the frequent keys where they are
+    known already, at most ``MAX_FREQUENT_KEYS``. Where lookup rows can be
+    large, ``may_broadcast`` tells which are small enough.
     """
     values = [c for c in lookup.columns if c not in keys]
-    counts = (rows if counted is None else counted).dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    frequent = counts.where(F.col("_rows") > frequent_rows).orderBy(F.desc("_rows"), *keys).limit(MAX_FREQUENT_KEYS).select(*keys)
+    if frequent is None:
+        counts = rows.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        frequent = most_frequent(counts, keys, "_rows", frequent_rows)
     small = lookup if may_broadcast is None else lookup.where(may_broadcast)
     near = small.join(F.broadcast(frequent), keys, "left_semi").select(*keys, F.lit(True).alias("_answered"), *[F.col(v).alias(f"_near_{v}") for v in values])
     settled = F.col("_answered").isNotNull()
