@@ -35,12 +35,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of any stretch of a byte string, from one pass over it."""
+    """Hashes of any stretch of a byte string, or of an array of hashed words, from one pass over it."""
 
-    def __init__(self, data: bytes):
-        values = np.frombuffer(data, np.uint8)
+    def __init__(self, data: bytes | np.ndarray):
+        units = np.frombuffer(data, np.uint8) if isinstance(data, bytes) else data
+        values = _BYTE[units] if units.dtype == np.uint8 else units
         self.total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(_BYTE[values] * _powers(_BASE, len(values)), out=self.total[1:])
+        np.cumsum(values * _powers(_BASE, len(values)), out=self.total[1:])
         self.shift = _powers(_INVERSE, len(values) + 1)
 
     def of_length(self, length: int) -> np.ndarray:
@@ -53,11 +54,16 @@ class RollingHash:
         return mix(mix(plain + (ends - starts).astype(np.uint64)) + np.asarray(salt, np.uint64))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit number for each word, a run without ASCII white space; the case of A to Z does not matter."""
-    data = text.encode("utf-8", "surrogatepass").lower() + b" "
-    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(data, np.uint8)], prepend=True))
-    return RollingHash(data).between(edges[0::2], edges[1::2])
+def word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word, a run without ASCII white space."""
+    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(data + b" ", np.uint8)], prepend=True))
+    return edges[0::2], edges[1::2]
+
+
+def word_hashes(text: str | bytes) -> np.ndarray:
+    """A 64-bit number for each word; the case of A to Z does not matter."""
+    data = (text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text).lower()
+    return RollingHash(data).between(*word_edges(data))
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:

@@ -49,20 +49,33 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.group_near_duplicates(docs.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("length", [30, 64])
+def plain_removal(units, length):
+    """For each list of units, which of them lie in a string of that length that starts elsewhere too."""
+    counts = Counter(tuple(u[i : i + length]) for u in units for i in range(len(u) - length + 1))
+    return [{i + k for i in range(len(u) - length + 1) if counts[tuple(u[i : i + length])] > 1 for k in range(length)} for u in units]
+
+
+@pytest.mark.parametrize("length", [30, 64, 400])
 def test_repeated_strings_equal_a_plain_count(spark, length):
-    texts = [*made_up_texts(2), "ab" * 100, "é" * 70, "x" * (length + 1)]
+    texts = [*made_up_texts(2), "ab" * 100, "é" * 270, "x" * (length + 1)]
     data = [(t or "").encode() for t in texts]
-    counts = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
-    kept = []
-    for d in data:
-        gone = {i + k for i in range(len(d) - length + 1) if counts[d[i : i + length]] > 1 for k in range(length)}
-        kept.append(bytes(b for i, b in enumerate(d) if i not in gone))
+    kept = [bytes(b for i, b in enumerate(d) if i not in gone) for d, gone in zip(data, plain_removal(data, length))]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
     got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in repeated_text.remove_repeats(docs, length).collect()}
     assert [got[i] for i in range(len(texts))] == [(len(d), k) for d, k in zip(data, kept)]
 
 
+@pytest.mark.parametrize("frequent_rows", [2, 100_000])
+def test_repeated_words_equal_a_plain_count(spark, monkeypatch, frequent_rows):
+    monkeypatch.setattr(repeated_text.most_frequent, "__defaults__", (frequent_rows,))
+    texts = [*made_up_texts(3), "one " * 90, " é\n" * 50 + "end", " lead " + "a b\t" * 9]
+    words = [(t or "").lower().split() for t in texts]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: bytes(r.kept).decode().lower().split() for r in repeated_text.remove_repeats(docs, 20, by_word=True).collect()}
+    assert [got[i] for i in range(len(texts))] == [[w for i, w in enumerate(ws) if i not in gone] for ws, gone in zip(words, plain_removal(words, 20))]
+    assert repeated_text.remove_repeats(docs.where("false"), 20, by_word=True).count() == 0
+
+
 def test_search_equals_sorted_products(spark):
     rng = random.Random(3)
     vectors = {i: [rng.randint(-9, 9) / 16 for _ in range(6)] for i in range(80)}
