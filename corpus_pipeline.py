@@ -52,10 +52,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut byte strings of 400 that occur more than once out of the texts; characters cut in two go as a whole."""
-    left = repeated_text.remove_repeats(docs.where("doc_id is not null"), length=400).where("n_spans > 0")
-    valid = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = docs.join(left.select("doc_id", valid.alias("_kept")), "doc_id", "left")
+    """Cut strings of 50 words that occur more than once out of the texts, every copy of them."""
+    left = repeated_text.remove_repeats(docs.where("doc_id is not null"), length=50, by_word=True).where("n_spans > 0")
+    changed = docs.join(left.select("doc_id", F.col("kept").cast("string").alias("_kept")), "doc_id", "left")
     return _with_text(changed.withColumn("text", F.coalesce("_kept", "text")), docs.columns)
 
 
