@@ -11,7 +11,6 @@ per language, and texts are scored by one matrix product per batch.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ UNKNOWN = "und"
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
 BATCH = 64
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are not letters only separate words.
 TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Odd multipliers that spread an n-gram's bytes over the feature range, one for each place.
@@ -65,7 +63,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1; ``und`` and 0 for a null text or one without a letter."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         for at in range(0, len(known), BATCH):
             part = known[at : at + BATCH]
             values = presence_matrix([texts[i] for i in part]) @ self.weights + self.bias

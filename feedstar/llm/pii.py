@@ -24,7 +24,8 @@ EMAIL, IP, CARD, PHONE = range(4)
 Span = tuple[int, int, int]
 
 EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP_PATTERN = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: Starting only where digits start, and never giving digits back, keeps long runs of digits cheap.
+IP_PATTERN = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD_PATTERN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE_PATTERN = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
@@ -56,30 +57,35 @@ SENTENCE_STARTS = "Am|As|At|Be|By|Do|In|Is|It|La|Me|My|No|So|To|Us"
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _AT = r"[ ]?[\[({<][ ]?(?:at|@)[ ]?[\])}>][ ]?"
 _DOT = r"[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?"
-#: An address whose "at" and "dots" are plain words; a known top-level domain keeps prose ("at the red dot") apart.
-WORDED_ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9])[A-Za-z0-9_%+-]+(?:(?:\.| dot )[A-Za-z0-9_%+-]+)*(?P<at> at |{_AT}|@)"
-    rf"[A-Za-z0-9-]+(?:(?:\.| dot |{_DOT})[A-Za-z0-9-]+)*(?: dot |{_DOT}|\.(?!(?-i:{SENTENCE_STARTS})\b))(?:{TOP_DOMAINS})(?![A-Za-z0-9])",
+#: An address whose "at" and "dots" are plain words, from its "at" on; a known top-level domain keeps prose ("at the red dot") apart.
+WORDED_DOMAIN = re.compile(
+    rf"(?: at |{_AT}|@)[A-Za-z0-9-]+(?:(?:\.| dot |{_DOT})[A-Za-z0-9-]+)*(?: dot |{_DOT}|\.(?!(?-i:{SENTENCE_STARTS})\b))(?:{TOP_DOMAINS})(?![A-Za-z0-9])",
     re.IGNORECASE,
 )
+#: What stands before it, written backwards, so that long texts are read once.
+WORDED_NAME_REVERSED = re.compile(r"[A-Za-z0-9_%+-]+(?:(?:\.| tod )[A-Za-z0-9_%+-]+)*", re.IGNORECASE)
 WORDED_PART = re.compile(rf"(?P<at> at |{_AT})|(?P<dot> dot |{_DOT})", re.IGNORECASE)
 BRACKETED = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
+REPEATS = {"double": 2, "triple": 3}
+_SPELLED = rf"(?:(?:{'|'.join(REPEATS)})[ ])?(?:{_DIGIT_WORD})"
 #: Four or more digits in a row of which some are spelled, with "dot", "dash" and a leading "plus" between them.
 SPELLED_NUMBER = re.compile(
-    rf"(?<![A-Za-z0-9])(?:plus[ ]?|\+)?(?:{_DIGIT_WORD}|[0-9]+)(?:(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_DIGIT_WORD}|[0-9]+)){{3,}}(?![A-Za-z0-9])",
+    rf"(?<![A-Za-z0-9])(?:plus[ ]?|\+)?(?:{_SPELLED}|[0-9]++)(?:(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_SPELLED}|[0-9]++)){{3,}}(?![A-Za-z0-9])",
     re.IGNORECASE,
 )
-SPELLED_PART = re.compile(rf"(?P<plus>plus[ ]?)|(?P<digit>{_DIGIT_WORD})|(?P<dot>[ ]dot[ ])|(?P<gap>[ ]dash[ ]|[ ,-]+)", re.IGNORECASE)
+SPELLED_PART = re.compile(rf"(?P<plus>plus[ ]?)|(?:(?P<repeat>{'|'.join(REPEATS)})[ ])?(?P<digit>{_DIGIT_WORD})|(?P<dot>[ ]dot[ ])|(?P<gap>[ ]dash[ ]|[ ,-]+)", re.IGNORECASE)
 BRACKET_HINT = re.compile(r"[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]", re.IGNORECASE)
 #: In every spelled number, a digit word stands next to a digit or digit word, or "dot", "dash" or "plus" next to a figure.
 SPELLED_HINT = re.compile(
-    rf"(?:{_DIGIT_WORD})(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_DIGIT_WORD}|[0-9])"
+    rf"(?:{_DIGIT_WORD})(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_SPELLED}|[0-9])"
     rf"|[0-9](?:(?:[ ,.-]{{1,2}}|[ ](?:dot|dash)[ ])(?:{_DIGIT_WORD})|[ ](?:dot|dash)[ ][0-9])|plus[ ]?[0-9]",
     re.IGNORECASE,
 )
 LETTER = re.compile("[A-Za-z]")
-#: Everything past the Latin letters, bar general punctuation such as dashes and quotes.
-FOREIGN = re.compile("[Ͱ-῿⁰-\U0010ffff]")
+#: Characters that are not seen, put into an identifier to break it.
+UNSEEN = frozenset("\u00ad\u200b\u200c\u200d\u2060\ufeff")
+#: These, and everything past the Latin letters bar general punctuation such as dashes and quotes.
+FOREIGN = re.compile("[\u00ad\u200b-\u200d\u2060Ͱ-῿⁰-\U0010ffff]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -152,9 +158,11 @@ class Transduced:
 
 
 def _plain_character(char: str) -> str:
-    """The ASCII character that a look-alike, full-width or foreign digit stands for, else itself."""
+    """The ASCII character that a look-alike, full-width or foreign digit stands for, nothing for an unseen one, else itself."""
     if char in LOOK_ALIKES:
         return LOOK_ALIKES[char]
+    if char in UNSEEN:
+        return ""
     value = unicodedata.decimal(char, None)
     if value is not None:
         return str(value)
@@ -162,6 +170,16 @@ def _plain_character(char: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() else char
 
 
+def worded_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses written in words: each is looked up from its "at", backwards for the name."""
+    backwards, end = text[::-1], 0
+    for domain in WORDED_DOMAIN.finditer(text):
+        name = WORDED_NAME_REVERSED.match(backwards, len(text) - domain.start(), len(text) - end)
+        if name:
+            end = domain.end()
+            yield len(text) - name.end(), end
+
+
 def normalise(text: str) -> Transduced | None:
     """The text with disguises undone, or null if it holds nothing that looks like one."""
     made = Transduced(text)
@@ -172,8 +190,8 @@ def normalise(text: str) -> Transduced | None:
         made.rewrite([(*m.span(), "@" if m["at"] else ".") for m in BRACKETED.finditer(made.text)])
     if " dot " in lower or (" at " in lower and re.search(rf"\.(?:{TOP_DOMAINS})(?![a-z0-9])", lower)):
         edits = []
-        for m in WORDED_ADDRESS.finditer(made.text):
-            edits += [(*p.span(), "@" if p["at"] else ".") for p in WORDED_PART.finditer(made.text, *m.span())]
+        for span in worded_addresses(made.text):
+            edits += [(*p.span(), "@" if p["at"] else ".") for p in WORDED_PART.finditer(made.text, *span)]
         made.rewrite(edits)
     if SPELLED_HINT.search(made.text):
         edits = []
@@ -181,7 +199,8 @@ def normalise(text: str) -> Transduced | None:
             if not LETTER.search(m[0]):  # figures alone are no disguise
                 continue
             for p in SPELLED_PART.finditer(made.text, *m.span()):
-                new = "+" if p["plus"] else "." if p["dot"] else DIGIT_WORDS[p[0].lower()] if p["digit"] else "-"
+                digits = p["digit"] and DIGIT_WORDS[p["digit"].lower()] * REPEATS.get((p["repeat"] or "").lower(), 1)
+                new = "+" if p["plus"] else "." if p["dot"] else digits or "-"
                 edits.append((*p.span(), new))
         made.rewrite(edits)
     return None if made.text is text else made
@@ -192,10 +211,13 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     made = normalise(text)
     if made is None:
         return []
+    known = bytearray(len(text))
+    for start, end, _ in plain:
+        known[start:end] = b"\1" * (end - start)
     found = []
     for start, end, kind in find_plain(made.text):
         start, end = made.source(start, end)
-        if not any(start < e and s < end for s, e, _ in plain):
+        if 1 not in known[start:end]:
             found.append((start, end, kind))
     return found
 

@@ -1,6 +1,7 @@
 """Operators that look at one text at a time, on small rows made up for the tests."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,9 @@ def test_repeated_words_equal_a_plain_count():
         ("write to jo at mail dot it, or not", [(9, 26, "email")]),
         ("we stayed at home.It was late", []),
         ("ｊｏ＠ｍａｉｌ．ｃｏｍ", [(0, 11, "email")]),
+        ("jo@ma\u200bil.com", [(0, 12, "email")]),
+        ("plus double four two zero seven nine four six zero", [(0, 50, "phone")]),
+        ("ask a at b at home dot com", [(9, 26, "email")]),
         ("", []),
     ],
 )
@@ -62,6 +66,14 @@ def test_personal_data_spans(text, spans):
     assert [(s, e, pii.KINDS[k]) for s, e, k in pii.find_all(text)[1]] == spans
 
 
+@pytest.mark.parametrize("pattern", ["a dot ", "1", "1.", "a@b.cd ", "@", "+1 ", "one ", "a at b dot ", "one dot "])
+def test_personal_data_in_very_long_texts(pattern):
+    text = pattern * (300_000 // len(pattern)) + " x@y.zz"
+    started = time.monotonic()
+    assert pii.find_all(text)[0][-1] == (len(text) - 6, len(text), pii.EMAIL)
+    assert time.monotonic() - started < 10  # about a second; work that grows with the square would take minutes
+
+
 def test_personal_data_over_odd_rows(spark):
     rows = odd_rows(spark, "a x@y.zz b")
     found = pii.find_personal_data(rows).select("doc_id", pii.describe_spans("found").alias("s")).collect()
@@ -164,7 +176,7 @@ def test_languages_on_held_out_texts(spark):
     model = language_id.fit_languages(docs.where("doc_id < 40"), max_rows=40)
     tested = docs.where("doc_id >= 40").select("lang", language_id.predictor(model)("text").alias("p"))
     assert tested.where("lang != p.lang_pred or p.score < 0.5").count() == 0
-    assert model.predict([None, "", "12 !?"])[0] == ["und"] * 3
+    assert model.predict([None, "", "12 !?", "½ ² Ⅷ"])[0] == ["und"] * 4
     assert language_id.fit_languages(docs.where("false")).predict(["text"])[0] == ["und"]
 
 
