@@ -25,14 +25,12 @@ WINDOW = 3
 #: Text within an article or main element counts this many times.
 ARTICLE_WEIGHT = 2
 
-#: Elements whose content is no text of the page.
-HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"""|<(?:svg|math)(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?/>"""
-    r"|<(title|noscript|template|svg|object|select|math|canvas|audio|video)(?=[\s/>]).*?</\2\s*>",
-    re.S | re.I,
-)
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
+#: Elements whose content is no text of the page; without an end tag, the first four go on to the page's end and others are empty.
+TO_THE_END = frozenset("script style iframe textarea".split())
+HIDDEN = re.compile(r"<!--|<(script|style|iframe|textarea|title|noscript|template|svg|object|select|math|canvas|audio|video)(?=[\s/>])", re.I)
+#: A quote only counts behind an equals sign, as in browsers; a stray one cannot swallow the page.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
+TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?/][^>]*>")
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|aria-hidden|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +49,13 @@ BOILERPLATE_WORDS = frozenset(
 )
 #: Layout words after which the next word does not name the element itself, as in "with-sidebar".
 LAYOUT_WORDS = frozenset(("with", "has", "no", "without"))
+#: Words that leave the meaning of one of the above as it is, as in "site-footer"; others change it, as in "share-price".
+PLAIN_WORDS = frozenset(
+    "area article articles bar block blog body bottom box button buttons col column container desktop entry fixed form global group "
+    "inline inner item items js layout left link links list main mobile module outer page panel popular post posts primary reader row "
+    "secondary section site sticky stories story text the top right user wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
@@ -64,9 +69,48 @@ class Line:
     link_chars: int
     path: tuple[int, ...]  # the numbers of the elements around it, the outermost first
     form: int  # the number of the form around it, or 0
-
-
-def names_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
+    tag: str  # the innermost element around it
+
+
+def names_other_content(token: str, in_main: bool) -> bool:
+    """Whether a class, id or role names a menu, notice, advert or the like, and says nothing else."""
+    found, before = False, ""
+    for word in map(str.lower, WORD.findall(token)):
+        if word in BOILERPLATE_WORDS or (word == "header" and not in_main):
+            if before in LAYOUT_WORDS:
+                return False
+            found = True
+        elif len(word) > 2 and word not in PLAIN_WORDS and word not in LAYOUT_WORDS and not word.isdigit():
+            return False
+        before = word
+    return found
+
+
+def without_hidden(page: str) -> str:
+    """The page without comments, scripts and other elements whose content is no text."""
+    out, at, unclosed, tags_end = [], 0, set(), page.rfind(">") + 1
+    while opening := HIDDEN.search(page, at):
+        tag = (opening[1] or "").lower()
+        out.append(page[at : opening.start()])
+        start_tag = TAG.match(page, opening.start(), tags_end) if tag else None
+        if tag in unclosed:
+            end = None
+        elif not tag:
+            end = re.compile("-->").search(page, opening.end())
+        elif start_tag and start_tag[0].endswith("/>") and tag in ("svg", "math"):
+            end = start_tag
+        else:
+            end = re.compile(rf"</{tag}\s*>", re.I).search(page, opening.end())
+        if end is None and (not tag or tag in TO_THE_END):
+            return "".join(out)
+        if end is None:
+            unclosed.add(tag)
+        out.append(" ")
+        at = end.end() if end else start_tag.end() if start_tag else opening.end()
+    return "".join([*out, page[at:]])
+
+
+def names_boilerplate(tag: str, attributes: str, in_main: bool, by_name: bool) -> bool:
     """Whether an element holds a menu, notice, advert, comment section or the like."""
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_main):
         return True
@@ -80,18 +124,18 @@ def names_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
             if "display:none" in value.replace(" ", "").lower():
                 return True
             continue
-        before = ""
-        for word in WORD.findall(value):
-            word = word.lower()
-            if (word in BOILERPLATE_WORDS or (word == "header" and not in_main)) and before not in LAYOUT_WORDS:
-                return True
-            before = word
+        if by_name and any(names_other_content(token, in_main) for token in value.split()):
+            return True
     return False
 
 
-def split_lines(page: str) -> list[Line]:
-    """The page's text in blocks, white space collapsed and character references decoded."""
-    page = HIDDEN.sub(" ", page)
+def split_lines(page: str, by_name: bool = True) -> list[Line]:
+    """The page's text in blocks, white space collapsed and character references decoded.
+
+    Unless ``by_name``, only elements and attributes with a fixed meaning mark
+    boilerplate, not the words that classes and ids are made of.
+    """
+    page = without_hidden(page)
     lines: list[Line] = []
     parts: list[str] = []
     link_chars = 0
@@ -100,11 +144,12 @@ def split_lines(page: str) -> list[Line]:
     opened = form = 0
     boilerplate = in_main = False
     links = 0
+    open_tags: Counter[str] = Counter()
 
     def end_line() -> None:
         nonlocal link_chars
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append(Line(text, boilerplate, in_main, link_chars, tuple(path), form))
+            lines.append(Line(text, boilerplate, in_main, link_chars, tuple(path), form, stack[-1][0] if stack else ""))
         parts.clear()
         link_chars = 0
 
@@ -115,7 +160,7 @@ def split_lines(page: str) -> list[Line]:
         form = form if form in path else 0
 
     at = 0
-    for m in TAG.finditer(page):
+    for m in TAG.finditer(page, 0, page.rfind(">") + 1):
         if m.start() > at:
             parts.append(page[at : m.start()])
             link_chars += links and len(parts[-1].strip())
@@ -126,25 +171,28 @@ def split_lines(page: str) -> list[Line]:
         tag = tag.lower()
         if tag == "a":
             links = not closing
-        hides = tag not in VOID and not closing and names_boilerplate(tag, attributes, in_main)
-        if tag in INLINE and not hides and not any(t == tag for t, _, _ in stack):
+        hides = tag not in VOID and not closing and names_boilerplate(tag, attributes, in_main, by_name)
+        if tag in INLINE and not hides and not open_tags[tag]:
             continue
         end_line()
         if tag in VOID:
             continue
         if closing:
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if open_tags[tag]:
+                ended = ""
+                while ended != tag:
+                    ended = stack.pop()[0]
+                    open_tags[ended] -= 1
                 restore()
             continue
         ended = ENDS_ITEM.get(tag) or ({"p"} if tag in ENDS_PARAGRAPH else ())
         if stack and stack[-1][0] in ended:
-            stack.pop()
+            open_tags[stack.pop()[0]] -= 1
             restore()
-            hides = names_boilerplate(tag, attributes, in_main)
+            hides = names_boilerplate(tag, attributes, in_main, by_name)
         boilerplate, in_main = boilerplate or hides, in_main or tag in MAIN_TAGS
         stack.append((tag, boilerplate, in_main))
+        open_tags[tag] += 1
         opened += 1
         path.append(opened)
         form = form or (opened if tag == "form" else 0)
@@ -180,8 +228,17 @@ def find_stretches(weights: np.ndarray) -> list[tuple[int, int]]:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page, its blocks joined by single spaces; empty if there is none."""
-    lines = [line for line in split_lines(page) if not line.boilerplate] if page else []
+    """The article of a page, its blocks joined by single spaces; empty if there is none.
+
+    If all text lies in elements whose names speak against it, names are not
+    heeded.
+    """
+    return choose_text(split_lines(page)) or choose_text(split_lines(page, by_name=False)) if page else ""
+
+
+def choose_text(lines: list[Line]) -> str:
+    """The text from the article's first surge to its last dive."""
+    lines = [line for line in lines if not line.boilerplate]
     weights = weigh_lines(lines)
     if not weights.any():
         return ""
@@ -189,8 +246,17 @@ def main_text(page: str | None) -> str:
     first, last = max(stretches, key=lambda s: weights[s[0] : s[1] + 1].sum())
     around = container(lines[first], lines[last])
     joined = [(a, b) for a, b in stretches if a == first or any(lines[i].path[: len(around)] == around for i in (a, b))]
-    kept = list(range(joined[0][0], joined[-1][1] + 1))
-    return " ".join(lines[i].text for i in without_teasers(lines, weights, kept))
+    first, last = with_linked_edges(lines, joined[0][0], joined[-1][1], around)
+    return " ".join(lines[i].text for i in without_teasers(lines, weights, list(range(first, last + 1))))
+
+
+def with_linked_edges(lines: list[Line], first: int, last: int, around: tuple[int, ...]) -> tuple[int, int]:
+    """The range with a headline before it and paragraphs behind it that are links as a whole, and so weigh nothing."""
+    while first and lines[first - 1].tag in HEADINGS and lines[first - 1].path[: len(around) - 1] == around[:-1]:
+        first -= 1
+    while last + 1 < len(lines) and lines[last + 1].tag == "p" and lines[last + 1].path[: len(around)] == around:
+        last += 1
+    return first, last
 
 
 def container(first: Line, last: Line) -> tuple[int, ...]:

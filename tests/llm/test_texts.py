@@ -120,6 +120,29 @@ def test_open_empty_and_wrapping_elements_hide_no_article(page):
     assert html_text.main_text(page.format(LONG)) == LONG
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='post comments-open'><p>{}</p></div>", "{}"),
+        ("<div id=widget-content><p>{}</p></div>", "{}"),
+        ("<div class=widget><p>{}</p></div>", "{}"),
+        ("<div><p>{}</p><p class=share-price>Up.</p><p id=search-engines>Found.</p></div>", "{} Up. Found."),
+        ("<div><h1><a href=x>Head</a></h1><p>{}</p><p><a href=y>Read on</a></p></div>", "Head {} Read on"),
+        ("<h1><a href=x>Head</a></h1><div><p>{}</p><p>{}</p></div><ul><li><a>More</a></ul>", "Head {} {}"),
+        ("<div><p>{}</p></div><div class=site-footer>Us</div><div id='post-comments'><p>Nice!</p></div>", "{}"),
+    ],
+)
+def test_names_and_links_hide_no_article(page, text):
+    assert html_text.main_text(page.replace("{}", LONG)) == text.replace("{}", LONG)
+
+
+@pytest.mark.parametrize("pattern", ['<a "', "<svg>", "<!-", "<a b='", "<div>", "< ", "<svg x='1' ", "<p>a</p>"])
+def test_main_text_of_very_long_pages(pattern):
+    started = time.monotonic()
+    assert html_text.main_text(f"<p>{LONG}</p>" + pattern * (300_000 // len(pattern))).startswith(LONG)
+    assert time.monotonic() - started < 10  # about a second; work that grows with the square would take minutes
+
+
 def test_license_notices(spark):
     text = "Intro. Released under\nthe MIT License. More text. Released under the MIT License! Licensed under the Apache Licence, Version 2.0."
     (row,) = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
