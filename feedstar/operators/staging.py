@@ -19,7 +19,7 @@ from feedstar.functions.coerce import (
     normalized_id,
 )
 from feedstar.session import spread
-from feedstar.sources.raw import distinct_captures, doc_fields, raw_fields
+from feedstar.sources.raw import distinct_captures, doc_fields, field_text, present_keys, raw_fields
 from feedstar.tables import ARRIVAL, COUNTER_FIELDS, DOC_FIELDS, TIMESTAMP_FIELDS
 
 # Reasons a capture is quarantined, in the order they are tested.
@@ -110,7 +110,7 @@ def coerced_timestamps(raw: DataFrame) -> DataFrame:
     Texts and key presence come from one parse of the document, and copies of
     a capture are dropped once, before the rows are split per field.
     """
-    keys = F.json_object_keys("doc")
+    keys = present_keys()
     doc = doc_fields()
     per_capture = distinct_captures(
         spread(raw, "capture_id").select(
@@ -121,7 +121,7 @@ def coerced_timestamps(raw: DataFrame) -> DataFrame:
     )
     rows = F.array(
         *[
-            F.when(F.col(f"_has_{f}"), F.struct(F.lit(f).alias("field"), F.col(f).alias("text")))
+            F.when(F.col(f"_has_{f}"), F.struct(F.lit(f).alias("field"), field_text(f).alias("text")))
             for f in TIMESTAMP_FIELDS
         ]
     )

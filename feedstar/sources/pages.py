@@ -1,14 +1,18 @@
 """Landed API pages: split JSON-array bodies into items, and quarantine what is not an item.
 
-A body is parsed into a VARIANT, which keeps each element's JSON type, so an
-object element, a string element that happens to hold JSON text, and a broken
-body are told apart without any Python code. The item text stored in the raw
-store is written from its variant, which keeps long decimals exact; an object's
-fields are then in the order of their names.
+Spark's JSON functions write an element anew, which changes some numbers, and
+give up on very long values. Here the borders of the array's elements are found
+in the body's text, one element at a time, and each item is the text between
+its borders, character by character as the API sent it.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,57 +23,76 @@ from feedstar.session import small_enough_to_broadcast, spread
 NOT_ARRAY = "not_array"
 NOT_OBJECT = "not_object"
 
-#: The JSON parser gives up on a string of more bytes, or on a number of more digits.
-MAX_TEXT_BYTES, MAX_NUMBER_DIGITS = 20_000_000, 1_000
+_SPACE = re.compile(r"[ \t\n\r]*+")
+#: Items are handed on in portions of about so many characters, so that a large page never exists twice as a whole.
+_PORTION = 16_000_000
 
 
 def distinct_pages(landed: DataFrame) -> DataFrame:
     """One row per page name; rows sharing a page name are copies of one landed file."""
-    return landed.dropDuplicates(["page_name"])
+    return spread(landed, "page_name").dropDuplicates(["page_name"])
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON value")
+
 
+#: Numbers are only checked, not converted.
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """Each page with ``_elements``: its body's array elements as variants, or null when the body is no JSON array.
 
-    The body is parsed as the first of two elements. The mark behind it is only
-    found where the body ends with its array, so text after the array is
-    refused. A body that the parser may have given up on because of its size,
-    or of a number's, stops the job instead of passing for a broken page.
+def array_elements(body: str | None) -> list[tuple[int, int, bool]] | None:
+    """Start, end and whether it is an object, for each element of a JSON array; null if the text is anything else.
+
+    Only white space may surround the array. Elements nested too deeply for
+    Python's JSON reader (tens of thousands of levels) count as broken.
     """
-    pages = spread(pages, "page_name").select("page_name", "fetched_at", "body", F.expr("try_parse_json(concat('[', body, ',\"end\"]'))").alias("_parsed"))
-    whole = F.expr("try_variant_get(_parsed, '$[1]', 'string') = 'end' and try_variant_get(_parsed, '$[2]', 'variant') is null")
-    too_large = (F.octet_length("body") > MAX_TEXT_BYTES) | F.col("body").rlike("[0-9]{%d}" % MAX_NUMBER_DIGITS)
-    failed = F.raise_error(F.concat(F.lit("page beyond the JSON parser's limits: "), "page_name")).cast("array<variant>")
-    elements = F.when(whole, F.expr("try_variant_get(_parsed, '$[0]', 'array<variant>')")).when(F.col("_parsed").isNull() & too_large, failed)
-    return pages.select("page_name", "fetched_at", elements.alias("_elements"))
-
-
-def _element_rows(parsed: DataFrame) -> DataFrame:
-    """One row per array element: page, fetch time, index, whether it is an object, and its JSON text."""
-    exploded = parsed.select(
-        F.col("page_name").alias("_page"),
-        F.col("fetched_at").alias("_ingested_at"),
-        F.posexplode("_elements").alias("_pos", "_e"),
-    )
-    is_object = F.expr("schema_of_variant(_e)").startswith("OBJECT")
-    return exploded.select("_page", "_ingested_at", "_pos", is_object.alias("_is_object"), F.to_json("_e").alias("doc"))
+    text = body or ""
+    skip = lambda at: _SPACE.match(text, at).end()
+    found, at = [], skip(0)
+    if not text.startswith("[", at):
+        return None
+    at = skip(at + 1)
+    if not text.startswith("]", at):
+        while True:
+            try:
+                value, end = _DECODER.raw_decode(text, at)
+            except (ValueError, RecursionError):
+                return None
+            found.append((at, end, isinstance(value, dict)))
+            at = skip(end)
+            if not text.startswith(",", at):
+                break
+            at = skip(at + 1)
+    return found if text.startswith("]", at) and skip(at + 1) == len(text) else None
+
+
+def _split_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["_page", "_micros", "_pos", "_is_object", "doc"]
+    for batch in batches:
+        rows, size = [], 0
+        for page, micros, body in batch.itertuples(index=False, name=None):
+            elements = array_elements(body)
+            if elements is None:
+                rows.append((page, micros, None, False, None))
+            for pos, (start, end, is_object) in enumerate(elements or ()):
+                rows.append((page, micros, pos, is_object, body[start:end]))
+                size += end - start
+                if size > _PORTION:
+                    yield pd.DataFrame(rows, columns=columns).astype({"_pos": "Int32", "_micros": "Int64"})
+                    rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns).astype({"_pos": "Int32", "_micros": "Int64"})
 
 
 def parsed_elements(pages: DataFrame) -> DataFrame:
     """One row per array element (_is_object, doc set), plus one row per non-array page (_pos null).
 
     Columns: _page, _ingested_at, _pos, _is_object, doc. Both rejects and
-    items are read from this one parse of each body.
+    items are read from this one pass over each body.
     """
-    parsed = page_elements(pages)
-    not_array = parsed.filter(F.col("_elements").isNull()).select(
-        F.col("page_name").alias("_page"),
-        F.col("fetched_at").alias("_ingested_at"),
-        F.lit(None).cast("int").alias("_pos"),
-        F.lit(False).alias("_is_object"),
-        F.lit(None).cast("string").alias("doc"),
-    )
-    return _element_rows(parsed).unionByName(not_array)
+    bodies = pages.select("page_name", F.unix_micros("fetched_at").alias("_micros"), "body")
+    split = bodies.mapInPandas(_split_pages, "_page string, _micros long, _pos int, _is_object boolean, doc string")
+    return split.select("_page", F.timestamp_micros("_micros").alias("_ingested_at"), "_pos", "_is_object", "doc")
 
 
 def items_of(elements: DataFrame) -> DataFrame:

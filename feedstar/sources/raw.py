@@ -12,25 +12,57 @@ from feedstar.tables import ARRIVAL, DOC_FIELDS
 # other JSON value its JSON text, and null or an absent key gives null.
 _TEXT_FIELDS_SCHEMA = ", ".join(f"`{name}` STRING" for name in DOC_FIELDS)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OBJECT_TEXT = r"^\s*\{"
+
+# Spark writes some numbers anew when it reads them as text: 3.10 becomes 3.1. Documents with such
+# numbers are parsed with every number in quotes, behind a noncharacter that marks it as a number.
+_MARK = "\ufdd0"
+_REWRITTEN_NUMBER = r"[:\[,]\s*-?(?:[0-9]+[.eE]|0)"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
+# From the last number on, over whole strings, so that digits inside a string are left alone.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
+
+
+def is_single_object(doc: Column) -> Column:
+    """Whether the text holds one braced JSON value and nothing else; what is inside may still be broken.
+
+    Spark's JSON functions stop reading where the first value ends. A text whose
+    only closing brace is its last character cannot go on behind it. Others are
+    read as the element of an array, which must then have exactly one element,
+    and one more with another element behind it.
+    """
+    trimmed = F.rtrim(doc, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), doc, F.lit(",0]"))) == 2
+    return doc.rlike(r"^\s*\{") & trimmed.endswith("}") & ((F.instr(doc, "}") == F.length(trimmed)) | (alone & followed))
 
 
 def doc_fields(doc: Column | str = "doc") -> Column:
-    """The fifteen item fields of a JSON document as a struct of strings.
+    """The fifteen item fields of a JSON document as a struct of strings; :func:`field_text` gives their text.
 
-    A document that is not a JSON object gives null fields: JSON arrays,
-    scalars and broken text alike. Spark prunes the struct to the fields a
-    query uses, so a query that needs two fields parses only those.
+    A document that is not a single JSON object gives null fields: JSON arrays,
+    scalars, broken text and objects with something behind them alike.
     """
     d = F.col(doc) if isinstance(doc, str) else doc
-    whole = d.rlike(_OBJECT_TEXT) & F.rtrim(d, F.lit(" \t\r\n")).endswith("}")
-    return F.when(whole, F.from_json(d, _TEXT_FIELDS_SCHEMA, _STRICT_JSON))
+    marked = F.regexp_replace(d, _UP_TO_NUMBER + f"({_NUMBER})", f'$1"{_MARK}$2"')
+    return F.when(is_single_object(d), F.from_json(F.when(d.rlike(_REWRITTEN_NUMBER), marked).otherwise(d), _TEXT_FIELDS_SCHEMA, _STRICT_JSON))
+
+
+def field_text(field: Column | str) -> Column:
+    """The text of a field of :func:`doc_fields`: numbers, also those within an object or array, as the document has them."""
+    f = F.col(field) if isinstance(field, str) else field
+    return F.when(F.contains(f, F.lit(_MARK)), F.regexp_replace(f, f'"?{_MARK}([0-9.eE+-]+)"?', "$1")).otherwise(f)
+
+
+def present_keys(doc: Column | str = "doc") -> Column:
+    """The keys of a document that is a single JSON object, else null."""
+    d = F.col(doc) if isinstance(doc, str) else doc
+    return F.when(is_single_object(d), F.json_object_keys(d))
 
 
 def raw_fields(raw: DataFrame) -> DataFrame:
     """One row per raw row: capture_id, the fifteen fields as text, and the arrival columns."""
     parsed = spread(raw, "capture_id").select("capture_id", doc_fields().alias("_doc"), *ARRIVAL)
-    return parsed.select("capture_id", *[F.col("_doc")[f].alias(f) for f in DOC_FIELDS], *ARRIVAL)
+    return parsed.select("capture_id", *[field_text(F.col("_doc")[f]).alias(f) for f in DOC_FIELDS], *ARRIVAL)
 
 
 def distinct_captures(df: DataFrame) -> DataFrame:
@@ -56,7 +88,7 @@ def field_presence(raw: DataFrame) -> DataFrame:
 
     A key with a null value counts as present; key names compare exactly.
     """
-    keys = F.json_object_keys("doc")
+    keys = present_keys()
     flags = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f) for f in DOC_FIELDS]
     return distinct_captures(spread(raw, "capture_id").select("capture_id", *flags))
 
