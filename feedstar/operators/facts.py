@@ -1,8 +1,8 @@
 """The fact rows of new posts, and the per-post views built from a post's first capture.
 
 A post is represented by its first capture in arrival order; later captures
-never change it. New posts are found by checking each post's first capture against the fact's
-ids before any key lookup, so an incremental load joins only what is new.
+never change it. A load first finds the ids that the fact lacks, on the id
+column alone, and then ranks and joins the captures of those posts only.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from feedstar import tables
 from feedstar.functions.coerce import normalized_id, utc_date
-from feedstar.operators.joins import absent_from_stored
+from feedstar.operators.joins import absent_from_stored, join_growing_lookup
 from feedstar.operators.reports import sized
+from feedstar.session import BROADCAST_MAX_ROWS, materialize
 from feedstar.tables import ARRIVAL
 
 
@@ -42,12 +43,12 @@ def unseen_posts(captures: DataFrame, existing_fact: DataFrame) -> DataFrame:
     return absent_from_stored(captures, existing_fact.select(normalized_id("id").alias("id")), "id")
 
 
-def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+def resolve_keys(posts: DataFrame, star: dict[str, DataFrame], captures: DataFrame) -> DataFrame:
     """Attach the six dimension keys to first captures and shape them as fact rows.
 
     Date, status and type dimensions are broadcast after their size is
-    counted; the author dimension grows with the data, so the planner (with
-    adaptive execution) chooses that join.
+    counted. The author dimension grows with the data; owners of very many
+    ``captures``, and posts without an owner, are spread over all tasks.
     """
     star = sized(star)
     dates = star["star_date"].select("date", "date_key")
@@ -56,7 +57,7 @@ def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
         role_dates = dates.select(F.col("date").alias(f"_{role}_date"), F.col("date_key").alias(f"{role}_date_key"))
         out = out.withColumn(f"_{role}_date", utc_date(f"{role}_at")).join(role_dates, f"_{role}_date", "left")
     authors = star["star_author"].select(normalized_id("owner_id").alias("owner_id"), "author_key")
-    out = out.join(authors, "owner_id", "left")
+    out = join_growing_lookup(out, authors, "owner_id", "id", captures.select("owner_id"))
     out = out.join(star["star_status"].select("status", "status_key"), "status", "left")
     out = out.join(star["star_type"].select("type", "type_key"), "type", "left")
     return out.select(
@@ -81,12 +82,23 @@ def resolve_keys(posts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
 def new_fact_rows(valid: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows for posts not yet in ``star['star_post']``, from each post's first capture.
 
-    The first capture per post is taken before the fact's ids are consulted,
-    so a post captured many times is reduced map-side to one row per task
-    before anything is shuffled; the id check then reuses the partitioning by
-    id. ``star`` must hold the dimensions after their new members were added.
+    The new ids are found first and stored. If there are none, nothing else is
+    read. A usual load's few ids are sent to all tasks, which pick the posts'
+    captures where they lie. Where most posts are new, captures are ranked
+    first, because that leaves one row per post and task to shuffle. ``star``
+    must hold the dimensions after their new members were added.
     """
-    return resolve_keys(unseen_posts(first_captures(valid), star["star_post"]), star)
+    new_ids = materialize(unseen_posts(materialize(valid.select("id").distinct()), star["star_post"]))
+    count = new_ids.count()
+    if not count:
+        return valid.sparkSession.createDataFrame([], tables.schema("star_post"))
+    if count <= BROADCAST_MAX_ROWS:
+        captures = valid.join(F.broadcast(new_ids), "id", "left_semi")
+        first = first_captures(captures)
+    else:
+        captures = valid
+        first = first_captures(valid).join(new_ids, "id")
+    return resolve_keys(first, star, captures)
 
 
 def post_summary(valid: DataFrame) -> DataFrame:

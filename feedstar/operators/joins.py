@@ -78,3 +78,11 @@ def join_lookup(
     far = lookup.select(*keys, lane.alias("_lane"), *[F.col(v).alias(f"_far_{v}") for v in values])
     joined = answered.join(far, [*keys, "_lane"], "left")
     return joined.select(*rows.columns, *[F.when(F.col("_answered"), F.col(f"_near_{v}")).otherwise(F.col(f"_far_{v}")).alias(v) for v in values])
+
+
+def join_growing_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, stored: DataFrame) -> DataFrame:
+    """:func:`join_lookup` if ``stored``, a table ``rows`` were taken from, has enough rows for frequent keys; else a plain left join."""
+    if stored.count() <= FREQUENT_ROWS:
+        return rows.join(lookup, key, "left")
+    counts = stored.dropna(subset=[key]).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return join_lookup(rows, lookup, [key], [spread_by], most_frequent(counts, [key], "_rows", FREQUENT_ROWS))

@@ -17,6 +17,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstar.operators.joins import join_growing_lookup
 from feedstar.session import broadcast_small, materialize
 
 Star = dict  # table name -> DataFrame: star_post, star_date, star_author, star_status, star_type
@@ -104,7 +105,8 @@ def join_star(star: Star) -> DataFrame:
     dates = star["star_date"]
     for role in ROLES:
         out = out.join(role_dates(dates, role), f"{role}_date_key", "left")
-    out = out.join(star["star_author"].select("author_key", "owner_id", "owner_username"), "author_key", "left")
+    authors = star["star_author"].select("author_key", "owner_id", "owner_username")
+    out = join_growing_lookup(out, authors, "author_key", "id", star["star_post"])
     out = out.join(star["star_status"].select("status_key", "status"), "status_key", "left")
     out = out.join(star["star_type"].select("type_key", "type"), "type_key", "left")
     role_columns = [f"{role}_{a}" for role in ROLES for a in DATE_ATTRIBUTES]
@@ -287,7 +289,8 @@ def facts_with_values(fact: DataFrame, star: Star) -> DataFrame:
         out = out.join(
             dates.select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias(f"{role}_date")), f"{role}_date_key", "left"
         )
-    out = out.join(star["star_author"].select("author_key", F.lower("owner_id").alias("owner_id")), "author_key", "left")
+    authors = star["star_author"].select("author_key", F.lower("owner_id").alias("owner_id"))
+    out = join_growing_lookup(out, authors, "author_key", "id", fact)
     out = out.join(star["star_status"].select("status_key", "status"), "status_key", "left")
     out = out.join(star["star_type"].select("type_key", "type"), "type_key", "left")
     return out.select(

@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstar import jobs, tables
-from feedstar.operators import dimensions
+from feedstar.operators import dimensions, facts, joins
 from feedstar.operators.facts import new_fact_rows
 from feedstar.operators.joins import absent_from
+from feedstar.operators.reports import enriched_posts
 from feedstar.plans.warehouse import Warehouse
 from feedstar.sources import pages as page_ops
 from feedstar.sources.database import export_star
@@ -142,7 +143,7 @@ def test_export_round_trip_is_exact(spark):
 
 
 PLAN_JOBS = ["stage_posts", "posts_per_author", "posts_per_created_day", "enriched_posts", "check_foreign_keys",
-             "first_capture_per_post", "parse_page_items", "dashboard_refresh", "new_dimension_members"]
+             "first_capture_per_post", "dashboard_refresh", "new_dimension_members"]
 
 
 @pytest.mark.parametrize("name", PLAN_JOBS)
@@ -210,11 +211,37 @@ def test_dimension_members_are_combined_before_any_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(dimension") == 2
 
 
-def test_new_facts_take_first_captures_before_consulting_the_fact(spark):
+def test_new_facts_rank_only_captures_of_new_posts(spark, monkeypatch):
     folder = data_dir("sf0.001")
-    plan = _plan_without_broadcasts(spark, new_fact_rows(jobs._valid(spark, folder), jobs.read_star(spark, folder)))
-    assert "WindowGroupLimit" in plan
-    assert "LeftAnti" not in plan
+    valid, star = jobs._valid(spark, folder), jobs.read_star(spark, folder)
+    usual = new_fact_rows(valid, star)
+    plan = _plan_without_broadcasts(spark, usual)
+    # The ids pick their captures before those are ranked.
+    assert plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin [id#")
+    monkeypatch.setattr(facts, "BROADCAST_MAX_ROWS", 1)
+    first = new_fact_rows(valid, star)
+    plan = _plan_without_broadcasts(spark, first)
+    assert "WindowGroupLimit" in plan and "LeftAnti" not in plan and "LeftSemi" not in plan
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, usual.collect()), key=repr)
+
+
+def test_a_load_without_new_posts_ranks_nothing(spark):
+    folder = data_dir("sf0.001")
+    valid, star = jobs._valid(spark, folder), jobs.read_star(spark, folder)
+    loaded = star["star_post"].unionByName(new_fact_rows(valid, star))
+    rest = new_fact_rows(valid, dict(star, star_post=loaded))
+    plan = rest._jdf.queryExecution().executedPlan().toString()
+    assert rest.count() == 0 and "Sort" not in plan and "Window" not in plan and "Scan parquet" not in plan
+
+
+def test_a_prolific_author_changes_no_result(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    valid, star = jobs._valid(spark, folder), jobs.read_star(spark, folder)
+    usual = [sorted(map(tuple, df.collect()), key=repr) for df in (enriched_posts(star), new_fact_rows(valid, star))]
+    monkeypatch.setattr(joins, "FREQUENT_ROWS", 5)
+    spread = enriched_posts(star), new_fact_rows(valid, star)
+    assert all("_lane" in df._jdf.queryExecution().optimizedPlan().toString() for df in spread)
+    assert [sorted(map(tuple, df.collect()), key=repr) for df in spread] == usual
 
 
 def test_name_conflicts_aggregate_before_meeting_the_author_dimension(spark):
