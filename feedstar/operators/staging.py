@@ -28,8 +28,8 @@ BAD_OWNER_ID = "bad_owner_id"
 COUNTER_OUT_OF_RANGE = "counter_out_of_range"
 
 
-def typed_fields(fields: DataFrame) -> DataFrame:
-    """Coerce the text fields: timestamps leniently to instants, counters leniently to whole numbers."""
+def typed_fields(fields: DataFrame, *more: str) -> DataFrame:
+    """Coerce the text fields: timestamps leniently to instants, counters leniently to whole numbers; keep ``more`` as it is."""
     typed = []
     for name in DOC_FIELDS:
         if name in TIMESTAMP_FIELDS:
@@ -38,7 +38,7 @@ def typed_fields(fields: DataFrame) -> DataFrame:
             typed.append(lenient_counter(name).alias(name))
         else:
             typed.append(F.col(name))
-    return fields.select("capture_id", *typed, *ARRIVAL)
+    return fields.select("capture_id", *typed, *ARRIVAL, *more)
 
 
 def stage_posts(raw: DataFrame) -> DataFrame:

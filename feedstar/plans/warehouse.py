@@ -27,12 +27,12 @@ from feedstar.operators import dimensions as dims
 from feedstar.operators.checks import expected_field_counts
 from feedstar.operators.facts import new_fact_rows, post_summary
 from feedstar.operators.history import author_history, post_snapshots
-from feedstar.operators.joins import absent_from_stored
+from feedstar.operators.joins import absent_from, absent_from_stored
 from feedstar.operators.repair import repaired_facts
-from feedstar.operators.staging import reject_invalid_captures, stage_posts, timestamp_violations, valid_captures
+from feedstar.operators.staging import reject_invalid_captures, stage_posts, timestamp_violations, typed_fields, valid_captures
 from feedstar.session import materialize, use_utc
 from feedstar.sources import pages as page_ops
-from feedstar.sources.raw import compacted, day_marks, field_presence, scan_raw_documents
+from feedstar.sources.raw import compacted, day_marks, distinct_captures, presence_flags, present_keys, raw_fields, scan_raw_documents
 from feedstar.sources.storage import append_table, current_path, make_folder, path_exists, read_table, replace_table, rewrite_table
 
 # Tables a snapshot folder may provide.
@@ -130,12 +130,17 @@ class Warehouse:
         Each distinct landed page is parsed once; its elements are kept in
         Parquet for the rest of the step. Capture ids derive from page name and
         position, so a retried ingest writes the same rows, and skipping pages
-        already in the raw store makes a rerun append nothing. Rejects already
-        quarantined are not written again.
+        already in the raw store makes a rerun append nothing. A page is noted
+        before its items are written and once they are: if an ingest stops
+        while files are being committed, the next one adds the items that such
+        pages still lack. Rejects already quarantined are not written again.
         """
         run_date = ingest_date or dt.datetime.now(dt.timezone.utc).date()
         elements = materialize(page_ops.parsed_elements(page_ops.distinct_pages(landed)))
-        fresh = page_ops.pages_not_in(landed.select("page_name").distinct(), self.read("post_captures"))
+        names, raw = landed.select("page_name").distinct(), self.read("post_captures")
+        noted = self.read("page_ingests").groupBy("page_name").agg(F.bool_or("finished").alias("finished"))
+        unfinished = materialize(names.join(noted.where("not finished"), "page_name", "left_semi"))
+        fresh = materialize(page_ops.pages_not_in(names, raw).unionByName(unfinished).distinct())
         known = self.read("rejects").select("_page", "_pos", "reason")
         rejects = page_ops.rejects_of(elements)
         cond = [rejects[k].eqNullSafe(known[k]) for k in ("_page", "_pos", "reason")]
@@ -148,15 +153,25 @@ class Warehouse:
         counts["pages_rejected"] = int(per_kind.get.get("pages") or 0)
         counts["items_rejected"] = int(per_kind.get.get("items") or 0)
         items = page_ops.items_of(elements).join(fresh.withColumnRenamed("page_name", "_page"), "_page", "left_semi")
+        if not unfinished.isEmpty():
+            there = raw.join(unfinished.withColumnRenamed("page_name", "_page"), "_page", "left_semi").select("_page", "_pos").distinct()
+            items = absent_from(items, there, ["_page", "_pos"])
+        opened = materialize(fresh.join(noted.where("finished"), "page_name", "left_anti"))
+        self.append("page_ingests", opened.withColumn("finished", F.lit(False)))
         counts["items_ingested"] = self.append("post_captures", page_ops.raw_rows(items, run_date))
+        self.append("page_ingests", opened.withColumn("finished", F.lit(True)))
         return counts
 
     def stage(self) -> int:
-        """Replace the staging table with all raw history typed; an empty raw store leaves it as it is."""
+        """Replace the staging table with all raw history typed; an empty raw store leaves it as it is.
+
+        The new table is written beside the old one, which readers keep until
+        the last file is there.
+        """
         raw = self.read("post_captures")
         if raw.isEmpty():
             return 0
-        return self.replace("staged_posts", stage_posts(raw))
+        return self.rewrite("staged_posts", stage_posts(raw))
 
     def quarantine_captures(self, staged: DataFrame | None = None) -> int:
         """Append staged captures that are invalid and not yet quarantined."""
@@ -305,8 +320,12 @@ def row_counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def strict_load_violations(raw: DataFrame, authors: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    """Every input that makes a strict load fail, as (kind, ref, detail); empty means a strict load succeeds."""
-    staged = stage_posts(raw)
+    """Every input that makes a strict load fail, as (kind, ref, detail); empty means a strict load succeeds.
+
+    The raw history is parsed once, into typed values and the keys each
+    document has; every check reads what that parse wrote.
+    """
+    staged = materialize(distinct_captures(typed_fields(raw_fields(raw, present_keys().alias("_keys")), "_keys")))
     parts = []
     if landed is not None:
         rejected = page_ops.page_rejects(page_ops.distinct_pages(landed))
@@ -337,7 +356,7 @@ def strict_load_violations(raw: DataFrame, authors: DataFrame, landed: DataFrame
         )
     )
     parts.append(
-        expected_field_counts(field_presence(raw))
+        expected_field_counts(staged.select("capture_id", *presence_flags("_keys")))
         .filter(F.col("docs_with_field") == 0)
         .select(F.lit("field_absent").alias("kind"), F.col("field").alias("ref"), F.lit(None).cast("string").alias("detail"))
     )

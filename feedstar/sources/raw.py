@@ -59,10 +59,10 @@ def present_keys(doc: Column | str = "doc") -> Column:
     return F.when(is_single_object(d), F.json_object_keys(d))
 
 
-def raw_fields(raw: DataFrame) -> DataFrame:
-    """One row per raw row: capture_id, the fifteen fields as text, and the arrival columns."""
-    parsed = spread(raw, "capture_id").select("capture_id", doc_fields().alias("_doc"), *ARRIVAL)
-    return parsed.select("capture_id", *[field_text(F.col("_doc")[f]).alias(f) for f in DOC_FIELDS], *ARRIVAL)
+def raw_fields(raw: DataFrame, *more: Column) -> DataFrame:
+    """One row per raw row: capture_id, the fifteen fields as text, the arrival columns, and ``more`` named columns."""
+    parsed = spread(raw, "capture_id").select("capture_id", doc_fields().alias("_doc"), *ARRIVAL, *more)
+    return parsed.select("capture_id", *[field_text(F.col("_doc")[f]).alias(f) for f in DOC_FIELDS], *parsed.columns[2:])
 
 
 def distinct_captures(df: DataFrame) -> DataFrame:
@@ -88,9 +88,12 @@ def field_presence(raw: DataFrame) -> DataFrame:
 
     A key with a null value counts as present; key names compare exactly.
     """
-    keys = present_keys()
-    flags = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f) for f in DOC_FIELDS]
-    return distinct_captures(spread(raw, "capture_id").select("capture_id", *flags))
+    return distinct_captures(spread(raw, "capture_id").select("capture_id", *presence_flags(present_keys())))
+
+
+def presence_flags(keys: Column | str) -> list[Column]:
+    """For each needed field, whether a document's keys hold it."""
+    return [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(f) for f in DOC_FIELDS]
 
 
 def compacted(raw: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:

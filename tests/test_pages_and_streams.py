@@ -18,9 +18,11 @@ from feedstar.operators import dimensions, facts, joins
 from feedstar.operators.facts import new_fact_rows
 from feedstar.operators.joins import absent_from
 from feedstar.operators.reports import enriched_posts
+from feedstar.operators.staging import stage_posts
+from feedstar.plans import warehouse
 from feedstar.plans.warehouse import Warehouse
 from feedstar.sources import pages as page_ops
-from feedstar.sources.database import export_star
+from feedstar.sources.database import export_star, range_conditions
 from feedstar.streaming.loads import stream_incremental_load
 from feedstar.streaming.pages import stream_ingest_pages
 from tests.conftest import data_dir
@@ -83,6 +85,56 @@ def test_ingest_skips_known_pages_and_a_rerun_adds_nothing(spark):
     assert wh.read("rejects").count() == 8
 
 
+def test_an_ingest_stopped_between_files_is_completed(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp() + "/wh")
+    wh.create()
+    append = wh.append
+
+    def append_half(name, df):
+        if name != "post_captures":
+            return append(name, df)
+        append(name, df.where("_pos = 0"))
+        raise InterruptedError("stopped while files were committed")
+
+    monkeypatch.setattr(wh, "append", append_half)
+    with pytest.raises(InterruptedError):
+        wh.ingest_pages(landed(spark))
+    monkeypatch.undo()
+    assert wh.read("post_captures").count() == 3
+    for added in (1, 0):
+        assert wh.ingest_pages(landed(spark))["items_ingested"] == added
+        assert wh.read("post_captures").count() == wh.read("post_captures").select("_page", "_pos").distinct().count() == 4
+
+
+def test_a_stop_while_staging_leaves_staging_complete(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp() + "/wh")
+    wh.create()
+    wh.append("post_captures", raw_rows(spark, GOLDEN).where("_page = 'load1.json'"))
+    wh.load_new()
+    before = wh.read("staged_posts").count()
+
+    def broken(raw):
+        return stage_posts(raw).withColumn("slug", F.raise_error(F.lit("stopped while staging")).cast("string"))
+
+    monkeypatch.setattr(warehouse, "stage_posts", broken)
+    with pytest.raises(Exception, match="stopped while staging"):
+        wh.load()
+    monkeypatch.undo()
+    assert wh.read("staged_posts").count() == before > 0
+    wh.append("post_captures", raw_rows(spark, GOLDEN).where("_page != 'load1.json'"))
+    wh.load_new()
+    assert wh.read("staged_posts").select("capture_id").distinct().count() == wh.read("post_captures").select("capture_id").distinct().count()
+
+
+def test_database_ranges_hold_about_as_many_rows(spark):
+    # Most rows fall on one day, as after a bulk load.
+    rows = spark.range(4_000).select(F.timestamp_micros(F.when(F.col("id") < 3_600, F.col("id") * 1_000).otherwise(F.col("id") * 10**12)).alias("t"))
+    conditions = range_conditions(rows, "t", "t", 8)
+    sizes = [rows.where(c.replace("{ts ", "timestamp").replace("}", "")).count() for c in conditions]
+    assert len(sizes) == 8 and sum(sizes) == 4_000 and max(sizes) < 2 * min(sizes)
+    assert range_conditions(rows.where("false"), "t", "t", 8) == range_conditions(rows, "t", "t", 1) == ["1 = 1"]
+
+
 def _land(df, folder, name):
     df.write.mode("overwrite").parquet(f"{folder}/{name}")
 
