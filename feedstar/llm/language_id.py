@@ -98,7 +98,10 @@ def fit_ridge(bits: list[bytes], labels: list[str], landmarks: int, ridge: float
     moved = mapped - centre
     gram = moved.T @ (moved * weight[:, None]) + ridge * np.eye(moved.shape[1])
     solved = np.linalg.solve(gram, moved.T @ ((targets - offset) * weight[:, None]))
-    return LanguageModel(languages, (chosen.T @ (to_space @ solved)).astype(np.float32), (offset - centre @ solved).astype(np.float32))
+    spread = to_space @ solved
+    # In parts, because the landmarks in double precision would take twice their room again.
+    weights = np.concatenate([(chosen[:, at : at + 4096].T @ spread).astype(np.float32) for at in range(0, N_FEATURES, 4096)])
+    return LanguageModel(languages, weights, (offset - centre @ solved).astype(np.float32))
 
 
 @F.pandas_udf(T.BinaryType())
