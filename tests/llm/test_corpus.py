@@ -110,3 +110,15 @@ def test_pipeline_stages_on_odd_rows(spark):
     kept = {r.doc_id for r in docs.collect()}
     assert 0 in kept and 7 not in kept and len(texts) - 1 not in kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
+
+
+def test_pipeline_cuts_short_worded_passages_of_over_50_words(spark):
+    rng = random.Random(6)
+    words = lambda count: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 5))) for _ in range(count))
+    passage = words(55)
+    assert len(passage) < 300
+    ends = [(words(60), words(60)) for _ in range(3)]
+    texts = [f"{a} {passage}\n{b}" for a, b in ends] + [words(80)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert got == dict(enumerate([f"{a} {b}" for a, b in ends] + texts[3:]))
