@@ -16,7 +16,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Spark writes some numbers anew when it reads them as text: 3.10 becomes 3.1. Documents with such
 # numbers are parsed with every number in quotes, behind a noncharacter that marks it as a number.
 _MARK = "\ufdd0"
-_REWRITTEN_NUMBER = r"[:\[,]\s*-?(?:[0-9]+[.eE]|0)"
+# A fraction that a time zone, a sign or a quote follows belongs to a time.
+_REWRITTEN_NUMBER = r'[:\[,]\s*+(?:-0|-?[0-9]++(?:\.(?![0-9]*+[Z+"-])|[eE]))'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
 # From the last number on, over whole strings, so that digits inside a string are left alone.
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
