@@ -8,7 +8,10 @@ candidates; each link is confirmed on the full shingle sets.
 A key that many texts share is not expanded into pairs. Its members are first
 compared with its most central one, the text that shares most keys with others,
 which is usually what the others were copied from. Only members that are then
-still in different groups are compared with each other.
+still in different groups are compared with each other: all of them where they
+are few, and elsewhere, as behind a template that many texts fill in their own
+way, those that share one of their rarest shingles, as all texts that are alike
+enough do.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ COLLECTIONS = 16
 COLLECTION_SIZE = 3
 #: 64-bit words of a parity sketch.
 PARITY_WORDS = 16
+#: The members of a key that are compared all with all; more are split by their rarest shingles.
+PAIRED_MEMBERS = 200
+#: Counters over which shingles are spread to tell common ones from rare ones.
+RARITY_SLOTS = 1 << 16
 
 
 def minhash_collections(shingles: np.ndarray, collections: int, size: int) -> np.ndarray:
@@ -102,6 +109,48 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_per
     return with_texts.where(alike("text_a", "text_b")).select("a", "b")
 
 
+def count_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many shingles of all texts fall on each of ``RARITY_SLOTS`` counters; a common shingle's counter is high."""
+
+    def count(batches):
+        slots = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(slots, (shingle_set(text, shingle_words) % np.uint64(RARITY_SLOTS)).astype(np.int64), 1)
+        used = np.flatnonzero(slots)
+        yield pd.DataFrame({"slot": used, "n": slots[used]})
+
+    totals = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[totals["slot"]] = totals["n"]
+    return counts
+
+
+def pair_by_rare_shingles(members: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id and label) with different labels that may be alike enough; none that are is left out.
+
+    Two sets that have ``min_percent`` per cent in common cannot differ in more
+    than the remaining share of either. So with all shingles in one order, the
+    first of each set, one more than that share, have a shingle in common.
+    Rare ones come first in that order, and what many texts share comes last.
+    """
+    texts = docs.select("id", "text").join(members, "id")
+    counts = count_shingles(texts, shingle_words)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def rarest(column: pd.Series) -> pd.Series:
+        found = []
+        for text in column:
+            shingles = shingle_set(text, shingle_words)
+            order = np.lexsort((shingles, counts[(shingles % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
+            found.append(shingles[order[: len(shingles) * (100 - min_percent) // 100 + 1]].view(np.int64))
+        return pd.Series(found)
+
+    rare = materialize(texts.select("id", "label", F.explode(rarest("text")).alias("shingle")).distinct())
+    left, right = rare.toDF("a", "label_a", "shingle"), rare.toDF("b", "label_b", "shingle")
+    return left.join(right, "shingle").where("label_a < label_b").select("a", "b").distinct()
+
+
 def group_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -110,6 +159,7 @@ def group_near_duplicates(
     text_column: str = "text",
     collections: int = COLLECTIONS,
     collection_size: int = COLLECTION_SIZE,
+    paired_members: int = PAIRED_MEMBERS,
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles``, and ``component_id``, the smallest id among its near duplicates.
 
@@ -144,11 +194,17 @@ def group_near_duplicates(
     labels = connect(links)
 
     placed = shared.select("key", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    left = materialize(placed.join(mixed, "key").join(sketches, "id")).toDF("a", "key", "label_a", "set_a")
+    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")).where("low != high")
+    unsettled = materialize(placed.join(mixed.select("key", "members"), "key"))
+    left = unsettled.where(F.col("members") <= paired_members).drop("members").join(sketches, "id").toDF("a", "key", "label_a", "set_a")
     right = left.toDF("b", "key", "label_b", "set_b")
-    apart = left.join(right, (left["key"] == right["key"]) & (F.col("label_a") < F.col("label_b")) & may_link("set_a", "set_b", min_percent))
-    more = materialize(confirm_links(apart.select("a", "b").distinct(), docs, shingle_words, min_percent))
+    apart = left.join(right, "key").where((F.col("label_a") < F.col("label_b")) & may_link("set_a", "set_b", min_percent)).select("a", "b")
+    crowded = materialize(unsettled.where(F.col("members") > paired_members).select("id", "label").distinct())
+    if crowded.limit(1).count():
+        rare = pair_by_rare_shingles(crowded, docs, shingle_words, min_percent)
+        rare = rare.join(sketches.toDF("a", "set_a"), "a").join(sketches.toDF("b", "set_b"), "b").where(may_link("set_a", "set_b", min_percent))
+        apart = apart.unionByName(rare.select("a", "b"))
+    more = materialize(confirm_links(apart.distinct(), docs, shingle_words, min_percent))
     if more.limit(1).count():
         labels = connect(links.unionByName(more))
 

@@ -40,15 +40,35 @@ def smallest_linked(texts, percent=80):
     return group
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("paired_members", [1, 200])
+def test_near_duplicates_equal_all_pairs(spark, paired_members):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)] + [(None, None, None, None)], DOCS)
-    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs, shingle_words=2).collect()}
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs, shingle_words=2, paired_members=paired_members).collect()}
     assert got.pop(None) is None
     assert [got[i] for i in range(len(texts))] == smallest_linked(texts)
     assert near_duplicates.group_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_texts_filled_into_one_template_are_split_by_their_rare_shingles(spark):
+    rng = random.Random(8)
+    words = lambda count: ["".join(rng.choices("abcdefgh", k=7)) for _ in range(count)]
+    template = words(70)
+    texts = []
+    for _ in range(60):  # each text is 60 per cent like the others, and every third has a near copy
+        own = words(22)
+        texts.append(" ".join(template + own))
+        if len(texts) % 3 == 0:
+            texts.append(" ".join(template + own[:-2] + words(2)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    expected = smallest_linked(texts)
+    pairs = near_duplicates.pair_by_rare_shingles(docs.selectExpr("id", "id as label"), docs, 2, 80).collect()
+    linked = {(a, b) for b, a in enumerate(expected) if a != b}
+    assert linked and linked <= {(r.a, r.b) for r in pairs} and len(pairs) < 2 * len(linked)
+    got = near_duplicates.group_near_duplicates(docs, 2, id_column="id", paired_members=10).collect()
+    assert [r.component_id for r in sorted(got)] == expected
+
+
 def plain_removal(units, length):
     """For each list of units, which of them lie in a string of that length that starts elsewhere too."""
     counts = Counter(tuple(u[i : i + length]) for u in units for i in range(len(u) - length + 1))
