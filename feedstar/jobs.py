@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import tables
-from feedstar.operators import checks, dimensions, facts, monitoring, reports, staging
+from feedstar.operators import checks, dimensions, facts, feed_changes, monitoring, reports, staging
 from feedstar.operators.reports import Selection
 from feedstar.plans.warehouse import (
     Warehouse,
@@ -358,6 +358,16 @@ def author_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.author_retention(read_star(spark, folder))
 
 
+def engagement_cube(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """Counters, posts and authors per creation month, type and status, with all subtotals."""
+    return reports.engagement_cube(read_star(spark, folder), selection)
+
+
+def rising_title_words(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month, the ten title words whose use rose most over the month before."""
+    return reports.rising_title_words(read_star(spark, folder))
+
+
 # Database ----------------------------------------------------------------------
 
 
@@ -403,3 +413,15 @@ def build_author_history(spark: SparkSession, folder: str) -> DataFrame:
 def late_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw pages that reached the raw store days after they were captured."""
     return monitoring.late_landed_pages(read_input(spark, folder, "post_captures"))
+
+
+def compare_feed_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types of waiting pages next to those of the raw store, to notice a changed feed before a load."""
+    return feed_changes.compare_feed_fields(read_input(spark, folder, "landed_pages"), read_input(spark, folder, "post_captures"))
+
+
+def compare_warehouse_with_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and values that would change if a rebuild from raw captures replaced the stored warehouse."""
+    wh = _warehouse(spark, folder, "compare-rebuild", snapshot_tables=("post_captures",))
+    wh.load()
+    return feed_changes.warehouse_differences(read_star(spark, folder), wh.star())

@@ -11,11 +11,15 @@ per post.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedstar.operators.joins import join_growing_lookup
 from feedstar.session import broadcast_small, materialize
@@ -124,10 +128,10 @@ def enriched_posts(star: Star, selection: Selection = Selection()) -> DataFrame:
     )
 
 
-def _selected_posts(star: Star, selection: Selection) -> DataFrame:
-    """Distinct posts whose status and type are selected, with the keys the count reports need."""
+def _selected_posts(star: Star, selection: Selection, *more: str) -> DataFrame:
+    """Distinct posts whose status and type are selected, with the keys the count reports need and ``more`` fact columns."""
     posts = distinct_posts(
-        star["star_post"], "id", "author_key", "created_date_key", "published_date_key", "updated_date_key", "status_key", "type_key"
+        star["star_post"], "id", "author_key", "created_date_key", "published_date_key", "updated_date_key", "status_key", "type_key", *more
     )
     statuses = star["star_status"].filter(_chosen("status", selection.statuses)).select("status_key", "status")
     types = star["star_type"].filter(_chosen("type", selection.types)).select("type_key", "type")
@@ -280,6 +284,74 @@ def author_retention(star: Star) -> DataFrame:
     return counts.withColumn("share", F.col("author_count") / size)
 
 
+CUBE = ("created_month", "type", "status")
+COUNTERS = ("tabcoins", "tabcoins_credit", "tabcoins_debit", "children_count")
+
+
+def engagement_cube(star: Star, selection: Selection = Selection()) -> DataFrame:
+    """Posts, authors and counter sums per creation month, type and status, with all subtotals.
+
+    A dimension is null exactly where it is summed over; posts without a
+    creation date count only there. Posts are summed per author first, so the
+    eight groupings are made from those sums and not from every post.
+    """
+    star = sized(star)
+    months = star["star_date"].select(F.col("date_key").alias("created_date_key"), F.trunc("date", "month").alias("created_month"))
+    posts = _selected_posts(star, selection, *COUNTERS).join(months, "created_date_key", "left")
+    sums = [F.sum(c).alias(c) for c in COUNTERS]
+    per_author = posts.groupBy(*CUBE, "author_key").agg(F.count(F.lit(1)).alias("post_count"), *sums)
+    per_author = per_author.join(_selected_authors(star, selection).select("author_key"), "author_key")
+    cube = per_author.cube(*CUBE).agg(
+        F.grouping("created_month").alias("_all_months"),
+        F.sum("post_count").alias("post_count"),
+        F.count_distinct("author_key").alias("author_count"),
+        *sums,
+    )
+    return cube.filter((F.col("_all_months") == 1) | F.col("created_month").isNotNull()).drop("_all_months")
+
+
+def _composed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in texts:
+        yield batch.map(lambda text: text and unicodedata.normalize("NFC", text))
+
+
+def rising_title_words(star: Star, n: int = 10) -> DataFrame:
+    """Per month, the ``n`` title words whose share of the month's posts rose most over the calendar month before.
+
+    A word is a run of letters and combining marks, whatever its case and the
+    encoding of its accents. Gains are compared as whole numbers, each share
+    over the product of both months' posts, so rounding decides no tie.
+    """
+    star = sized(star)
+    dates = star["star_date"].select(F.col("date_key").alias("created_date_key"), F.trunc("date", "month").alias("month"))
+    posts = distinct_posts(star["star_post"], "id", "title", "created_date_key").filter(F.col("title").isNotNull()).join(dates, "created_date_key")
+    title = F.pandas_udf(_composed, T.StringType())(F.lower("title"))
+    words = F.array_distinct(F.regexp_extract_all(title, F.lit(r"(\p{L}[\p{L}\p{M}]*)"), F.lit(1)))
+    # The empty word stands for the post itself, so one pass counts words and posts.
+    entries = posts.select("month", F.explode(F.concat(F.array(F.lit("")), words)).alias("word"))
+    counts = materialize(entries.groupBy("month", "word").agg(F.count(F.lit(1)).alias("post_count")))
+
+    # One row per calendar month.
+    totals = counts.filter(F.col("word") == "").select("month", F.col("post_count").alias("_posts"))
+    before = totals.select(F.add_months("month", 1).alias("month"), F.col("_posts").alias("_posts_before"))
+    earlier = F.lag(F.struct("month", "post_count")).over(Window.partitionBy("word").orderBy("month"))
+    used = counts.filter(F.col("word") != "").withColumn("_earlier", earlier)
+    used = used.join(F.broadcast(totals.join(before, "month")), "month")
+    count_before = F.when(F.col("_earlier.month") == F.add_months("month", -1), F.col("_earlier.post_count")).otherwise(0)
+    exact = lambda c: c.cast("decimal(18,0)")
+    gain = exact(F.col("post_count")) * exact(F.col("_posts_before")) - exact(count_before) * exact(F.col("_posts"))
+    rising = used.select(
+        "month",
+        "word",
+        "post_count",
+        (F.col("post_count") / F.col("_posts")).alias("share"),
+        (count_before / F.col("_posts_before")).alias("previous_share"),
+        gain.alias("_gain"),
+    ).filter(F.col("_gain") > 0)
+    ranked = rising.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(F.col("_gain").desc(), "word")))
+    return ranked.filter(F.col("rank") <= n).select("month", "rank", "word", "post_count", "share", "previous_share")
+
+
 def facts_with_values(fact: DataFrame, star: Star) -> DataFrame:
     """Fact rows with dimension values in place of keys: owner_id, role dates, status and type."""
     star = sized(star)
