@@ -260,6 +260,15 @@ def strict_load_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def withdraw_captures(
+    spark: SparkSession, folder: str, first_day: dt.date = dt.date(2024, 7, 1), last_day: dt.date = dt.date(2024, 7, 31)
+) -> DataFrame:
+    """Load all captures, then take back those ingested from ``first_day`` to ``last_day``; returns the posts that lose their capture."""
+    wh = _warehouse(spark, folder, "withdraw-captures")
+    wh.load()
+    return wh.withdraw(first_day, last_day)
+
+
 # Warehouse checks --------------------------------------------------------------
 
 

@@ -30,6 +30,7 @@ from feedstar.operators.history import author_history, post_snapshots
 from feedstar.operators.joins import absent_from, absent_from_stored
 from feedstar.operators.repair import repaired_facts
 from feedstar.operators.staging import reject_invalid_captures, stage_posts, timestamp_violations, typed_fields, valid_captures
+from feedstar.operators.withdrawal import posts_losing_their_capture, remaining_members
 from feedstar.session import materialize, use_utc
 from feedstar.sources import pages as page_ops
 from feedstar.sources.raw import compacted, day_marks, distinct_captures, presence_flags, present_keys, raw_fields, scan_raw_documents
@@ -82,10 +83,12 @@ class Warehouse:
         return current_path(self.spark, f"{self.root}/{name}")
 
     def paths(self, name: str) -> list[str]:
-        found = [self.path(name)]
-        if self.snapshot and name in self.snapshot_tables:
-            found.insert(0, f"{self.snapshot}/{name}.parquet")
-        return found
+        """Where a table's rows are: the snapshot and the folder, or the folder alone once it holds a rewrite of both."""
+        current = self.path(name)
+        return [*self.given_paths(name), current] if current == f"{self.root}/{name}" else [current]
+
+    def given_paths(self, name: str) -> list[str]:
+        return [f"{self.snapshot}/{name}.parquet"] if self.snapshot and name in self.snapshot_tables else []
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.paths(name))
@@ -118,9 +121,7 @@ class Warehouse:
 
     def rewrite(self, name: str, df: DataFrame) -> int:
         """Put ``df`` in the place of the whole table, snapshot rows included; the old files stay, unread."""
-        rows = rewrite_table(df, name, f"{self.root}/{name}")
-        self.snapshot_tables = tuple(t for t in self.snapshot_tables if t != name)
-        return rows
+        return rewrite_table(df, name, f"{self.root}/{name}")
 
     # Steps -------------------------------------------------------------------
 
@@ -248,6 +249,44 @@ class Warehouse:
         """Rewrite the raw store without copies, each ingest day in few files."""
         return self.rewrite("post_captures", compacted(self.read("post_captures"), rows_per_file))
 
+    def withdraw(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        """Take back the captures ingested on these days, both included, as if they had never landed.
+
+        Expects all raw captures to be loaded. Returns the posts whose fact row
+        came from a withdrawn capture. Star rows of the snapshot stay; all
+        others become what one load of the remaining captures gives, and
+        members that remain keep their keys. The raw store is rewritten last
+        and tells what is to be withdrawn, so a stopped withdrawal can be
+        started again. The captures may land again later.
+        """
+        raw = self.read("post_captures")
+        withdrawn = F.coalesce(F.col("ingest_date").between(F.lit(first_day), F.lit(last_day)), F.lit(False))
+        gone = raw.filter(withdrawn)
+        ids = materialize(gone.select("capture_id").distinct())
+        staged = materialize(absent_from(self.read("staged_posts"), ids, ["capture_id"]))
+        valid = valid_captures(staged)
+        given = {name: read_table(self.spark, name, self.given_paths(name)) for name in tables.STAR_TABLES}
+        changed = materialize(posts_losing_their_capture(valid, valid_captures(stage_posts(gone)), given["star_post"]))
+        if ids.isEmpty():
+            return changed
+        ranked = dims.ranked_new_members(valid, given)
+        for d in dims.DIMENSIONS:
+            self.rewrite(d.table, remaining_members(d, ranked, given[d.table], self.read(d.table)))
+        facts = new_fact_rows(valid, {**self.star(), "star_post": given["star_post"]})
+        self.rewrite("star_post", given["star_post"].unionByName(facts))
+        self.rewrite("rejects", absent_from(self.read("rejects"), ids, ["capture_id"]))
+        self.rewrite("staged_posts", staged)
+        for name, refresh in (
+            ("post_summary", self.refresh_post_summary),
+            ("post_snapshots", self.refresh_post_snapshots),
+            ("author_history", self.refresh_author_history),
+        ):
+            if not self.read(name).isEmpty():
+                refresh()
+        self.rewrite("loaded_days", self.read("loaded_days").filter(~withdrawn))
+        self.rewrite("post_captures", raw.filter(~withdrawn))
+        return changed
+
     # Whole loads -------------------------------------------------------------
 
     def strict_violations(self, landed: DataFrame | None = None) -> DataFrame:

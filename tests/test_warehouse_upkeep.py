@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 from feedstar import tables
+from feedstar.operators.feed_changes import compare_feed_fields, warehouse_differences
 from feedstar.operators.history import author_history, post_snapshots
 from feedstar.operators.repair import repaired_facts
 from feedstar.operators.reports import author_retention
@@ -141,3 +142,49 @@ def test_retention_counts_authors_per_cohort(spark):
         ("2024-01-01", 2, 1, 0.5),
         ("2024-03-01", 0, 1, 1.0),
     ]
+
+
+def star_values(wh):
+    """Every dimension's rows without their keys."""
+    return {name: sorted(str(r) for r in wh.read(name).drop(wh.read(name).columns[0]).collect()) for name in tables.STAR_TABLES[:4]}
+
+
+def test_withdrawn_captures_leave_the_warehouse_as_if_they_had_never_landed(spark, monkeypatch):
+    whole, never = fresh_warehouse(spark), fresh_warehouse(spark)
+    for wh, numbers in ((whole, (1, 2)), (never, (2,))):
+        wh.create()
+        wh.append("post_captures", raw_rows(spark, loads(*numbers)))
+        wh.load()
+    day = min(r.ingest_date for r in whole.read("post_captures").select("ingest_date").distinct().collect())
+    keys = {r.owner_id: r.author_key for r in whole.read("star_author").collect()}
+    rewrite = whole.rewrite
+    with monkeypatch.context() as stopped:
+        stopped.setattr(whole, "rewrite", lambda name, df: 1 / 0 if name == "loaded_days" else rewrite(name, df))
+        try:
+            whole.withdraw(day, day)
+        except ZeroDivisionError:
+            pass
+    changed = {r.id: r.change for r in whole.withdraw(day, day).collect()}
+    left = {r.id for r in never.read("star_post").collect()}
+    assert changed and changed == {i: "replaced" if i in left else "removed" for i in changed}
+    assert warehouse_differences(whole.star(), never.star()).count() == 0
+    assert star_values(whole) == star_values(never)
+    assert all(keys[r.owner_id] == r.author_key for r in whole.read("star_author").collect())
+    for name in ("post_captures", "staged_posts", "rejects"):
+        assert sorted(map(str, whole.read(name).collect())) == sorted(map(str, never.read(name).collect()))
+    assert whole.withdraw(day, day).count() == 0
+
+
+def test_new_and_missing_feed_fields_are_told_by_type(spark):
+    docs = ['{"id": "a", "n": 1, "old": null}', '{"id": "b", "n": "1"}', "[1]", "broken", None]
+    raw = spark.createDataFrame([(str(i), d, "known") for i, d in enumerate(docs)] * 2, "capture_id string, doc string, _page string")
+    pages = [("known", '[{"id": 5}]'), ("next", '[{"id": "c", "n": 1e999, "new": {"id": true}}, 7]'), ("error", "{}")]
+    landed = spark.createDataFrame([(n, dt.datetime(2024, 3, 3), 200, b) for n, b in pages], tables.schema("landed_pages"))
+    got = {(r.field, r.json_type): (r.stored_count, r.waiting_count) for r in compare_feed_fields(landed, raw).collect()}
+    assert got == {
+        ("id", "string"): (2, 1),
+        ("n", "number"): (1, 1),
+        ("n", "string"): (1, 0),
+        ("old", "null"): (1, 0),
+        ("new", "object"): (0, 1),
+    }
