@@ -269,6 +269,15 @@ def withdraw_captures(
     return wh.withdraw(first_day, last_day)
 
 
+def erase_authors(spark: SparkSession, folder: str, owner_ids: list[str] | None = None) -> DataFrame:
+    """Erase owners with all their posts, by default the author with the smallest key; returns what was erased."""
+    wh = _warehouse(spark, folder, "erase-authors")
+    if owner_ids is None:
+        oldest = wh.read("star_author").agg(F.min_by("owner_id", "author_key").alias("owner_id"))
+        owner_ids = [row.owner_id for row in oldest.dropna().collect()]
+    return wh.erase(owner_ids)
+
+
 # Warehouse checks --------------------------------------------------------------
 
 

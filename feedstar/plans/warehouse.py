@@ -25,16 +25,33 @@ from pyspark.sql import functions as F
 from feedstar import tables
 from feedstar.operators import dimensions as dims
 from feedstar.operators.checks import expected_field_counts
+from feedstar.operators.erasure import owned_captures, owned_posts, owned_rows, star_without
 from feedstar.operators.facts import new_fact_rows, post_summary
 from feedstar.operators.history import author_history, post_snapshots
 from feedstar.operators.joins import absent_from, absent_from_stored
 from feedstar.operators.repair import repaired_facts
-from feedstar.operators.staging import reject_invalid_captures, stage_posts, timestamp_violations, typed_fields, valid_captures
+from feedstar.operators.staging import (
+    normalize_ids,
+    reject_invalid_captures,
+    stage_posts,
+    timestamp_violations,
+    typed_fields,
+    valid_captures,
+)
 from feedstar.operators.withdrawal import posts_losing_their_capture, remaining_members
-from feedstar.session import materialize, use_utc
+from feedstar.session import broadcast_small, materialize, use_utc
 from feedstar.sources import pages as page_ops
 from feedstar.sources.raw import compacted, day_marks, distinct_captures, presence_flags, present_keys, raw_fields, scan_raw_documents
-from feedstar.sources.storage import append_table, current_path, make_folder, path_exists, read_table, replace_table, rewrite_table
+from feedstar.sources.storage import (
+    append_table,
+    current_path,
+    make_folder,
+    path_exists,
+    read_table,
+    replace_table,
+    rewrite_table,
+    table_folders,
+)
 
 # Tables a snapshot folder may provide.
 SNAPSHOT_TABLES = ("post_captures", *tables.STAR_TABLES)
@@ -123,6 +140,14 @@ class Warehouse:
         """Put ``df`` in the place of the whole table, snapshot rows included; the old files stay, unread."""
         return rewrite_table(df, name, f"{self.root}/{name}")
 
+    def unread_paths(self) -> list[str]:
+        """Files and folders with rows that a rewrite has replaced; nothing reads them, and they may be removed."""
+        paths = []
+        for name in tables.WAREHOUSE_TABLES:
+            read = self.paths(name)
+            paths += [p for p in (*self.given_paths(name), *table_folders(self.spark, f"{self.root}/{name}")) if p not in read]
+        return paths
+
     # Steps -------------------------------------------------------------------
 
     def ingest_pages(self, landed: DataFrame, ingest_date: dt.date | None = None) -> dict[str, int]:
@@ -159,7 +184,8 @@ class Warehouse:
             items = absent_from(items, there, ["_page", "_pos"])
         opened = materialize(fresh.join(noted.where("finished"), "page_name", "left_anti"))
         self.append("page_ingests", opened.withColumn("finished", F.lit(False)))
-        counts["items_ingested"] = self.append("post_captures", page_ops.raw_rows(items, run_date))
+        rows = page_ops.raw_rows(items, run_date)
+        counts["items_ingested"] = self.append("post_captures", self.without_erased(rows, raw_fields(rows)))
         self.append("page_ingests", opened.withColumn("finished", F.lit(True)))
         return counts
 
@@ -222,6 +248,7 @@ class Warehouse:
         The daily load passes the whole staging table; a stream passes one
         typed micro-batch and leaves the staging table alone.
         """
+        staged = self.without_erased(staged, staged)
         counts = {"captures_rejected": self.quarantine_captures(staged)}
         valid = valid_captures(staged)
         for name, added in self.load_dimensions(valid).items():
@@ -237,9 +264,19 @@ class Warehouse:
         """Replace the daily snapshots; late captures thereby correct the days they belong to."""
         return self.replace("post_snapshots", post_snapshots(self.valid_captures()))
 
-    def refresh_author_history(self) -> int:
+    def refresh_author_history(self, authors: DataFrame | None = None) -> int:
         """Replace the author dimension with history; the plain author dimension stays as it is."""
-        return self.replace("author_history", author_history(self.valid_captures(), self.read("star_author")))
+        authors = self.read("star_author") if authors is None else authors
+        return self.replace("author_history", author_history(self.valid_captures(), authors))
+
+    def refresh_built(self, authors: DataFrame | None = None) -> None:
+        """Build those of the summary, the snapshots and the author history anew that have been built before."""
+        if not self.read("post_summary").isEmpty():
+            self.refresh_post_summary()
+        if not self.read("post_snapshots").isEmpty():
+            self.refresh_post_snapshots()
+        if not self.read("author_history").isEmpty():
+            self.refresh_author_history(authors)
 
     def repair_facts(self) -> int:
         """Rewrite the fact with one row per post and without keys that point nowhere."""
@@ -266,6 +303,7 @@ class Warehouse:
         staged = materialize(absent_from(self.read("staged_posts"), ids, ["capture_id"]))
         valid = valid_captures(staged)
         given = {name: read_table(self.spark, name, self.given_paths(name)) for name in tables.STAR_TABLES}
+        given = star_without(given, self.read("erased_owners"), self.read("erased_posts"))
         changed = materialize(posts_losing_their_capture(valid, valid_captures(stage_posts(gone)), given["star_post"]))
         if ids.isEmpty():
             return changed
@@ -276,17 +314,73 @@ class Warehouse:
         self.rewrite("star_post", given["star_post"].unionByName(facts))
         self.rewrite("rejects", absent_from(self.read("rejects"), ids, ["capture_id"]))
         self.rewrite("staged_posts", staged)
-        for name, refresh in (
-            ("post_summary", self.refresh_post_summary),
-            ("post_snapshots", self.refresh_post_snapshots),
-            ("author_history", self.refresh_author_history),
-        ):
-            if not self.read(name).isEmpty():
-                refresh()
+        self.refresh_built()
         self.rewrite("loaded_days", self.read("loaded_days").filter(~withdrawn))
         self.rewrite("post_captures", raw.filter(~withdrawn))
         return changed
 
+    def erase(self, owner_ids: list[str]) -> DataFrame:
+        """Erase owners with all their posts from every table, and keep later loads from bringing them back.
+
+        A post is an owner's if any capture or the fact says so; all its rows
+        go, also those that name nobody or someone else. Returns what was
+        erased from the raw store, the fact and the author dimension. A stopped
+        erasure is finished by starting it again. Rewritten tables leave their
+        old files behind: remove :meth:`unread_paths` to be rid of the data.
+        """
+        asked = self.spark.createDataFrame([(o,) for o in owner_ids], "owner_id string")
+        asked = asked.select(F.lower("owner_id").alias("owner_id")).dropna().distinct()
+        self.append("erased_owners", absent_from(asked, self.read("erased_owners"), ["owner_id"]))
+        return self.erase_stored()
+
+    def erase_stored(self, more_posts: DataFrame | None = None) -> DataFrame:
+        """Erase what the tables still hold of erased owners and posts, and of ``more_posts``; return it.
+
+        Ids of posts are noted before the rows that tell their owner are gone.
+        The fact and the raw store are rewritten last: while they hold erased
+        rows, other tables may too.
+        """
+        raw, star = self.read("post_captures"), self.star()
+        owners = broadcast_small({"owners": self.read("erased_owners")})["owners"]
+        links = materialize(normalize_ids(raw_fields(raw)))
+        self.append("erased_posts", absent_from(owned_posts(links, owners, star), self.read("erased_posts"), ["id"]))
+        posts = self.read("erased_posts")
+        if more_posts is not None:
+            posts = posts.unionByName(more_posts).distinct()
+        erased = materialize(owned_rows(links, owners, posts, star))
+        if erased.isEmpty():
+            return erased
+        gone = erased.filter("table_name = 'post_captures'").select(F.col("row_id").alias("capture_id"))
+        gone = broadcast_small({"gone": gone})["gone"]
+        kept, kept_raw = star_without(star, owners, posts), absent_from(raw, gone, ["capture_id"])
+        for name in ("rejects", "staged_posts"):
+            if not self.read(name).isEmpty():
+                self.rewrite(name, absent_from(self.read(name), gone, ["capture_id"]))
+        self.refresh_built(kept["star_author"])
+        loaded = day_marks(raw).join(self.read("loaded_days"), ["ingest_date", "row_count", "id_sum"], "left_semi")
+        if not loaded.isEmpty():
+            self.rewrite("loaded_days", day_marks(kept_raw).join(loaded, "ingest_date", "left_semi"))
+        self.rewrite("star_author", kept["star_author"])
+        self.rewrite("star_post", kept["star_post"])
+        self.rewrite("post_captures", kept_raw)
+        return erased
+
+    def without_erased(self, captures: DataFrame, fields: DataFrame) -> DataFrame:
+        """The captures that belong to no erased owner and no post of one; ``fields`` gives their ids.
+
+        A post that shows up under an erased owner for the first time is erased
+        from the tables too, and only then noted, so a stopped load finds it again.
+        """
+        owners = self.read("erased_owners")
+        if owners.isEmpty():
+            return captures
+        links = materialize(normalize_ids(fields))
+        found = materialize(absent_from(owned_posts(links, owners), self.read("erased_posts"), ["id"]))
+        if not found.isEmpty():
+            self.erase_stored(found)
+            self.append("erased_posts", absent_from(found, self.read("erased_posts"), ["id"]))
+        return absent_from(captures, owned_captures(links, owners, self.read("erased_posts")), ["capture_id"])
+
     # Whole loads -------------------------------------------------------------
 
     def strict_violations(self, landed: DataFrame | None = None) -> DataFrame:

@@ -56,6 +56,11 @@ def _rewrites(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rsplit('/', 1)[0]}/{name}" for name in sorted(names) if name.startswith(table.getName() + _REWRITE)]
 
 
+def table_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folder at ``path`` and its rewrites, as far as they exist."""
+    return [folder for folder in (path, *_rewrites(spark, path)) if path_exists(spark, folder)]
+
+
 def current_path(spark: SparkSession, path: str) -> str:
     """Where the table's rows are now: its newest complete rewrite, or ``path`` if it has none."""
     complete = [folder for folder in _rewrites(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]

@@ -71,11 +71,13 @@ SCHEMAS: dict[str, str] = {
     "load_counts": "load_id STRING, step STRING, row_count BIGINT",
     "page_ingests": "page_name STRING, finished BOOLEAN",
     "loaded_days": "ingest_date DATE, row_count BIGINT, id_sum DECIMAL(38,0)",
+    "erased_owners": "owner_id STRING",
+    "erased_posts": "id STRING",
 }
 
 # Tables of the star schema and the raw store that a warehouse folder holds.
 STAR_TABLES = ("star_date", "star_author", "star_status", "star_type", "star_post")
-WAREHOUSE_TABLES = ("post_captures", "staged_posts", "rejects", *STAR_TABLES, "post_summary", "post_snapshots", "author_history", "load_counts", "page_ingests", "loaded_days")
+WAREHOUSE_TABLES = ("post_captures", "staged_posts", "rejects", *STAR_TABLES, "post_summary", "post_snapshots", "author_history", "load_counts", "page_ingests", "loaded_days", "erased_owners", "erased_posts")
 
 # Tables written partitioned, and by which columns.
 PARTITIONING: dict[str, tuple[str, ...]] = {"post_captures": ("ingest_date",)}

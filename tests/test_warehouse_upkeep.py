@@ -1,6 +1,7 @@
 """Incremental loads, history tables, repairs, compaction and named tables, on rows made up for the tests."""
 
 import datetime as dt
+import json
 import uuid
 
 from feedstar import tables
@@ -188,3 +189,54 @@ def test_new_and_missing_feed_fields_are_told_by_type(spark):
         ("old", "null"): (1, 0),
         ("new", "object"): (0, 1),
     }
+
+
+def page_of(spark, name, items):
+    body = json.dumps([{"id": p, "owner_id": o, "owner_username": "made up", "created_at": "2024-03-07T00:00:00Z"} for p, o in items])
+    return spark.createDataFrame([(name, dt.datetime(2024, 3, 7), 200, body)], tables.schema("landed_pages"))
+
+
+def test_erased_authors_are_gone_for_good_also_after_a_stop(spark, monkeypatch):
+    wh = fresh_warehouse(spark)
+    wh.create()
+    wh.append("post_captures", raw_rows(spark, loads(1, 2)))
+    wh.load_new()
+    wh.refresh_post_summary()
+    wh.refresh_author_history()
+    key = {r.owner_id: r.author_key for r in wh.read("star_author").collect()}[owner(1)]
+    rewrite = wh.rewrite
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh, "rewrite", lambda name, df: 1 / 0 if name == "star_post" else rewrite(name, df))
+        try:
+            wh.erase([owner(1).upper()])
+        except ZeroDivisionError:
+            pass
+    erased = {(r.table_name, r.row_id, r.row_count) for r in wh.erase([owner(1)]).collect()}
+    # The stopped run had already erased the author's own row.
+    assert erased == {("post_captures", c, 1) for c in ("c100", "c102", "c104", "c201")} | {("star_post", post(p), 1) for p in (1, 3, 5)}
+    assert key not in {r.author_key for r in wh.read("star_author").collect()}
+    for name in ("star_post", "post_summary"):
+        assert {r.id for r in wh.read(name).collect()} == {post(p) for p in (2, 4, 6, 7)}
+    assert {r.capture_id for r in wh.read("staged_posts").collect()} == {"c101", "c103", "c200", "c202", "c203"}
+    assert {r.owner_id for r in wh.read("author_history").collect()} == {owner(n) for n in (2, 3, 4)}
+    assert wh.erase([owner(1)]).isEmpty()
+    assert wh.load_new()[1]["captures_staged"] == 0
+    assert any("post_captures" in path for path in wh.unread_paths()) and not set(wh.unread_paths()) & set(wh.paths("post_captures"))
+
+
+def test_waiting_pages_bring_no_erased_author_or_post_back(spark):
+    wh = fresh_warehouse(spark)
+    wh.create()
+    wh.append("post_captures", raw_rows(spark, loads(1, 2)))
+    wh.load()
+    wh.erase([owner(1)])
+    # Post 4 named nobody so far; post 8 is new; post 1 names nobody now; post 9 is someone else's.
+    waiting = [(post(4), owner(1)), (post(8), owner(1).upper()), (post(1), None), (post(9), owner(2)), (None, None)]
+    facts, counts = wh.load(page_of(spark, "waiting.json", waiting))
+    assert counts["items_ingested"] == 2 and [r.id for r in facts.collect()] == [post(9)]
+    assert {r.id for r in wh.read("star_post").collect()} == {post(p) for p in (2, 6, 7, 9)}
+    assert {r.owner_id for r in wh.read("star_author").collect()} == {owner(n) for n in (2, 3, 4)}
+    facts, counts = wh.load(page_of(spark, "later.json", [(post(8), None), (post(4), None)]))
+    assert counts["items_ingested"] == 0 and facts.isEmpty()
+    wh.withdraw(dt.date(2030, 1, 1), dt.date(2030, 1, 1))
+    assert {r.id for r in wh.read("star_post").collect()} == {post(p) for p in (2, 6, 7, 9)}
