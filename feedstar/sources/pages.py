@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,8 @@ NOT_ARRAY = "not_array"
 NOT_OBJECT = "not_object"
 
 _SPACE = re.compile(r"[ \t\n\r]*+")
-#: Items are handed on in portions of about so many characters, so that a large page never exists twice as a whole.
-_PORTION = 16_000_000
+#: Items are handed on in portions of about so many characters, so that neither a large page nor a batch of pages exists twice as a whole.
+_PORTION = 2_000_000
 
 
 def distinct_pages(landed: DataFrame) -> DataFrame:
@@ -67,11 +67,22 @@ def array_elements(body: str | None) -> list[tuple[int, int, bool]] | None:
     return found if text.startswith("]", at) and skip(at + 1) == len(text) else None
 
 
-def _split_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["_page", "_micros", "_pos", "_is_object", "doc"]
+_ELEMENT_TYPES = pa.schema(
+    [("_page", pa.string()), ("_micros", pa.int64()), ("_pos", pa.int32()), ("_is_object", pa.bool_()), ("doc", pa.string())]
+)
+
+
+def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The elements of each page, which is turned into a Python text alone and not with its whole batch."""
+
+    def portion(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(_ELEMENT_TYPES)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ELEMENT_TYPES)], schema=_ELEMENT_TYPES)
+
     for batch in batches:
         rows, size = [], 0
-        for page, micros, body in batch.itertuples(index=False, name=None):
+        for i in range(batch.num_rows):
+            page, micros, body = (column[i].as_py() for column in batch.columns)
             elements = array_elements(body)
             if elements is None:
                 rows.append((page, micros, None, False, None))
@@ -79,9 +90,9 @@ def _split_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((page, micros, pos, is_object, body[start:end]))
                 size += end - start
                 if size > _PORTION:
-                    yield pd.DataFrame(rows, columns=columns).astype({"_pos": "Int32", "_micros": "Int64"})
+                    yield portion(rows)
                     rows, size = [], 0
-        yield pd.DataFrame(rows, columns=columns).astype({"_pos": "Int32", "_micros": "Int64"})
+        yield portion(rows)
 
 
 def parsed_elements(pages: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def parsed_elements(pages: DataFrame) -> DataFrame:
     items are read from this one pass over each body.
     """
     bodies = pages.select("page_name", F.unix_micros("fetched_at").alias("_micros"), "body")
-    split = bodies.mapInPandas(_split_pages, "_page string, _micros long, _pos int, _is_object boolean, doc string")
+    split = bodies.mapInArrow(_split_pages, "_page string, _micros long, _pos int, _is_object boolean, doc string")
     return split.select("_page", F.timestamp_micros("_micros").alias("_ingested_at"), "_pos", "_is_object", "doc")
 
 

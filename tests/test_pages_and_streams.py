@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,17 @@ def test_page_items_and_rejects(spark):
     }
 
 
+def test_pages_of_a_batch_are_split_one_at_a_time():
+    body = json.dumps([{"title": "x" * 99_000}] * 10)
+    batch = pa.RecordBatch.from_pydict({"page_name": [f"{i}.json" for i in range(40)], "_micros": [0] * 40, "body": [body] * 40})
+    tracemalloc.start()
+    items = sum(portion.num_rows for portion in page_ops._split_pages(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert items == 400
+    assert peak < 10 * len(body)
+
+
 def test_ingest_skips_known_pages_and_a_rerun_adds_nothing(spark):
     wh = Warehouse(spark, tempfile.mkdtemp() + "/wh")
     wh.create()
