@@ -82,12 +82,15 @@ def resolve_keys(posts: DataFrame, star: dict[str, DataFrame], captures: DataFra
 def new_fact_rows(valid: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows for posts not yet in ``star['star_post']``, from each post's first capture.
 
-    The new ids are found first and stored. If there are none, nothing else is
-    read. A usual load's few ids are sent to all tasks, which pick the posts'
-    captures where they lie. Where most posts are new, captures are ranked
-    first, because that leaves one row per post and task to shuffle. ``star``
-    must hold the dimensions after their new members were added.
+    With an empty fact every post is new. Otherwise the new ids are found first
+    and stored. If there are none, nothing else is read. A usual load's few ids
+    are sent to all tasks, which pick the posts' captures where they lie. Where
+    most posts are new, captures are ranked first, because that leaves one row
+    per post and task to shuffle. ``star`` must hold the dimensions after their
+    new members were added.
     """
+    if star["star_post"].isEmpty():
+        return resolve_keys(first_captures(valid), star, valid)
     new_ids = materialize(unseen_posts(materialize(valid.select("id").distinct()), star["star_post"]))
     count = new_ids.count()
     if not count:

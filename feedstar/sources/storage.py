@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import tables
+from feedstar.session import COMPRESSION
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -113,7 +114,7 @@ def _observed_write(df: DataFrame, name: str, path: str, mode: str) -> int:
     partitioning = tables.PARTITIONING.get(name)
     if partitioning:
         writer = writer.partitionBy(*partitioning)
-    writer.parquet(path)
+    writer.parquet(path, compression=COMPRESSION)
     return int(observed.get.get("rows", 0) or 0)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedstar.operators.joins import join_lookup
+from feedstar.operators.joins import join_growing_lookup, join_lookup
 
 
 @pytest.mark.parametrize("frequent_rows", [50, 1_000_000])
@@ -30,3 +30,16 @@ def test_rows_of_one_key_are_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_rows_are_not_shuffled_to_meet_a_small_lookup_table(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
+        lookup = spark.range(50).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+        joined = join_growing_lookup(rows, lookup, "k", "id", rows)
+        assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 100 and joined.where("v = 'x'").count() == 25
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
