@@ -292,16 +292,18 @@ class Warehouse:
         Expects all raw captures to be loaded. Returns the posts whose fact row
         came from a withdrawn capture. Star rows of the snapshot stay; all
         others become what one load of the remaining captures gives, and
-        members that remain keep their keys. The raw store is rewritten last
-        and tells what is to be withdrawn, so a stopped withdrawal can be
-        started again. The captures may land again later.
+        members that remain keep their keys. Staging is rewritten first, and all
+        else is computed from it. The raw store is rewritten last and tells what
+        is to be withdrawn, so a stopped withdrawal can be started again. The
+        captures may land again later.
         """
         raw = self.read("post_captures")
         withdrawn = F.coalesce(F.col("ingest_date").between(F.lit(first_day), F.lit(last_day)), F.lit(False))
         gone = raw.filter(withdrawn)
-        ids = materialize(gone.select("capture_id").distinct())
-        staged = materialize(absent_from(self.read("staged_posts"), ids, ["capture_id"]))
-        valid = valid_captures(staged)
+        ids = broadcast_small({"ids": materialize(gone.select("capture_id").distinct())})["ids"]
+        if not ids.isEmpty():
+            self.rewrite("staged_posts", absent_from(self.read("staged_posts"), ids, ["capture_id"]))
+        valid = self.valid_captures()
         given = {name: read_table(self.spark, name, self.given_paths(name)) for name in tables.STAR_TABLES}
         given = star_without(given, self.read("erased_owners"), self.read("erased_posts"))
         changed = materialize(posts_losing_their_capture(valid, valid_captures(stage_posts(gone)), given["star_post"]))
@@ -313,7 +315,6 @@ class Warehouse:
         facts = new_fact_rows(valid, {**self.star(), "star_post": given["star_post"]})
         self.rewrite("star_post", given["star_post"].unionByName(facts))
         self.rewrite("rejects", absent_from(self.read("rejects"), ids, ["capture_id"]))
-        self.rewrite("staged_posts", staged)
         self.refresh_built()
         self.rewrite("loaded_days", self.read("loaded_days").filter(~withdrawn))
         self.rewrite("post_captures", raw.filter(~withdrawn))

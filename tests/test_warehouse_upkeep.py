@@ -10,7 +10,8 @@ from feedstar.operators.history import author_history, post_snapshots
 from feedstar.operators.repair import repaired_facts
 from feedstar.operators.reports import author_retention
 from feedstar.operators.staging import stage_posts, valid_captures
-from feedstar.session import scratch_folder
+from feedstar.plans import warehouse
+from feedstar.session import materialize, scratch_folder
 from feedstar.sources.catalog import create_star_tables, describe_star_tables
 from tests.test_loads import GOLDEN, LOAD_TIME, fresh_warehouse, owner, post, raw_rows
 
@@ -176,6 +177,19 @@ def test_withdrawn_captures_leave_the_warehouse_as_if_they_had_never_landed(spar
     assert whole.withdraw(day, day).count() == 0
 
 
+def test_withdrawing_writes_the_remaining_captures_once(spark, monkeypatch):
+    wh = fresh_warehouse(spark)
+    wh.create()
+    wh.append("post_captures", raw_rows(spark, loads(1, 2)))
+    wh.load()
+    day = min(r.ingest_date for r in wh.read("post_captures").select("ingest_date").distinct().collect())
+    written, rewrite = [], wh.rewrite
+    monkeypatch.setattr(warehouse, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    monkeypatch.setattr(wh, "rewrite", lambda name, df: written.append(df.columns) or rewrite(name, df))
+    assert wh.withdraw(day, day).count() > 0
+    assert written.count(tables.columns("staged_posts")) == 1
+
+
 def test_new_and_missing_feed_fields_are_told_by_type(spark):
     docs = ['{"id": "a", "n": 1, "old": null}', '{"id": "b", "n": "1"}', "[1]", "broken", None]
     raw = spark.createDataFrame([(str(i), d, "known") for i, d in enumerate(docs)] * 2, "capture_id string, doc string, _page string")
