@@ -29,12 +29,15 @@ def is_single_object(doc: Column) -> Column:
     Spark's JSON functions stop reading where the first value ends. A text whose
     only closing brace is its last character cannot go on behind it. Others are
     read as the element of an array, which must then have exactly one element,
-    and one more with another element behind it.
+    and one more with another element behind it. Most texts have no white space
+    around them and are told by three plain comparisons.
     """
+    bare = doc.startswith("{") & doc.endswith("}") & (F.instr(doc, "}") == F.length(doc))
     trimmed = F.rtrim(doc, F.lit(" \t\r\n"))
     alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), doc, F.lit(",0]"))) == 2
-    return doc.rlike(r"^\s*\{") & trimmed.endswith("}") & ((F.instr(doc, "}") == F.length(trimmed)) | (alone & followed))
+    other = doc.rlike(r"^\s*\{") & trimmed.endswith("}") & ((F.instr(doc, "}") == F.length(trimmed)) | (alone & followed))
+    return F.when(bare, True).otherwise(other)
 
 
 def doc_fields(doc: Column | str = "doc") -> Column:
